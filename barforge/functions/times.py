@@ -28,19 +28,26 @@ def _date_ms(date_text: Column) -> Column:
     return F.unix_date(d).cast("long") * F.lit(_MS_PER_DAY)
 
 
+def _digits(text: Column, pos: int, n: int) -> Column:
+    return F.substring(text, pos, n).cast("long")
+
+
 def _fraction_ms(frac: Column) -> Column:
-    """Milliseconds of a fraction-of-second text, truncated ('' gives 0)."""
-    return F.coalesce(F.substring(F.concat(frac, F.lit("000")), 1, 3).cast("long"), F.lit(0))
+    """Milliseconds of a fraction-of-second digit string, truncated ('' gives 0)."""
+    return F.rpad(F.substring(frac, 1, 3), 3, "0").cast("long")
 
 
 def quote_time_ms(date_text: Column, time_text: Column) -> Column:
-    """UTC epoch ms of a quote's date and time, or null when either is malformed."""
-    h = F.regexp_extract(time_text, _TIME_RE, 1).cast("long")
-    m = F.regexp_extract(time_text, _TIME_RE, 2).cast("long")
-    s = F.regexp_extract(time_text, _TIME_RE, 4)
-    frac = F.regexp_extract(time_text, _TIME_RE, 6)
-    secs = F.when(s == "", F.lit(0)).otherwise(s.cast("long"))
-    tod = h * 3_600_000 + m * 60_000 + secs * 1000 + _fraction_ms(frac)
+    """UTC epoch ms of a quote's date and time, or null when either is malformed.
+
+    The pattern is checked once; the fields then sit at fixed positions
+    (HH:mm[:ss[.f...]]), so they are read with substrings, not more regexes.
+    """
+    n = F.length(time_text)
+    secs = F.when(n >= 8, _digits(time_text, 7, 2)).otherwise(F.lit(0).cast("long"))
+    frac = F.when(n >= 10, _fraction_ms(F.substring(time_text, 10, 9))).otherwise(F.lit(0).cast("long"))
+    tod = (_digits(time_text, 1, 2) * 3_600_000 + _digits(time_text, 4, 2) * 60_000
+           + secs * 1000 + frac)
     return F.when(time_text.rlike(_TIME_RE), _date_ms(date_text) + tod)
 
 
@@ -49,18 +56,21 @@ def instant_ms(text: Column) -> Column:
 
     An hour of 24 is accepted only as 24:00:00, the end of the day.
     """
-    def part(i):
-        return F.regexp_extract(text, _INSTANT_RE, i)
-
-    h, mi, s = part(2).cast("long"), part(3).cast("long"), part(4).cast("long")
-    sign = F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_ms = F.when(part(7) == "Z", F.lit(0)).otherwise(
-        sign * (part(9).cast("long") * 3_600_000 + part(10).cast("long") * 60_000))
-    frac = part(6)
+    n = F.length(text)
+    zulu = text.endswith("Z")
+    zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    zone = F.substring(text, n - zone_len + 1, 6)
+    frac = F.when(F.substring(text, 20, 1) == ".", F.substring(text, 21, n - 20 - zone_len)) \
+        .otherwise(F.lit(""))
+    h, mi, s = _digits(text, 12, 2), _digits(text, 15, 2), _digits(text, 18, 2)
+    oh, om = _digits(zone, 2, 2), _digits(zone, 5, 2)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_ms = F.when(zulu, F.lit(0).cast("long")).otherwise(sign * (oh * 3_600_000 + om * 60_000))
     valid_clock = (((h <= 23) & (mi <= 59) & (s <= 59))
-                   | ((h == 24) & (mi == 0) & (s == 0) & (F.coalesce(frac, F.lit("")).rlike("^0*$"))))
-    valid_offset = (part(7) == "Z") | ((part(9).cast("long") <= 18) & (part(10).cast("long") <= 59))
-    local = _date_ms(part(1)) + h * 3_600_000 + mi * 60_000 + s * 1000 + _fraction_ms(frac)
+                   | ((h == 24) & (mi == 0) & (s == 0) & frac.rlike("^0*$")))
+    valid_offset = zulu | ((oh <= 18) & (om <= 59))
+    local = (_date_ms(F.substring(text, 1, 10)) + h * 3_600_000 + mi * 60_000 + s * 1000
+             + F.when(frac == "", F.lit(0).cast("long")).otherwise(_fraction_ms(frac)))
     return F.when(text.rlike(_INSTANT_RE) & valid_clock & valid_offset, local - offset_ms)
 
 

@@ -34,43 +34,37 @@ _VARIANT_SCHEMA = ("struct<" + ",".join(f"`{f}`:variant" for f in schemas.QUOTE_
 _NULL_LITERAL = r"^[ \t\r\n]*null(?![\p{javaJavaIdentifierPart}])"
 # Special double values accepted inside JSON strings.
 _SPECIAL_DOUBLE = r"^(NaN|Infinity|-Infinity)$"
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _is_number(t: Column) -> Column:
+    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
-def _string_field(v: Column):
-    """(value, ok) of a string field."""
-    t = _type(v)
-    value = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(
-        t.rlike(_NUMERIC_TYPE), v.cast("string"))
-    ok = v.isNull() | (t == "VOID") | (t == "STRING") | t.rlike(_NUMERIC_TYPE)
+def _string_field(v: Column, t: Column):
+    """(value, ok) of a string field; `t` is the token's variant type."""
+    number = _is_number(t)
+    value = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(number, v.cast("string"))
+    ok = t.isNull() | (t == "VOID") | (t == "STRING") | number
     return value, ok
 
 
-def _price_field(v: Column):
+def _price_field(v: Column, t: Column):
     """(value, ok) of a price field."""
-    t = _type(v)
     text = F.try_variant_get(v, "$", "string")
     text_ok = (t == "STRING") & (text.rlike(DECIMAL_TEXT) | text.rlike(_SPECIAL_DOUBLE))
-    value = (F.when(v.isNull() | (t == "VOID"), F.lit(0.0))
-             .when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double"))
+    value = (F.when(t.isNull() | (t == "VOID"), F.lit(0.0))
+             .when(_is_number(t), F.try_variant_get(v, "$", "double"))
              .when(text_ok, text.try_cast("double")))
-    ok = value.isNotNull()
-    return value, ok
+    return value, value.isNotNull()
 
 
-def _volume_field(v: Column):
+def _volume_field(v: Column, t: Column):
     """(value, ok) of the volume field; fractions truncate toward zero."""
-    t = _type(v)
     text = F.try_variant_get(v, "$", "string")
-    value = (F.when(v.isNull() | (t == "VOID"), F.lit(0).cast("long"))
-             .when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "bigint"))
+    value = (F.when(t.isNull() | (t == "VOID"), F.lit(0).cast("long"))
+             .when(_is_number(t), F.try_variant_get(v, "$", "bigint"))
              .when((t == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("long")))
-    ok = value.isNotNull()
-    return value, ok
+    return value, value.isNotNull()
 
 
 def materialize(df: DataFrame, columns: dict) -> DataFrame:
@@ -89,15 +83,17 @@ def with_decoded_payload(records: DataFrame, value_col: str = "value") -> DataFr
     """Add the ten quote fields (null when undecodable), `decoded` and `null_literal`."""
     parsed = materialize(records, {"_j": F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)})
     j = F.col("_j")
+    # the JSON token type of every field, computed once
+    parsed = materialize(parsed, {f"_t_{n}": F.schema_of_variant(j[n]) for n in schemas.QUOTE_FIELDS})
     columns, oks = {}, []
     for name in schemas.QUOTE_FIELDS:
-        v = j[name]
+        v, t = j[name], F.col(f"_t_{name}")
         if name in schemas.STRING_QUOTE_FIELDS:
-            value, ok = _string_field(v)
+            value, ok = _string_field(v, t)
         elif name == "volume":
-            value, ok = _volume_field(v)
+            value, ok = _volume_field(v, t)
         else:
-            value, ok = _price_field(v)
+            value, ok = _price_field(v, t)
         columns[f"_v_{name}"] = value
         oks.append(ok)
     all_ok = oks[0]
@@ -105,7 +101,7 @@ def with_decoded_payload(records: DataFrame, value_col: str = "value") -> DataFr
         all_ok = all_ok & ok
     columns["decoded"] = F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False))
     columns["null_literal"] = F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False))
-    typed = materialize(parsed, columns).drop("_j")
+    typed = materialize(parsed, columns).drop("_j", *[f"_t_{n}" for n in schemas.QUOTE_FIELDS])
     return typed.select(
         *[c for c in typed.columns if not c.startswith("_v_")],
         *[F.when(F.col("decoded"), F.col(f"_v_{n}")).alias(n) for n in schemas.QUOTE_FIELDS])

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from barforge.config import DEFAULT_SOURCE, DEFAULT_URL_TEMPLATE, FETCH_TIMEOUT_S
 from barforge.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from barforge.operators.decode import materialize
 
 # One CSV cell at the start of the line or after a comma: quoted (with "" escapes) or bare.
 _CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -106,18 +107,17 @@ def parse_feed(responses: DataFrame) -> DataFrame:
 
     `stage` is 'fetch_failed', 'no_data', 'bad_row' or 'ok'.
     """
-    ok_fetch = F.col("status").between(200, 299) & F.col("body").isNotNull()
-    lines = _lines(F.col("body"))
-    header = _split_cells(F.get(lines, 0))
-    row = _split_cells(F.get(lines, 1))
-    stage = (F.when(~F.coalesce(ok_fetch, F.lit(False)), F.lit("fetch_failed"))
+    ok_fetch = F.coalesce(F.col("status").between(200, 299) & F.col("body").isNotNull(), F.lit(False))
+    with_lines = materialize(responses, {"_lines": F.when(ok_fetch, _lines(F.col("body"))),
+                                         "_fetch_ok": ok_fetch})
+    lines = F.col("_lines")
+    cells = materialize(with_lines, {"header": _split_cells(F.get(lines, 0)),
+                                     "row": _split_cells(F.get(lines, 1))})
+    stage = (F.when(~F.col("_fetch_ok"), F.lit("fetch_failed"))
              .when(F.size(lines) < 2, F.lit("no_data"))
-             .when(F.size(header) != F.size(row), F.lit("bad_row"))
+             .when(F.size(F.col("header")) != F.size(F.col("row")), F.lit("bad_row"))
              .otherwise(F.lit("ok")))
-    return responses.withColumn("_lines", F.when(ok_fetch, lines)) \
-        .withColumn("header", F.when(ok_fetch, header)) \
-        .withColumn("row", F.when(ok_fetch, row)) \
-        .withColumn("stage", stage).drop("_lines")
+    return cells.withColumn("stage", stage).drop("_lines", "_fetch_ok")
 
 
 def _split_cells(line: Column) -> Column:
@@ -166,29 +166,28 @@ def _volume(cell: Column):
 
 def with_feed_quote(responses: DataFrame) -> DataFrame:
     """Parse every response; add `reason` (null when a quote is produced) and the quote fields."""
-    parsed = parse_feed(responses).withColumn("cells", cell_map(F.col("header"), F.col("row")))
+    parsed = parse_feed(responses)
+    mapped = materialize(parsed, {"cells": F.when(F.col("stage") == "ok",
+                                                  cell_map(F.col("header"), F.col("row")))})
     cells = F.col("cells")
-    checks = []
-    values = {}
+    typed, checks = {}, []
     for name in PRICE_CELLS:
         v, ok = _price(F.try_element_at(cells, F.lit(name)))
-        values[name.lower()] = v
-        checks.append((name.lower(), ok))
+        typed[f"_{name.lower()}"] = v
+        typed[f"_ok_{name.lower()}"] = ok
     vol, vol_ok = _volume(F.try_element_at(cells, F.lit("Volume")))
-    values["volume"] = vol
-    checks.append(("volume", vol_ok))
-    reason = (F.when(F.col("stage") != "ok", F.col("stage")))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(name))
+    typed["_volume"], typed["_ok_volume"] = vol, vol_ok
+    out = materialize(mapped, typed)
+    reason = F.when(F.col("stage") != "ok", F.col("stage"))
+    for name in NUMBER_REASONS:
+        reason = reason.when(~F.col(f"_ok_{name}"), F.lit(name))
     finite = None
     for name in ("open", "high", "low", "close"):
-        f = ~F.isnan(values[name]) & (F.abs(values[name]) != F.lit(float("inf")))
+        v = F.col(f"_{name}")
+        f = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
         finite = f if finite is None else finite & f
     reason = reason.when(~finite, F.lit("not_finite"))
-    out = parsed.withColumn("reason", reason)
-    for name, v in values.items():
-        out = out.withColumn(f"_{name}", v)
-    return out
+    return out.withColumn("reason", reason)
 
 
 def feed_quotes(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:

@@ -16,8 +16,10 @@ def event_time(date: Column, time: Column, fetched_at: Column, now: Column):
     else `now`; a result of exactly 0 also falls back to `now`. Negative
     results are kept.
     """
-    q_ms = quote_time_ms(date, time)
-    f_ms = instant_ms(fetched_at)
+    return _combine(quote_time_ms(date, time), instant_ms(fetched_at), now)
+
+
+def _combine(q_ms: Column, f_ms: Column, now: Column):
     parsed = F.coalesce(q_ms, f_ms, F.lit(0).cast("long"))
     clock = F.unix_millis(now)
     value = F.when(parsed == 0, clock).otherwise(parsed)
@@ -43,8 +45,10 @@ def normalize_quotes(valid: DataFrame, now: Column | None = None, with_origin: b
     send time (`record_ts`).
     """
     now = F.col("record_ts") if now is None else now
-    value, origin = event_time(F.col("date"), F.col("time"), F.col("fetched_at"), now)
-    timed = materialize(valid, {"_event_time_ms": value, "_origin": origin})
+    clocks = materialize(valid, {"_q_ms": quote_time_ms(F.col("date"), F.col("time")),
+                                 "_f_ms": instant_ms(F.col("fetched_at"))})
+    value, origin = _combine(F.col("_q_ms"), F.col("_f_ms"), now)
+    timed = materialize(clocks, {"_event_time_ms": value, "_origin": origin})
     cols = [
         "seq", "src_partition", "record_ts", F.col("_event_time_ms").alias("event_time_ms"),
         upper_symbol(F.col("symbol")).alias("symbol"), "date", "time", "open", "high", "low",

@@ -1,6 +1,6 @@
 """Where a job finds its tables: one Parquet table per name inside a folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barforge import sources
 
@@ -9,12 +9,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    A large table already has far more splits than cores and is left alone; a
+    small table stored in few row groups would otherwise decode on one or two
+    cores while the rest idle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def quote_records(spark: SparkSession, tables_dir: str):
-    return sources.read_quote_records(spark, table_path(tables_dir, "quote_records"))
+    return spread(spark, sources.read_quote_records(spark, table_path(tables_dir, "quote_records")))
 
 
 def topic_records(spark: SparkSession, tables_dir: str):
-    return sources.read_topic_records(spark, table_path(tables_dir, "topic_records"))
+    return spread(spark, sources.read_topic_records(spark, table_path(tables_dir, "topic_records")))
 
 
 def served_bars_1m(spark: SparkSession, tables_dir: str):
@@ -22,7 +35,7 @@ def served_bars_1m(spark: SparkSession, tables_dir: str):
 
 
 def feed_responses(spark: SparkSession, tables_dir: str):
-    return sources.read_feed_responses(spark, table_path(tables_dir, "feed_responses"))
+    return spread(spark, sources.read_feed_responses(spark, table_path(tables_dir, "feed_responses")))
 
 
 def feed_pollers(spark: SparkSession, tables_dir: str):
