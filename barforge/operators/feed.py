@@ -53,47 +53,48 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
-def _fetch_batches(batches, timeout_s: float):
-    import datetime
-    import urllib.error
-    import urllib.request
-
-    import pandas as pd
-
-    for pdf in batches:
-        status, body, fetched, error = [], [], [], []
-        for url in pdf["url"]:
-            st, text, err = None, None, None
-            try:
-                with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                    st = getattr(resp, "status", None) or 200
-                    text = resp.read().decode("utf-8", errors="replace")
-            except urllib.error.HTTPError as e:
-                st, err = e.code, f"status {e.code}"
-            except Exception as e:  # network failures skip this symbol only
-                err = f"{type(e).__name__}: {e}"
-            status.append(st)
-            body.append(text)
-            error.append(err)
-            fetched.append(datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
-        out = pdf[["poller_id", "position", "symbol", "url"]].copy()
-        out["status"] = pd.array(status, dtype="Int32")
-        out["body"] = body
-        out["fetched_at"] = fetched
-        out["error"] = error
-        yield out
-
-
 def fetch_feed(urls: DataFrame, timeout_s: float = FETCH_TIMEOUT_S, partitions: int | None = None) -> DataFrame:
     """GET each URL with a timeout; one response row per URL (status null when the fetch failed).
 
     The URL table is spread over `partitions` tasks, so fetches run in parallel
-    across executors and no task holds more than its share.
+    across executors and no task holds more than its share. The fetch function
+    is defined here and uses only the standard library and pandas, so it ships
+    to the Python workers by value.
     """
+    def fetch(batches):
+        import datetime
+        import urllib.error
+        import urllib.request
+
+        import pandas as pd
+
+        for pdf in batches:
+            status, body, fetched, error = [], [], [], []
+            for url in pdf["url"]:
+                st, text, err = None, None, None
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout_s) as resp:
+                        st = getattr(resp, "status", None) or 200
+                        text = resp.read().decode("utf-8", errors="replace")
+                except urllib.error.HTTPError as e:
+                    st, err = e.code, f"status {e.code}"
+                except Exception as e:  # a failed fetch skips this symbol only
+                    err = f"{type(e).__name__}: {e}"
+                status.append(st)
+                body.append(text)
+                error.append(err)
+                fetched.append(datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+            out = pdf[["poller_id", "position", "symbol", "url"]].copy()
+            out["status"] = pd.array(status, dtype="Int32")
+            out["body"] = body
+            out["fetched_at"] = fetched
+            out["error"] = error
+            yield out
+
     df = urls.select("poller_id", "position", "symbol", "url")
     if partitions:
         df = df.repartition(partitions, "poller_id", "position")
-    return df.mapInPandas(lambda it: _fetch_batches(it, timeout_s), FETCH_SCHEMA)
+    return df.mapInPandas(fetch, FETCH_SCHEMA)
 
 
 def _lines(body: Column) -> Column:

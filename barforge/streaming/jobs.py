@@ -99,7 +99,7 @@ def line_records(files: DataFrame, key: str = "") -> DataFrame:
 def start_line_stream(spark: SparkSession, folder: str, output_path: str, checkpoint_path: str,
                       key: str = "", trigger: dict | None = None, options: dict | None = None):
     """Watch a folder of payload files and publish each new line once (file sink, exactly once)."""
-    files = (spark.readStream.options(**(options or {})).option("wholetext", "true").text(folder)
+    files = (spark.readStream.options(**(options or {})).text(folder, wholetext=True)
              .select("value", F.input_file_name().alias("file_name")))
     return (_writer(line_records(files, key), checkpoint_path, trigger)
             .format("parquet").outputMode("append").start(output_path))

@@ -115,3 +115,25 @@ def test_poller_symbols(spark, sf_small):
         for i, s in enumerate([s for s in items if s]):
             want.append((p.poller_id, i + 1, s))
     assert got == sorted(want)
+
+
+def test_fetch_feed_reads_urls(spark, scratch_dir):
+    import os
+
+    from barforge.operators.feed import fetch_feed, feed_urls, feed_quotes
+
+    body = "Symbol,Date,Time,Open,High,Low,Close,Volume\r\nAAPL.US,2024-01-02,10:00:05,100,101.5,99.5,101,1200\r\n"
+    with open(os.path.join(scratch_dir, "aapl.us.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(body)
+    pollers = spark.createDataFrame(
+        [(1, "aapl.us, missing.us", f"file://{scratch_dir}/%s.csv", None, None)],
+        "poller_id long, symbols string, url_template string, poll_interval_ms int, topic string")
+    got = {r.symbol: r for r in fetch_feed(feed_urls(pollers), timeout_s=5, partitions=2).collect()}
+    assert got["aapl.us"].body == body and got["aapl.us"].status == 200
+    assert got["missing.us"].status is None and got["missing.us"].error
+    responses = spark.createDataFrame(
+        [(i, r.poller_id, r.symbol, r.status, r.body, r.fetched_at) for i, r in enumerate(got.values())],
+        "response_id long, poller_id long, symbol string, status int, body string, fetched_at string")
+    quotes = feed_quotes(responses).collect()
+    assert [(q.symbol, q.open, q.close, q.volume, q.source) for q in quotes] == [
+        ("aapl.us", 100.0, 101.0, 1200, "stooq")]
