@@ -98,3 +98,46 @@ def approx_symbols_per_day(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols per UTC day (HyperLogLog++, relative std. error `rsd`)."""
     return (quotes.withColumn("day", day_of(window_ts("event")))
             .groupBy("day").agg(F.approx_count_distinct("symbol", rsd).cast("double").alias("symbols")))
+
+
+APPROX_TOP_SCHEMA = "symbol string, weight double, dropped double"
+
+
+def approx_top_volumes(quotes: DataFrame, k: int = 10, capacity: int = 1000) -> DataFrame:
+    """Approximate k heaviest symbols by traded volume, with bounded memory per task.
+
+    Each partition keeps a weighted Misra-Gries summary of at most `capacity`
+    symbols: batch volumes are added per symbol, and when the summary grows past
+    `capacity` every counter is lowered by the (capacity+1)-th largest one and
+    non-positive counters are dropped. Summaries merge by adding counters, so a
+    `groupBy(symbol)` over at most partitions x capacity rows combines them.
+    For every symbol, est_volume <= true volume <= est_volume + max_error, where
+    max_error is the sum of what the partitions subtracted.
+    """
+    if capacity < k:
+        raise ValueError("capacity must be at least k")
+
+    def summarize(batches):
+        import pandas as pd
+
+        counters = pd.Series(dtype="float64")
+        dropped = 0.0
+        for pdf in batches:
+            sums = pdf.groupby("symbol", dropna=True)["volume"].sum().astype("float64")
+            counters = counters.add(sums, fill_value=0.0)
+            if len(counters) > capacity:
+                cut = float(counters.nlargest(capacity + 1).iloc[-1])
+                counters = counters - cut
+                counters = counters[counters > 0]
+                dropped += cut
+        out = pd.DataFrame({"symbol": counters.index.astype("object"), "weight": counters.values,
+                            "dropped": 0.0})
+        yield pd.concat([out, pd.DataFrame({"symbol": [None], "weight": [0.0], "dropped": [dropped]})])
+
+    summaries = quotes.select("symbol", "volume").mapInPandas(summarize, APPROX_TOP_SCHEMA)
+    max_error = summaries.agg(F.sum("dropped")).scalar()
+    return (summaries.where(F.col("symbol").isNotNull())
+            .groupBy("symbol").agg(F.sum("weight").alias("weight"))
+            .orderBy(F.desc("weight"), F.asc("symbol")).limit(k)
+            .select("symbol", F.col("weight").cast("long").alias("est_volume"),
+                    max_error.cast("long").alias("max_error")))

@@ -335,3 +335,7 @@ def lines_to_records(spark: SparkSession, tables_dir: str, key: str = "",
     if target is not None:
         records.write.mode("append").parquet(target)
     return records
+
+
+def approx_top_volumes(spark: SparkSession, tables_dir: str, k: int = 10, capacity: int = 1000) -> DataFrame:
+    return monitoring.approx_top_volumes(normalized(spark, tables_dir), k, capacity)
