@@ -19,7 +19,7 @@ from barforge.operators.validate import valid_quotes as _valid_quotes
 from barforge.operators.validate import validate_quotes as _validate_quotes
 from barforge.operators.validate import with_validation
 from barforge.plans import catalog
-from barforge.plans.quotes import load_normalized
+from barforge.plans.quotes import landed_normalized, load_normalized
 from barforge.schemas import BAR_COLUMNS, QUOTE_FIELDS
 
 MINUTE, DAY = config.MINUTE, config.DAY
@@ -85,8 +85,8 @@ def daily_bars_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _late(spark, tables_dir, spec):
-    records, quotes = load_normalized(spark, tables_dir)
-    return lateness.late_quotes(quotes, spec, stats_from=records.select("seq"))
+    _, quotes = landed_normalized(spark, tables_dir)
+    return lateness.late_quotes(quotes, spec, stats_from=quotes.select("seq"))
 
 
 def late_quotes_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def late_quotes_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _closed(spark, tables_dir, spec):
-    quotes = normalized(spark, tables_dir)
+    _, quotes = landed_normalized(spark, tables_dir)
     return B.closed_bars(B.bars(quotes, spec), B.final_stream_time(quotes), spec["grace_ms"])
 
 
@@ -111,20 +111,24 @@ def closed_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def admitted_bars(records: DataFrame, quotes: DataFrame, spec: dict) -> DataFrame:
-    """Bars as the stream emits them: late rows dropped, closed windows only."""
-    marked = lateness.mark_late(quotes, (spec,), stats_from=records.select("seq"))
+    """Bars as the stream emits them: late rows dropped, closed windows only.
+
+    `quotes` is read three times (bucket bounds, prefix scan, final stream time);
+    pass landed quotes (`landed_normalized`) so the payloads are decoded once.
+    """
+    marked = lateness.mark_late(quotes, (spec,), stats_from=quotes.select("seq"))
     kept = marked.where(~F.col(f"late_{spec['label']}"))
     bar_rows = B.ohlcv(kept, spec["size_ms"])
     return B.closed_bars(bar_rows, B.final_stream_time(quotes), spec["grace_ms"])
 
 
 def admitted_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, quotes = load_normalized(spark, tables_dir)
+    records, quotes = landed_normalized(spark, tables_dir)
     return admitted_bars(records, quotes, MINUTE)
 
 
 def admitted_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, quotes = load_normalized(spark, tables_dir)
+    records, quotes = landed_normalized(spark, tables_dir)
     return admitted_bars(records, quotes, DAY)
 
 
@@ -168,8 +172,8 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_quality_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, quotes = load_normalized(spark, tables_dir, with_origin=True)
-    marked = lateness.mark_late(quotes, (MINUTE, DAY), stats_from=records.select("seq"))
+    _, quotes = landed_normalized(spark, tables_dir, with_origin=True)
+    marked = lateness.mark_late(quotes, (MINUTE, DAY), stats_from=quotes.select("seq"))
     return monitoring.quote_quality_by_symbol(marked)
 
 
@@ -178,7 +182,7 @@ def window_shift_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bars_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, quotes = load_normalized(spark, tables_dir)
+    records, quotes = landed_normalized(spark, tables_dir)
     recomputed = admitted_bars(records, quotes, MINUTE)
     stored = serving.dedup_served_bars(catalog.served_bars_1m(spark, tables_dir))
     return monitoring.bars_reconciliation(recomputed, stored)

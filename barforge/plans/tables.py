@@ -16,7 +16,7 @@ from barforge.functions.times import day_of
 from barforge.operators import bars as B
 from barforge.operators import loader, serving
 from barforge.plans import catalog
-from barforge.plans.quotes import load_normalized
+from barforge.plans.quotes import landed_normalized, load_normalized
 from barforge.schemas import SERVED_BAR_SCHEMA
 
 BAR_KEY = ["symbol", "window_start", "window_label"]
@@ -125,7 +125,7 @@ def upsert_minute_bars(spark: SparkSession, tables_dir: str, table_root: str | N
     """
     from barforge.plans.jobs import admitted_bars
     root = table_root or session.work_dir(spark, "minute_bar_table")
-    records, quotes = load_normalized(spark, tables_dir)
+    records, quotes = landed_normalized(spark, tables_dir)
     fresh = B.format_bars(admitted_bars(records, quotes, MINUTE), MINUTE["label"], now)
     current = read_snapshot(spark, root)
     if current is None:
