@@ -80,30 +80,37 @@ def materialize(df: DataFrame, columns: dict) -> DataFrame:
 
 
 def with_decoded_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the ten quote fields (null when undecodable), `decoded` and `null_literal`."""
+    """Add the ten quote fields (null when undecodable), `decoded` and `null_literal`.
+
+    Four steps, each computed once per row: parse, token types, typed values,
+    then the verdict from the values and types.
+    """
     parsed = materialize(records, {"_j": F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)})
     j = F.col("_j")
-    # the JSON token type of every field, computed once
-    parsed = materialize(parsed, {f"_t_{n}": F.schema_of_variant(j[n]) for n in schemas.QUOTE_FIELDS})
-    columns, oks = {}, []
+    typed = materialize(parsed, {f"_t_{n}": F.schema_of_variant(j[n]) for n in schemas.QUOTE_FIELDS})
+    values, oks = {}, []
     for name in schemas.QUOTE_FIELDS:
         v, t = j[name], F.col(f"_t_{name}")
         if name in schemas.STRING_QUOTE_FIELDS:
             value, ok = _string_field(v, t)
         elif name == "volume":
             value, ok = _volume_field(v, t)
+            ok = F.col(f"_v_{name}").isNotNull()
         else:
             value, ok = _price_field(v, t)
-        columns[f"_v_{name}"] = value
+            ok = F.col(f"_v_{name}").isNotNull()
+        values[f"_v_{name}"] = value
         oks.append(ok)
+    valued = materialize(typed, values)
     all_ok = oks[0]
     for ok in oks[1:]:
         all_ok = all_ok & ok
-    columns["decoded"] = F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False))
-    columns["null_literal"] = F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False))
-    typed = materialize(parsed, columns).drop("_j", *[f"_t_{n}" for n in schemas.QUOTE_FIELDS])
-    return typed.select(
-        *[c for c in typed.columns if not c.startswith("_v_")],
+    verdict = materialize(valued, {
+        "decoded": F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False)),
+        "null_literal": F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False)),
+    }).drop("_j", *[f"_t_{n}" for n in schemas.QUOTE_FIELDS])
+    return verdict.select(
+        *[c for c in verdict.columns if not c.startswith("_v_")],
         *[F.when(F.col("decoded"), F.col(f"_v_{n}")).alias(n) for n in schemas.QUOTE_FIELDS])
 
 

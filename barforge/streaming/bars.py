@@ -123,7 +123,8 @@ class ExactBarStream:
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         spec, label = self.spec, self.spec["label"]
         opened, clock = self._previous(spark, batch_id)
-        quotes = normalized_quotes(batch)
+        # decoded once per batch: the prefix scan reads the quotes in two branches
+        quotes = normalized_quotes(batch).persist()
         seed = F.lit(clock).cast("timestamp") if clock is not None else None
         marked = lateness.mark_late(quotes, (spec,), self.basis, initial_stream_time=seed,
                                     rows_per_bucket=self.rows_per_bucket, stats_from=batch.select("seq"))
@@ -156,6 +157,7 @@ class ExactBarStream:
                 merged.unpersist()
         finally:
             marked.unpersist()
+            quotes.unpersist()
 
 
 def start_bar_stream(records: DataFrame, spec: dict, output_path: str, checkpoint_path: str,
