@@ -26,3 +26,17 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(target)
+
+
+def write_bars(formatted_bars: DataFrame, target: str, fmt: str = "parquet",
+               options: dict | None = None) -> None:
+    """Publish formatted bars as JSON records keyed by symbol (a bar topic, or a folder)."""
+    from barforge.operators.encode import encode_bar_json
+    write_records(encode_bar_json(formatted_bars), target, fmt, options)
+
+
+def write_dead_letters(dead_letters: DataFrame, target: str, fmt: str = "parquet",
+                       options: dict | None = None) -> None:
+    """Publish dead letters as JSON records under each original record's key."""
+    from barforge.operators.encode import encode_dead_letter_json
+    write_records(encode_dead_letter_json(dead_letters).drop("seq"), target, fmt, options)

@@ -91,3 +91,10 @@ def stream_text_lines(spark: SparkSession, path: str, options: dict | None = Non
     """A folder of payload text files as a stream; each new file is read once."""
     return (spark.readStream.options(**(options or {})).text(path)
             .select(F.col("value"), F.input_file_name().alias("file_name")))
+
+
+def read_lines(spark: SparkSession, path: str, key: str = "") -> DataFrame:
+    """Text files of payloads as quote records: one per line, empty lines skipped
+    (white-space-only lines are kept), under a constant key, stamped with the read time."""
+    return (read_text_lines(spark, path).where(F.col("value") != "")
+            .select(F.lit(key).alias("key"), "value", F.current_timestamp().alias("record_ts"), "file_name"))
