@@ -77,28 +77,26 @@ def merge_bars(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, table_root: str) -> str:
-    """Write `df` as a new snapshot of the table and make it current in one rename.
+    """Write `df` as a new snapshot of the table and make it current with one rename.
 
-    Readers follow the `_current` pointer file, so they see the old snapshot or
-    the new one, never a half-written table.
+    Each publish adds an immutable pointer file named by its time; readers
+    follow the newest pointer, so they see the old snapshot or the new one,
+    never a half-written table, and no pointer is ever rewritten in place.
     """
+    import time
+
     root = table_root.rstrip("/")
     snap = f"{root}/snapshot-{uuid.uuid4().hex}"
     df.write.parquet(snap)
     fs, _ = session.hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_current.{uuid.uuid4().hex}.tmp")
+    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_pointers/.{name}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(snap.encode("utf-8")))
     out.close()
-    current = jvm.org.apache.hadoop.fs.Path(f"{root}/_current")
-    if fs.exists(current):
-        # atomic replace: rename over the old pointer where the file system allows it
-        if not fs.rename(tmp, current):
-            fs.delete(current, False)
-            fs.rename(tmp, current)
-    else:
-        fs.rename(tmp, current)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{root}/_pointers/{name}")):
+        raise RuntimeError(f"could not publish snapshot {snap}")
     return snap
 
 
@@ -106,10 +104,14 @@ def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The current snapshot of a table written by `publish_snapshot`, or None."""
     fs, _ = session.hadoop_fs(spark, table_root)
     jvm = spark.sparkContext._jvm
-    current = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_current")
-    if not fs.exists(current):
+    pointers = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_pointers")
+    if not fs.exists(pointers):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(pointers)
+                   if not st.getPath().getName().startswith("."))
+    if not names:
         return None
-    stream = fs.open(current)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_pointers/{names[-1]}"))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     path = reader.readLine()
     reader.close()
