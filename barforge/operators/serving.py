@@ -31,18 +31,39 @@ def _start_ts() -> Column:
     return parse_iso_instant(F.col("window_start"))
 
 
+PARTITION_COLUMN = "bar_date"
+
+
+def _day(stored: DataFrame) -> Column:
+    """UTC day of window_start; read from the `bar_date` partition column when the
+    table has one, so filters on the day prune whole partitions."""
+    if PARTITION_COLUMN in stored.columns:
+        return F.col(PARTITION_COLUMN)
+    return day_of(_start_ts())
+
+
 def latest_day_value(stored: DataFrame) -> Column:
     """UTC date of the greatest window_start over all rows, as a scalar subquery."""
-    return stored.agg(day_of(F.max(_start_ts()))).scalar()
+    return stored.agg(F.max(_day(stored))).scalar()
 
 
 def latest_day(stored: DataFrame) -> DataFrame:
-    return stored.agg(day_of(F.max(_start_ts())).alias("day"))
+    return stored.agg(F.max(_day(stored)).alias("day"))
 
 
 def latest_day_bars(stored: DataFrame) -> DataFrame:
     """Every stored row whose window_start falls on the latest day, columns unchanged."""
-    return stored.where(day_of(_start_ts()) == latest_day_value(stored))
+    return stored.where(_day(stored) == latest_day_value(stored))
+
+
+def partition_by_day(stored: DataFrame, target: str) -> None:
+    """Write the stored bars partitioned by the UTC day of window_start (`bar_date`).
+
+    The dashboard's latest-day panels then read one day's partition instead of
+    the whole history.
+    """
+    (stored.withColumn(PARTITION_COLUMN, day_of(_start_ts()))
+     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target))
 
 
 def series(stored: DataFrame, symbol: str, value: str) -> DataFrame:
@@ -108,12 +129,12 @@ def top_volumes_by_day(stored: DataFrame, k: int = TOP_K) -> DataFrame:
     Per-day ranking runs after the (symbol, day) aggregate, so each day's window
     partition holds one row per symbol, not the raw bars.
     """
-    rows = stored.withColumn("day", day_of(_start_ts())).where(F.col("day").isNotNull())
+    rows = stored.withColumn("day", _day(stored)).where(F.col("day").isNotNull())
     return _ranked_per_day(_volume_per_symbol(rows, ["day", "symbol"]), "total_volume", k)
 
 
 def top_movers_by_day(stored: DataFrame, k: int = TOP_K) -> DataFrame:
-    rows = stored.withColumn("day", day_of(_start_ts())).where(F.col("day").isNotNull())
+    rows = stored.withColumn("day", _day(stored)).where(F.col("day").isNotNull())
     return _ranked_per_day(_movers_per_symbol(rows, ["day", "symbol"]), "pct_change", k)
 
 

@@ -61,3 +61,22 @@ def test_query_matches_sql(spark, folder, duck, name):
     else:
         key = lambda r: tuple((x is None, str(x)) for x in r)
         assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_partitioned_table_gives_same_panels(spark, folder, scratch_dir):
+    from barforge.operators import serving
+    from barforge.plans import catalog
+    stored = catalog.served_bars_1m(spark, folder)
+    target = f"{scratch_dir}/served"
+    serving.partition_by_day(stored, target)
+    part = spark.read.parquet(target)
+    cols = stored.columns
+    for fn in (serving.top_volumes, serving.top_movers):
+        assert [tuple(r) for r in fn(part).collect()] == [tuple(r) for r in fn(stored).collect()]
+    for fn in (serving.top_volumes_by_day, serving.top_movers_by_day):
+        assert sorted(map(tuple, fn(part).collect()), key=str) == sorted(map(tuple, fn(stored).collect()), key=str)
+    got = serving.latest_day_bars(part).select(*cols)
+    want = serving.latest_day_bars(stored)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = serving.top_volumes(part)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "dynamicpruning" in plan.lower() or "bar_date" in plan
