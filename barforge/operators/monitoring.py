@@ -141,3 +141,19 @@ def approx_top_volumes(quotes: DataFrame, k: int = 10, capacity: int = 1000) ->
             .orderBy(F.desc("weight"), F.asc("symbol")).limit(k)
             .select("symbol", F.col("weight").cast("long").alias("est_volume"),
                     max_error.cast("long").alias("max_error")))
+
+
+def dead_letter_rates(validated: DataFrame) -> DataFrame:
+    """Per UTC hour of send time: records, accepted, rejected, the rejected share and
+    the count per reason (one column per reason), to watch feed health over time."""
+    from barforge.operators.validate import REASONS
+
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("record_ts")) / 3600) * 3600)
+    reason = F.col("reason")
+    per_reason = [F.count_if(F.coalesce(reason == r, F.lit(False))).alias(r) for r in REASONS]
+    out = validated.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(reason.isNull()).alias("accepted"),
+        F.count_if(reason.isNotNull()).alias("rejected"),
+        *per_reason)
+    return out.withColumn("rejected_share", F.col("rejected") / F.col("records"))

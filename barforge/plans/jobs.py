@@ -343,3 +343,7 @@ def lines_to_records(spark: SparkSession, tables_dir: str, key: str = "",
 
 def approx_top_volumes(spark: SparkSession, tables_dir: str, k: int = 10, capacity: int = 1000) -> DataFrame:
     return monitoring.approx_top_volumes(normalized(spark, tables_dir), k, capacity)
+
+
+def dead_letter_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.dead_letter_rates(with_validation(catalog.quote_records(spark, tables_dir)))

@@ -49,3 +49,18 @@ def test_window_shift_sign(spark, sf_small):
     for r in jobs.window_shift_quotes(spark, sf_small).collect():
         minutes = (r.record_window - r.event_window).total_seconds() / 60
         assert r.shift_minutes == minutes and minutes != 0
+
+
+def test_dead_letter_rates_add_up(spark, sf_small):
+    from barforge.operators.validate import REASONS, validate_quotes
+    rates = jobs.dead_letter_rates(spark, sf_small).collect()
+    records = catalog.quote_records(spark, sf_small)
+    assert sum(r.records for r in rates) == records.count()
+    for r in rates:
+        assert r.accepted + r.rejected == r.records
+        assert sum(r[x] for x in REASONS) == r.rejected
+    by_reason = {x: sum(r[x] for r in rates) for x in REASONS}
+    want = {x: 0 for x in REASONS}
+    for row in validate_quotes(records).where(F.col("reason").isNotNull()).collect():
+        want[row.reason] += 1
+    assert by_reason == want
