@@ -79,6 +79,3 @@ def format_bars(bar_rows: DataFrame, label: str, now: Column | None = None) -> D
         format_iso_micros(now).alias("ingest_ts"),
     ).select(*BAR_FIELDS)
 
-
-MINUTE_SPEC = MINUTE
-DAY_SPEC = DAY

@@ -20,7 +20,7 @@ from barforge.operators.validate import validate_quotes as _validate_quotes
 from barforge.operators.validate import with_validation
 from barforge.plans import catalog
 from barforge.plans.quotes import landed_normalized, load_normalized
-from barforge.schemas import BAR_COLUMNS, QUOTE_FIELDS
+from barforge.schemas import QUOTE_FIELDS
 
 MINUTE, DAY = config.MINUTE, config.DAY
 

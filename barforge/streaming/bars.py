@@ -26,11 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.config import MINUTE
 from barforge.functions.times import window_start_of
 from barforge.operators import lateness
 from barforge.operators.bars import format_bars
-from barforge.operators.clock import window_ts
 from barforge.plans.quotes import normalized_quotes
 
 PARTIAL_SCHEMA = T.StructType([
@@ -180,6 +178,3 @@ def read_bar_output(spark: SparkSession, output_path: str) -> DataFrame:
     """The bars a stream has emitted so far, without the batch id."""
     return spark.read.parquet(output_path).drop("batch_id")
 
-
-def minute_spec() -> dict:
-    return MINUTE

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from barforge.config import DAY, MINUTE
 from barforge.operators import bars as B
