@@ -6,7 +6,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge import config
+from barforge import config, session
 from barforge.functions.numbers import pct_change
 from barforge.functions.text import is_blank
 from barforge.functions.times import day_of, parse_iso_instant
@@ -158,7 +158,13 @@ def top_movers_of_bars(bar_rows: DataFrame, k: int = serving.TOP_K) -> DataFrame
 
 
 def records_to_top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_movers_of_bars(B.minute_bars(normalized(spark, tables_dir)))
+    """Raw records to 1-minute bars to the latest day's top movers.
+
+    The bars are landed once: the latest day and the day's rows both read them,
+    and the bar table is far smaller than the records it comes from.
+    """
+    bar_rows = session.land(spark, B.minute_bars(normalized(spark, tables_dir)), "minute_bars")
+    return top_movers_of_bars(bar_rows)
 
 
 # ---- quality and monitoring -------------------------------------------------------------------
