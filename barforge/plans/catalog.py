@@ -9,25 +9,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
     """Spread a scan over every core when it has fewer input splits than cores.
 
     A large table already has far more splits than cores and is left alone; a
     small table stored in few row groups would otherwise decode on one or two
-    cores while the rest idle.
+    cores while the rest idle. Rows are hashed on their id, which is
+    deterministic on a retry without the local sort a round-robin split needs.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
 def quote_records(spark: SparkSession, tables_dir: str):
-    return spread(spark, sources.read_quote_records(spark, table_path(tables_dir, "quote_records")))
+    return spread(spark, sources.read_quote_records(spark, table_path(tables_dir, "quote_records")), "seq")
 
 
 def topic_records(spark: SparkSession, tables_dir: str):
-    return spread(spark, sources.read_topic_records(spark, table_path(tables_dir, "topic_records")))
+    return spread(spark, sources.read_topic_records(spark, table_path(tables_dir, "topic_records")), "seq")
 
 
 def served_bars_1m(spark: SparkSession, tables_dir: str):
@@ -35,7 +36,8 @@ def served_bars_1m(spark: SparkSession, tables_dir: str):
 
 
 def feed_responses(spark: SparkSession, tables_dir: str):
-    return spread(spark, sources.read_feed_responses(spark, table_path(tables_dir, "feed_responses")))
+    return spread(spark, sources.read_feed_responses(spark, table_path(tables_dir, "feed_responses")),
+                  "response_id")
 
 
 def feed_pollers(spark: SparkSession, tables_dir: str):
