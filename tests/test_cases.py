@@ -199,3 +199,23 @@ def test_rounding_halves_to_even(spark):
     df = spark.createDataFrame([(0.125,), (0.135,), (-0.125,), (1.005,)], "x double")
     got = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     assert got == [0.12, 0.14, -0.12, 1.0]
+
+
+def test_reconciliation_statuses(spark):
+    from barforge.operators.monitoring import bars_reconciliation
+    from barforge.schemas import SERVED_BAR_SCHEMA
+
+    def stored_bar(sym, ws, close, count):
+        return (sym, ws, ws, "1m", 1.0, 2.0, 0.5, close, 10, count, "stooq", 0, 0, "2024-01-02T10:02:00.000001Z")
+
+    stored = spark.createDataFrame([stored_bar("A", "2024-01-02T10:00:00Z", 1.5, 3),
+                                    stored_bar("B", "2024-01-02T10:00:00Z", 1.5, 3),
+                                    stored_bar("C", "2024-01-02T10:00:00Z", 1.5, 3)], SERVED_BAR_SCHEMA)
+    recomputed = spark.createDataFrame(
+        [("A", T0, 1.0, 2.0, 0.5, 1.5, 10, 3), ("B", T0, 1.0, 2.0, 0.5, 1.7, 10, 4),
+         ("D", T0, 1.0, 2.0, 0.5, 1.5, None, 3)],
+        "symbol string, window_start timestamp, open double, high double, low double, close double, "
+        "volume_sum long, count long")
+    got = {r.symbol: (r.status, list(r.diff_columns)) for r in bars_reconciliation(recomputed, stored).collect()}
+    assert got == {"B": ("different", ["close", "count"]), "C": ("only_stored", []),
+                   "D": ("only_recomputed", [])}

@@ -137,3 +137,55 @@ def test_fetch_feed_reads_urls(spark, scratch_dir):
     quotes = feed_quotes(responses).collect()
     assert [(q.symbol, q.open, q.close, q.volume, q.source) for q in quotes] == [
         ("aapl.us", 100.0, 101.0, 1200, "stooq")]
+
+
+def test_feed_urls_fill_template(spark):
+    from barforge.config import DEFAULT_URL_TEMPLATE
+    pollers = spark.createDataFrame(
+        [(1, "a.us,b&c", "http://feed.example.invalid/q?s=%s", None, None), (2, " x.de ", None, None, None)],
+        "poller_id long, symbols string, url_template string, poll_interval_ms int, topic string")
+    got = {(r.poller_id, r.position): r.url for r in feed.feed_urls(pollers).collect()}
+    assert got == {(1, 1): "http://feed.example.invalid/q?s=a.us", (1, 2): "http://feed.example.invalid/q?s=b&c",
+                   (2, 1): DEFAULT_URL_TEMPLATE.replace("%s", "x.de")}
+
+
+def test_feed_to_minute_bars_follows_fetch_order(spark, sf_small):
+    import datetime as dt
+
+    from barforge.plans import jobs
+    from tests import model as M
+
+    responses = catalog.feed_responses(spark, sf_small)
+    rows = {r.response_id: r.asDict() for r in responses.collect()}
+    quotes = []
+    for rid, r in rows.items():
+        reason, q = model(r)
+        if reason is not None or M.blank(r["symbol"]) or M.blank(q["date"]) or M.blank(q["time"]):
+            continue
+        if q["volume"] < 0:
+            continue
+        fetched = M.fetched_ms(r["fetched_at"]) if r["fetched_at"] else None
+        now_ms = 1749859200000  # 2025-06-14T00:00:00Z
+        qm = M.quote_ms(q["date"], q["time"])
+        et = qm if qm is not None else (fetched if fetched is not None else 0)
+        et = now_ms if et == 0 else et
+        fetched_us = None
+        if r["fetched_at"]:
+            t = r["fetched_at"].replace("Z", "+00:00")
+            try:
+                fetched_us = int(dt.datetime.fromisoformat(t).timestamp() * 1_000_000)
+            except ValueError:
+                fetched_us = None
+        order = (fetched_us if fetched_us is not None else -(2 ** 63), rid)
+        quotes.append(dict(q, symbol=r["symbol"].upper(), event_time_ms=et, order=order, source="stooq"))
+    groups = {}
+    for q in sorted(quotes, key=lambda x: x["order"]):
+        start = q["event_time_ms"] - q["event_time_ms"] % 60_000
+        groups.setdefault((q["symbol"], start), []).append(q)
+    want = {k: (g[0]["open"], max(x["high"] for x in g), min(x["low"] for x in g), g[-1]["close"],
+                sum(x["volume"] for x in g), len(g), g[0]["event_time_ms"], g[-1]["event_time_ms"])
+            for k, g in groups.items()}
+    got = {(r.symbol, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)):
+           (r.open, r.high, r.low, r.close, r.volume_sum, r["count"], r.first_event_time_ms, r.last_event_time_ms)
+           for r in jobs.feed_to_minute_bars(spark, sf_small).collect()}
+    assert got == want
