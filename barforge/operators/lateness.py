@@ -4,19 +4,20 @@ Stream time is one clock over all symbols and partitions: before a row it is
 the greatest window timestamp among rows with a smaller `seq`. A row is late
 when its window end plus the grace period is at or before that stream time.
 
-A running maximum over the whole table must not run in one task, so it is a
-two-level prefix scan:
-
-1. cut `seq` into contiguous ranges (buckets) of bounded size;
-2. take each bucket's maximum - a table with one row per bucket - and scan it
-   for the maximum of all earlier buckets (bounded by the bucket count, so it
-   is broadcast);
-3. inside each bucket, a window ordered by `seq` gives the maximum over rows
-   with a strictly smaller `seq` (a range frame, so rows sharing a `seq` get
-   one verdict);
-4. the stream time before a row is the greater of the two.
-
-Only step 3 shuffles the rows, once, by bucket.
+A running maximum over the whole table must not run in one task, and no single
+`seq` or `seq` range may land whole in one task either (a group of identical
+redeliveries can be a large share of the rows). So:
+
+1. collapse the rows to one per `seq` - copies share their timestamp, and the
+   aggregate collapses them map-side before any shuffle;
+2. range-partition those unique keys into buckets of bounded size (Spark
+   samples the bounds, so buckets stay balanced however dense `seq` is);
+3. take each bucket's maximum - one row per bucket, at most MAX_BUCKETS - and
+   scan it for the maximum of all earlier buckets (broadcast, bounded);
+4. inside each bucket, a window ordered by `seq` gives the maximum of the
+   earlier keys;
+5. join the stream time back to the rows on `seq`; a hot `seq` is split across
+   tasks by the adaptive skew-join.
 """
 
 import math
@@ -33,23 +34,44 @@ TARGET_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 100_000
 
 
-def seq_buckets(df: DataFrame, order_by: str = "seq", rows_per_bucket: int = TARGET_ROWS_PER_BUCKET,
-                stats_from: DataFrame | None = None):
-    """(df with `_bucket`, bucket_count): contiguous `order_by` ranges of about rows_per_bucket rows.
+def _bucket_count(src: DataFrame, order_by: str, rows_per_bucket: int) -> int:
+    """Buckets for the keys: about rows_per_bucket keys each, at most MAX_BUCKETS."""
+    n = src.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return max(1, min(MAX_BUCKETS, math.ceil(max(1, n) / max(1, rows_per_bucket))))
 
-    The bounds come from one small aggregate over `stats_from` (default `df`);
-    pass the raw records there so the bounds read only the `seq` column.
+
+def _with_buckets(keys: DataFrame, order_by: str, n_buckets: int) -> DataFrame:
+    """`_bucket`: contiguous, balanced ranges of the unique keys, assigned by value.
+
+    The split points are approximate quantiles of the keys, computed once; the
+    assignment is a binary search on the key, so it is the same wherever and
+    however often a row is evaluated, and monotone in the key.
     """
-    src = df if stats_from is None else stats_from
-    stats = src.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"),
-                    F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0 or stats["lo"] is None:
-        return df.withColumn("_bucket", F.lit(0).cast("long")), 1
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(stats["n"] / max(1, rows_per_bucket))))
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    width = max(1, -(-span // n_buckets))
-    bucket = F.floor((F.col(order_by) - F.lit(int(stats["lo"]))) / F.lit(width)).cast("long")
-    return df.withColumn("_bucket", bucket), n_buckets
+    if n_buckets <= 1:
+        return keys.withColumn("_bucket", F.lit(0))
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    staged = keys.withColumn("_key_d", F.col(order_by).cast("double"))
+    bucketizer = QuantileDiscretizer(numBuckets=n_buckets, inputCol="_key_d", outputCol="_bucket_d",
+                                     relativeError=1.0 / (4 * n_buckets), handleInvalid="keep").fit(staged)
+    return (bucketizer.transform(staged)
+            .withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_key_d", "_bucket_d"))
+
+
+def key_stream_time(keys: DataFrame, order_by: str, n_buckets: int) -> DataFrame:
+    """(order_by, _st_us) for unique keys carrying their timestamp in `_us`:
+    the greatest `_us` among keys smaller than each key."""
+    bucketed = _with_buckets(keys, order_by, n_buckets)
+    within = Window.partitionBy("_bucket").orderBy(F.col(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+    windowed = bucketed.withColumn("_in_bucket", F.max("_us").over(within))
+    if n_buckets <= 1:
+        # all keys fit one bucket (at most rows_per_bucket of them): no earlier buckets
+        return windowed.select(order_by, F.col("_in_bucket").alias("_st_us"))
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max("_us").alias("_bucket_max"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
+    return (windowed.join(F.broadcast(prefix), "_bucket", "left")
+            .select(order_by, F.greatest(F.col("_before_bucket"), F.col("_in_bucket")).alias("_st_us")))
 
 
 def with_stream_time(df: DataFrame, ts_col: str = "window_ts", order_by: str = "seq",
@@ -58,22 +80,18 @@ def with_stream_time(df: DataFrame, ts_col: str = "window_ts", order_by: str = "
                      stats_from: DataFrame | None = None) -> DataFrame:
     """Add `stream_time`: the greatest `ts_col` among rows with a smaller `order_by`
     (null before the first row). `initial_stream_time` seeds the clock, as when a
-    stream resumes with earlier rows already seen."""
-    bucketed, _ = seq_buckets(df, order_by, rows_per_bucket, stats_from)
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_by)).rangeBetween(Window.unboundedPreceding, -1)
-    windowed = (bucketed
-                .withColumn("_us", F.unix_micros(F.col(ts_col)))
-                .withColumn("_in_bucket", F.max("_us").over(within)))
-    # One row per bucket; the rows are already partitioned by bucket, so this adds no shuffle.
-    per_bucket = windowed.groupBy("_bucket").agg(F.max("_us").alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
-    out = windowed.join(F.broadcast(prefix), "_bucket", "left")
-    st = F.greatest(F.col("_before_bucket"), F.col("_in_bucket"))
+    stream resumes with earlier rows already seen. Rows sharing `order_by` are
+    copies and must share `ts_col`. `stats_from` (default `df`) sizes the buckets
+    from its row count, an upper bound on the number of keys."""
+    n_buckets = _bucket_count(df if stats_from is None else stats_from, order_by, rows_per_bucket)
+    us = F.unix_micros(F.col(ts_col))
+    keys = df.groupBy(order_by).agg(F.max(us).alias("_us"))
+    times = key_stream_time(keys, order_by, n_buckets)
+    st = F.col("_st_us")
     if initial_stream_time is not None:
         st = F.greatest(st, F.unix_micros(initial_stream_time))
-    return out.withColumn("stream_time", F.timestamp_micros(st)).drop(
-        "_bucket", "_us", "_before_bucket", "_in_bucket")
+    return (df.join(times, order_by, "left")
+            .withColumn("stream_time", F.timestamp_micros(st)).drop("_st_us"))
 
 
 def late_condition(spec: dict, ts_col: str = "window_ts") -> Column:
