@@ -17,7 +17,7 @@ from barforge.operators import bars as B
 from barforge.operators import loader, serving
 from barforge.plans import catalog
 from barforge.plans.quotes import landed_normalized, load_normalized
-from barforge.schemas import SERVED_BAR_SCHEMA
+from barforge.schemas import BAR_COLUMNS, SERVED_BAR_SCHEMA
 
 BAR_KEY = ["symbol", "window_start", "window_label"]
 
@@ -59,7 +59,7 @@ def backfill_minute_bars(spark: SparkSession, tables_dir: str, target: str | Non
     dates = quotes.select(day_of(F.when(F.col("event_time_ms") > 0,
                                         F.timestamp_millis("event_time_ms"))
                                  .otherwise(F.col("record_ts"))).alias("bar_date")).distinct()
-    return written.join(dates, "bar_date", "left_semi")
+    return written.join(dates, "bar_date", "left_semi").select(*BAR_COLUMNS, "bar_date")
 
 
 def merge_bars(target: DataFrame, source: DataFrame) -> DataFrame:
