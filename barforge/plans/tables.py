@@ -16,7 +16,7 @@ from barforge.functions.times import day_of
 from barforge.operators import bars as B
 from barforge.operators import loader, serving
 from barforge.plans import catalog
-from barforge.plans.quotes import landed_normalized, load_normalized
+from barforge.plans.quotes import landed_normalized
 from barforge.schemas import BAR_COLUMNS, SERVED_BAR_SCHEMA
 
 BAR_KEY = ["symbol", "window_start", "window_label"]
@@ -53,7 +53,7 @@ def backfill_minute_bars(spark: SparkSession, tables_dir: str, target: str | Non
     Returns the recomputed dates as read back from the table.
     """
     target = target or session.work_dir(spark, "minute_bar_history", fresh=False)
-    _, quotes = load_normalized(spark, tables_dir)
+    _, quotes = landed_normalized(spark, tables_dir)
     backfill_bars(B.minute_bars(quotes), target)
     written = spark.read.parquet(target)
     dates = quotes.select(day_of(F.when(F.col("event_time_ms") > 0,
