@@ -31,11 +31,16 @@ def read_quote_records(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def _kafka_records(reader, options: dict) -> DataFrame:
-    """Kafka topic rows as raw records; arrival order is (partition, offset) folded into seq."""
+    """Kafka topic rows as raw records.
+
+    Kafka orders records only within a partition. `seq` is the offset times 4096
+    plus the partition (up to 4096 partitions): it keeps each partition's order
+    and interleaves partitions by offset, which is the arrival order for a
+    one-partition topic.
+    """
     opts = {"startingOffsets": "earliest", **options}
     df = reader.format("kafka").options(**opts).load()
     return df.select(
-        # offsets are dense per partition; this keeps each partition's order
         (F.col("offset") * F.lit(4096) + F.col("partition")).alias("seq"),
         F.col("partition").alias("src_partition"),
         F.col("key").cast("string").alias("key"),
