@@ -77,13 +77,17 @@ def key_stream_time(keys: DataFrame, order_by: str, n_buckets: int) -> DataFrame
 def with_stream_time(df: DataFrame, ts_col: str = "window_ts", order_by: str = "seq",
                      initial_stream_time: Column | None = None,
                      rows_per_bucket: int = TARGET_ROWS_PER_BUCKET,
-                     stats_from: DataFrame | None = None) -> DataFrame:
+                     stats_from: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
     """Add `stream_time`: the greatest `ts_col` among rows with a smaller `order_by`
     (null before the first row). `initial_stream_time` seeds the clock, as when a
     stream resumes with earlier rows already seen. Rows sharing `order_by` are
-    copies and must share `ts_col`. `stats_from` (default `df`) sizes the buckets
-    from its row count, an upper bound on the number of keys."""
-    n_buckets = _bucket_count(df if stats_from is None else stats_from, order_by, rows_per_bucket)
+    copies and must share `ts_col`. The buckets are sized from `row_count`, an
+    upper bound on the number of keys, or else from the rows of `stats_from`
+    (default `df`)."""
+    if row_count is not None:
+        n_buckets = max(1, min(MAX_BUCKETS, math.ceil(max(1, row_count) / max(1, rows_per_bucket))))
+    else:
+        n_buckets = _bucket_count(df if stats_from is None else stats_from, order_by, rows_per_bucket)
     us = F.unix_micros(F.col(ts_col))
     keys = df.groupBy(order_by).agg(F.max(us).alias("_us"))
     times = key_stream_time(keys, order_by, n_buckets)
@@ -104,10 +108,11 @@ def late_condition(spec: dict, ts_col: str = "window_ts") -> Column:
 def mark_late(quotes: DataFrame, specs=(MINUTE,), basis: str = "event", order_by: str = "seq",
               initial_stream_time: Column | None = None,
               rows_per_bucket: int = TARGET_ROWS_PER_BUCKET,
-              stats_from: DataFrame | None = None) -> DataFrame:
+              stats_from: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
     """Add window_ts, stream_time and a `late_<label>` flag per window series."""
-    df = with_stream_time(quotes.withColumn("window_ts", window_ts(basis)), "window_ts", order_by,
-                          initial_stream_time, rows_per_bucket, stats_from)
+    staged = quotes if "window_ts" in quotes.columns else quotes.withColumn("window_ts", window_ts(basis))
+    df = with_stream_time(staged, "window_ts", order_by, initial_stream_time, rows_per_bucket, stats_from,
+                          row_count)
     for spec in specs:
         df = df.withColumn(f"late_{spec['label']}", late_condition(spec))
     return df

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from barforge.functions.times import window_start_of
 from barforge.operators import lateness
 from barforge.operators.bars import format_bars
+from barforge.operators.clock import window_ts
 from barforge.plans.quotes import normalized_quotes
 
 PARTIAL_SCHEMA = T.StructType([
@@ -121,14 +122,15 @@ class ExactBarStream:
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         spec, label = self.spec, self.spec["label"]
         opened, clock = self._previous(spark, batch_id)
-        # decoded once per batch: the prefix scan reads the quotes in two branches
-        quotes = normalized_quotes(batch).persist()
+        # decoded once per batch: the prefix scan reads the quotes in several branches
+        quotes = normalized_quotes(batch).withColumn("window_ts", window_ts(self.basis)).persist()
+        summary = quotes.agg(F.count(F.lit(1)).alias("n"), F.max("window_ts").alias("m")).first()
+        batch_max = summary["m"]
         seed = F.lit(clock).cast("timestamp") if clock is not None else None
         marked = lateness.mark_late(quotes, (spec,), self.basis, initial_stream_time=seed,
-                                    rows_per_bucket=self.rows_per_bucket, stats_from=batch.select("seq"))
+                                    rows_per_bucket=self.rows_per_bucket, row_count=summary["n"])
         marked = marked.persist()
         try:
-            batch_max = marked.agg(F.max("window_ts").alias("m")).first()["m"]
             times = [t for t in (clock, batch_max) if t is not None]
             new_clock = max(times) if times else None
             if self.late_path:
