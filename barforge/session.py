@@ -10,13 +10,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on. UTC makes date functions agree with the UTC days of
-# the data; AQE re-plans joins and coalesces shuffle partitions at run time.
+# Settings for running the jobs at scale. The results do not depend on them.
 RECOMMENDED_CONF = {
+    # collected timestamps and ad-hoc SQL read in UTC, like the data's days
     "spark.sql.session.timeZone": "UTC",
+    # re-plan at run time: coalesce small shuffle partitions, split skewed join
+    # partitions (the stream-time join back on seq), broadcast small build sides
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # scan splits of about one Parquet row group
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # streaming state (seq dedup of the loader, watermark windows) can outgrow
+    # executor memory; RocksDB keeps it on local disk with changelog checkpoints
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
