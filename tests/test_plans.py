@@ -12,8 +12,11 @@ def _plan(df):
 def test_bars_shuffle_once_on_their_key(spark, sf_small):
     records = catalog.quote_records(spark, sf_small)
     plan = _plan(B.minute_bars(normalized_quotes(records)))
-    keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # exchanges the aggregate requires; a small scan's spread over the cores is separate
+    keyed = [line for line in plan.splitlines() if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
     assert len(keyed) == 1 and "symbol" in keyed[0] and "window_start" in keyed[0]
+    spread = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert all("seq" in line for line in spread)
 
 
 def test_no_python_between_decoding_and_bars(spark, sf_small):
