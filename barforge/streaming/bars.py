@@ -96,6 +96,7 @@ class ExactBarStream:
         self.late_path = late_path.rstrip("/") if late_path else None
         self.basis = basis
         self.rows_per_bucket = rows_per_bucket
+        self._written = set()  # state versions this handler wrote in this run
 
     def _open_path(self, batch_id: int) -> str:
         return f"{self.state_path}/open/v={batch_id}"
@@ -111,6 +112,21 @@ class ExactBarStream:
         clock = spark.read.schema(CLOCK_SCHEMA).parquet(self._clock_path(batch_id - 1)).first()
         return opened, (clock["stream_time"] if clock else None)
 
+    def _prune(self, spark: SparkSession, batch_id: int) -> None:
+        """Drop the state two batches back if this handler wrote it in this run.
+
+        A retried batch reads only the version just before it, so the newest two
+        versions are kept; versions from earlier runs are left alone.
+        """
+        old = batch_id - 2
+        if old not in self._written:
+            return
+        from barforge.session import hadoop_fs
+        for path in (self._open_path(old), self._clock_path(old)):
+            fs, p = hadoop_fs(spark, path)
+            fs.delete(p, True)
+        self._written.discard(old)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -153,6 +169,8 @@ class ExactBarStream:
                 merged.where(~is_closed).write.mode("overwrite").parquet(self._open_path(batch_id))
                 spark.createDataFrame([(new_clock,)], CLOCK_SCHEMA).write.mode("overwrite") \
                     .parquet(self._clock_path(batch_id))
+                self._written.add(batch_id)
+                self._prune(spark, batch_id)
             finally:
                 merged.unpersist()
         finally:

@@ -46,6 +46,8 @@ def test_exact_stream_equals_batch(spark, odd_dir, scratch_dir, per_trigger, spe
     got = SB.read_bar_output(spark, f"{scratch_dir}/out").drop("ingest_ts")
     want = format_bars(admitted_bars(records, normalized_quotes(records), spec), spec["label"]).drop("ingest_ts")
     assert _same(got, want)
+    kept = glob.glob(f"{scratch_dir}/chk/bar_state/open/v=*")
+    assert 1 <= len(kept) <= 2
 
 
 def test_restart_resumes_without_repeats(spark, odd_dir, scratch_dir):
