@@ -58,3 +58,37 @@ def test_read_lines_skips_only_empty_lines(spark, scratch_dir):
     got = read_lines(spark, scratch_dir, key="poller-1").collect()
     assert sorted(r.value for r in got) == sorted(l for l in lines if l != "")
     assert {r.key for r in got} == {"poller-1"}
+
+
+def test_split_valid_routes_each_record_once(spark, odd_dir):
+    from barforge.operators.validate import split_valid, valid_quotes
+    records = catalog.quote_records(spark, odd_dir)
+    valid, dead = split_valid(records)
+    assert valid.count() + dead.count() == records.count()
+    assert _same(valid, valid_quotes(records))
+    assert _same(dead.select("seq", "raw", "reason"), dead_letter_rows(records).select("seq", "raw", "reason"))
+
+
+def test_encoded_quotes_decode_back(spark, odd_dir):
+    quotes = feed.feed_quotes(catalog.feed_responses(spark, odd_dir))
+    encoded = encode.encode_quotes(quotes, key="poller-1")
+    assert {r.key for r in encoded.select("key").distinct().collect()} == {"poller-1"}
+    payloads = encoded.withColumn("seq", F.lit(1).cast("long"))
+    decoded = decode_quotes(payloads).drop("seq")
+    assert _same(decoded, quotes.drop("response_id"))
+
+
+def test_bar_and_dead_letter_writers(spark, odd_dir, scratch_dir):
+    from barforge.sources import write_bars, write_dead_letters
+    records = catalog.quote_records(spark, odd_dir)
+    now = F.lit("2025-06-14 00:00:00").cast("timestamp")
+    formatted = B.format_bars(B.daily_bars(normalized_quotes(records)), "1d", now)
+    write_bars(formatted, f"{scratch_dir}/bars")
+    written = spark.read.parquet(f"{scratch_dir}/bars")
+    loaded = loader.decode_bar_values(written.withColumn("seq", F.lit(0).cast("long"))).drop("seq")
+    assert _same(loaded, formatted)
+    dead = dead_letter_rows(records)
+    write_dead_letters(dead, f"{scratch_dir}/dead")
+    back = spark.read.parquet(f"{scratch_dir}/dead")
+    assert back.count() == dead.count()
+    assert _same(back.select("key"), dead.select("key"))
