@@ -64,25 +64,14 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    try:
-        shared_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def land(spark: SparkSession, df, name: str):
     """Write `df` once as a Parquet table in the shared folder and return it read back.
 
     Jobs that read the same derived rows in several branches (decoded quotes read
     by a prefix scan, a window and a scalar subquery) land them first: the JSON is
     parsed once, each branch scans only the columns it needs, and a lost executor
-    recomputes from the table instead of from the raw records. Without a shared
-    folder the rows are left as they are and recomputed per branch.
+    recomputes from the table instead of from the raw records.
     """
-    if not has_shared_dir(spark):
-        return df
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
