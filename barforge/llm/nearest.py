@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 DATA_BLOCK = 20_000
 QUERY_BLOCK = 4_000
-LEAF = 128
+DATA_LEAF, QUERY_LEAF = 128, 16
 FAN_OUT = 16
 
 
@@ -27,14 +27,14 @@ class Node:
     children: list
 
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
+def cover_tree(points: np.ndarray, leaf: int, rows: np.ndarray | None = None) -> Node:
     """Cover points by far-apart centres, each owning the points nearest to it, down to leaves."""
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
     center = own[0]
     distance = np.linalg.norm(own - center, axis=1)
     node = Node(rows, center, float(distance.max()), [])
-    if len(rows) > LEAF and node.radius > 0:
+    if len(rows) > leaf and node.radius > 0:
         owner = np.zeros(len(rows), int)
         for child in range(1, FAN_OUT):
             far = int(distance.argmax())
@@ -43,7 +43,7 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
             to_far = np.linalg.norm(own - own[far], axis=1)
             closer = to_far < distance
             owner[closer], distance[closer] = child, to_far[closer]
-        node.children = [cover_tree(points, rows[owner == c]) for c in np.unique(owner)]
+        node.children = [cover_tree(points, leaf, rows[owner == c]) for c in np.unique(owner)]
     return node
 
 
@@ -59,7 +59,7 @@ class Search:
 
     def run(self) -> "Search":
         if len(self.queries) and len(self.data):
-            self._visit(cover_tree(self.queries), [cover_tree(self.data)])
+            self._visit(cover_tree(self.queries, QUERY_LEAF), [cover_tree(self.data, DATA_LEAF)])
         return self
 
     def _limits(self, q: Node, nodes: list[Node]) -> np.ndarray:
@@ -69,15 +69,17 @@ class Search:
         return limit + 1 + np.abs(limit) * 1e-9
 
     def _visit(self, q: Node, nodes: list[Node]) -> None:
-        """Meet a query node with data nodes, the most promising first; inner nodes of either side open up."""
+        """Meet a query node with data nodes: both sides open up, then leaves go by promise."""
         limits = self._limits(q, nodes)
+        if q.children:
+            open_ = [x for n, limit in zip(nodes, limits) if limit >= self.worst[q.rows].min() for x in n.children or [n]]
+            for child in q.children if open_ else ():
+                self._visit(child, open_)
+            return
         for i in np.argsort(-limits, kind="stable"):
             if limits[i] < self.worst[q.rows].min():
                 break
-            if q.children:
-                for child in q.children:
-                    self._visit(child, nodes[i].children or [nodes[i]])
-            elif nodes[i].children:
+            if nodes[i].children:
                 self._visit(q, nodes[i].children)
             else:
                 self._compare(q.rows, nodes[i].rows)
