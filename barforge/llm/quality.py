@@ -16,7 +16,8 @@ from barforge.llm.native import double_array, head, let, pair_hashes, tail, word
 
 BUCKETS = 1 << 16
 TRUSTED_DOCS = 20_000
-THRESHOLD = -0.12
+THRESHOLD = -0.16
+EVIDENCE = 10.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -71,9 +72,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
 
     One pass over every document. Tasks sum their own buckets first, so the shuffle
     and the result hold at most `buckets` rows a task, whatever the corpus size.
-    Both multinomials are smoothed by one expected count in each bucket, shaped like
-    the corpus for the trusted one, so a bucket without trusted evidence is neutral
-    or negative but never infinite. `trusted` is bounded by its caller.
+    Each count is set against the one to expect if trusted documents were like all others,
+    with EVIDENCE added to both, so n-grams too rare to tell weigh next to nothing and a
+    small corpus judges new texts as mildly as a large one. `trusted` is bounded by its caller.
     """
     grams = (docs.select("doc_id", "text").join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
              .select(F.col("trusted_id").isNotNull().cast("long").alias("good"),
@@ -82,10 +83,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     rows = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect()
     every, good = sum(r.n for r in rows), sum(r.good for r in rows)
     ratios = [0.0] * buckets
-    if good:
-        for r in rows:
-            share = (r.n + 1) / (every + buckets)
-            ratios[r.bucket] = math.log((r.good + buckets * share) / (good + buckets) / share)
+    for r in rows if good else ():
+        ratios[r.bucket] = math.log((r.good + EVIDENCE) / (r.n * good / every + EVIDENCE))
     return ratios
 
 

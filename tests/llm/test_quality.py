@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from barforge.llm import quality
@@ -22,8 +23,9 @@ def test_counts_and_odd_rows(make_docs, odd_rows):
 
 
 def test_score_separates_trusted_language(make_docs, spark):
-    good = [(i, " ".join(f"river{(i * 7 + k * k) % 50}" for k in range(80))) for i in range(20)]
-    bad = [(100 + i, " ".join(f"buy{(i * 7 + k * k) % 50}" for k in range(80))) for i in range(20)]
+    draw = random.Random(1)
+    good = [(i, " ".join(f"river{draw.randrange(50)}" for _ in range(80))) for i in range(20)]
+    bad = [(100 + i, " ".join(f"buy{draw.randrange(50)}" for _ in range(80))) for i in range(20)]
     labels = spark.createDataFrame([(i, 1, 0) for i in range(10)] + [(100, 0, 0), (101, 1, 1), (None, 1, 0), (3, None, None)],
                                    "doc_id long, quality int, toxic int")
     docs = make_docs(good + bad)

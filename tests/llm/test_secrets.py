@@ -33,5 +33,5 @@ def test_every_row_comes_back(make_docs, odd_rows):
 
 
 def test_letter_case_is_ascii_only():
-    assert secrets.find_spans("paſſword=abcdefgh toKen=abcdefgh") == []
+    assert secrets.find_spans("paſſword=abcdefgh to\u212aen=abcdefgh") == []
     assert [s[:3] for s in secrets.find_spans("TOKEN=token:abcdefgh Api_Key = xyz123")] == [(21, 0, 37)]
