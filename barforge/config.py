@@ -11,7 +11,6 @@ DAY = {"size_ms": DAY_MS, "grace_ms": 5 * MINUTE_MS, "label": "1d"}
 DEFAULT_SOURCE = "stooq"
 
 # Topic names of the pipeline.
-INPUT_TOPIC = "eod"
 MINUTE_TOPIC = "eod-agg-1m"
 DAILY_TOPIC = "eod-agg-daily"
 DEAD_LETTER_TOPIC = "eod-dlt"
@@ -25,5 +24,4 @@ TOPIC_TABLES = {
 
 # Poller defaults: request URL template, poll interval and target topic.
 DEFAULT_URL_TEMPLATE = "https://stooq.com/q/l/?s=%s&f=sd2t2ohlcv&h&e=csv"
-DEFAULT_POLL_INTERVAL_MS = 1000
 FETCH_TIMEOUT_S = 10

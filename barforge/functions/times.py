@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 _MS_PER_DAY = 86_400_000
 
 # yyyy-MM-dd
-_DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_DATE_RE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # HH:mm, HH:mm:ss or HH:mm:ss.fraction (1 to 9 digits), hour 00-23
-_TIME_RE = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9])(\.([0-9]{1,9}))?)?$"
+_TIME_RE = r"\A([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9])(\.([0-9]{1,9}))?)?\z"
 # yyyy-MM-ddTHH:mm:ss[.fraction] then Z or +HH:mm / -HH:mm
-_INSTANT_RE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-               r"(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))$")
+_INSTANT_RE = (r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
+               r"(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))\z")
 # ISO instant as stored in bar tables, fraction of any length
-_STORED_INSTANT_RE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-                      r"(Z|[+-][0-9]{2}:[0-9]{2})$")
+_STORED_INSTANT_RE = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+                      r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 
 def _date_ms(date_text: Column) -> Column:
@@ -29,12 +29,12 @@ def _date_ms(date_text: Column) -> Column:
 
 
 def _digits(text: Column, pos: int, n: int) -> Column:
-    return F.substring(text, pos, n).cast("long")
+    return F.substring(text, pos, n).try_cast("long")
 
 
 def _fraction_ms(frac: Column) -> Column:
     """Milliseconds of a fraction-of-second digit string, truncated ('' gives 0)."""
-    return F.rpad(F.substring(frac, 1, 3), 3, "0").cast("long")
+    return F.rpad(F.substring(frac, 1, 3), 3, "0").try_cast("long")
 
 
 def quote_time_ms(date_text: Column, time_text: Column) -> Column:
@@ -67,7 +67,7 @@ def instant_ms(text: Column) -> Column:
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_ms = F.when(zulu, F.lit(0).cast("long")).otherwise(sign * (oh * 3_600_000 + om * 60_000))
     valid_clock = (((h <= 23) & (mi <= 59) & (s <= 59))
-                   | ((h == 24) & (mi == 0) & (s == 0) & frac.rlike("^0*$")))
+                   | ((h == 24) & (mi == 0) & (s == 0) & frac.rlike(r"\A0*\z")))
     valid_offset = zulu | ((oh <= 18) & (om <= 59))
     local = (_date_ms(F.substring(text, 1, 10)) + h * 3_600_000 + mi * 60_000 + s * 1000
              + F.when(frac == "", F.lit(0).cast("long")).otherwise(_fraction_ms(frac)))

@@ -15,11 +15,13 @@ from barforge.operators.clock import window_ts
 from barforge.schemas import BAR_COLUMNS, BAR_FIELDS
 
 
-def ohlcv(quotes: DataFrame, size_ms: int, order_by: str = "seq", ts_col: str = "window_ts") -> DataFrame:
+def ohlcv(quotes: DataFrame, size_ms: int, order_by: str = "seq", ts_col: str = "window_ts",
+          **more: Column) -> DataFrame:
     """One bar per (symbol, window) holding at least one quote.
 
     `quotes` needs symbol, open, high, low, close, volume, source,
-    event_time_ms, the arrival-order column and the window timestamp.
+    event_time_ms, the arrival-order column and the window timestamp. `more` names
+    further aggregates to keep with each bar.
     """
     order = F.col(order_by)
     start = window_start_of(F.col(ts_col), size_ms)
@@ -34,9 +36,10 @@ def ohlcv(quotes: DataFrame, size_ms: int, order_by: str = "seq", ts_col: str =
                  F.count(F.lit(1)).alias("count"),
                  F.min_by("source", order).alias("source"),
                  F.min_by("event_time_ms", order).alias("first_event_time_ms"),
-                 F.max_by("event_time_ms", order).alias("last_event_time_ms"))
+                 F.max_by("event_time_ms", order).alias("last_event_time_ms"),
+                 *[value.alias(name) for name, value in more.items()])
             .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS"))
-            .select(*BAR_COLUMNS))
+            .select(*BAR_COLUMNS, *more))
 
 
 def bars(quotes: DataFrame, spec: dict, basis: str = "event") -> DataFrame:

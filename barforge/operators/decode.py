@@ -33,7 +33,7 @@ _VARIANT_SCHEMA = ("struct<" + ",".join(f"`{f}`:variant" for f in schemas.QUOTE_
 # The JSON literal null, optionally followed by other text (which the mapper ignores).
 _NULL_LITERAL = r"^[ \t\r\n]*null(?![\p{javaJavaIdentifierPart}])"
 # Special double values accepted inside JSON strings.
-_SPECIAL_DOUBLE = r"^(NaN|Infinity|-Infinity)$"
+_SPECIAL_DOUBLE = r"\A(NaN|Infinity|-Infinity)\z"
 
 
 def _is_number(t: Column) -> Column:

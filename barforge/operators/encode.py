@@ -1,19 +1,23 @@
 """JSON encoding of quotes, bars and dead letters for the topics.
 
-`to_json` leaves null fields out, which is the wire format of the bar and
-dead-letter topics.
+Bars and dead letters leave null fields out; quotes carry all of theirs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.schemas import BAR_FIELDS, QUOTE_FIELDS
 
 
+def quote_json() -> Column:
+    """The ten quote fields as one JSON object; the producer writes null fields too."""
+    return F.to_json(F.struct(*[F.col(f) for f in QUOTE_FIELDS]), {"ignoreNullFields": "false"})
+
+
 def encode_quotes(quotes: DataFrame, key: str = "") -> DataFrame:
     """Quote payloads: one JSON object with the ten quote fields, under a constant key."""
     return quotes.select(F.lit(key).alias("key"),
-                         F.to_json(F.struct(*[F.col(f) for f in QUOTE_FIELDS])).alias("value"))
+                         quote_json().alias("value"))
 
 
 def encode_bar_json(formatted: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from barforge.config import DEFAULT_SOURCE, DEFAULT_URL_TEMPLATE, FETCH_TIMEOUT_
 from barforge.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from barforge.operators.decode import materialize
 
-# One CSV cell at the start of the line or after a comma: quoted (with "" escapes) or bare.
-_CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV cell after a comma: quoted (with "" escapes) or bare.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # Special float spellings the feed's parser accepts, in any case.
-_SPECIAL_FLOAT = r"^(?i)([+-]?(inf|infinity)|nan)$"
+_SPECIAL_FLOAT = r"\A(?i)([+-]?(inf|infinity)|nan)\z"
 PRICE_CELLS = ("Open", "High", "Low", "Close")
 NUMBER_REASONS = ("open", "high", "low", "close", "volume")
 
@@ -123,13 +123,13 @@ def parse_feed(responses: DataFrame) -> DataFrame:
 
 def _split_cells(line: Column) -> Column:
     """CSV cells of one line; quoted cells lose their quotes and doubled quotes collapse."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_CELL), F.lit(1)), _unquote_cell)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1)), _unquote_cell)
 
 
 def _unquote_cell(c: Column) -> Column:
     n = F.length(c)
     quoted = c.startswith('"') & c.endswith('"') & (n >= 2)
-    inner = F.regexp_replace(F.regexp_extract(c, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(F.substring(c, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(c)
 
 

@@ -4,24 +4,20 @@ Stream time is one clock over all symbols and partitions: before a row it is
 the greatest window timestamp among rows with a smaller `seq`. A row is late
 when its window end plus the grace period is at or before that stream time.
 
-A running maximum over the whole table must not run in one task, and no single
-`seq` or `seq` range may land whole in one task either (a group of identical
-redeliveries can be a large share of the rows). So:
+A running maximum over the whole table must not run in one task, and no group
+of identical redeliveries may land whole in one task either. So:
 
 1. collapse the rows to one per `seq` - copies share their timestamp, and the
    aggregate collapses them map-side before any shuffle;
-2. range-partition those unique keys into buckets of bounded size (Spark
-   samples the bounds, so buckets stay balanced however dense `seq` is);
-3. take each bucket's maximum - one row per bucket, at most MAX_BUCKETS - and
-   scan it for the maximum of all earlier buckets (broadcast, bounded);
-4. inside each bucket, a window ordered by `seq` gives the maximum of the
-   earlier keys;
+2. cut those unique whole numbers into ranges of equal width, which hold at
+   most that many keys however sparse or dense `seq` is;
+3. a window ordered by `seq` gives the maximum of the earlier keys in a range;
+4. the ranges' own maxima are scanned the same way, level by level, until one
+   range spans every 64-bit number;
 5. join the stream time back to the rows on `seq`; a hot `seq` is split across
    tasks by the adaptive skew-join.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,73 +25,39 @@ from barforge.config import MINUTE
 from barforge.functions.times import window_start_of
 from barforge.operators.clock import window_ts
 
-# Rows per bucket aimed at, and the most buckets (the broadcast prefix table).
-TARGET_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
-
+# Width of a range of keys, and so the most keys one window task sorts.
+RANGE_WIDTH = 2_000_000
 
-def _bucket_count(src: DataFrame, order_by: str, rows_per_bucket: int) -> int:
-    """Buckets for the keys: about rows_per_bucket keys each, at most MAX_BUCKETS."""
-    n = src.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return max(1, min(MAX_BUCKETS, math.ceil(max(1, n) / max(1, rows_per_bucket))))
 
+def _earlier_greatest(keys: DataFrame, width: int, span: int = 1) -> DataFrame:
+    """(_k, _before) for unique whole numbers `_k`: the greatest `_us` among smaller keys.
 
-def _with_buckets(keys: DataFrame, order_by: str, n_buckets: int) -> DataFrame:
-    """`_bucket`: contiguous, balanced ranges of the unique keys, assigned by value.
-
-    The split points are approximate quantiles of the keys, computed once; the
-    assignment is a binary search on the key, so it is the same wherever and
-    however often a row is evaluated, and monotone in the key.
+    `span` is how many of the original keys one `_k` stands for.
     """
-    if n_buckets <= 1:
-        return keys.withColumn("_bucket", F.lit(0))
-    from pyspark.ml.feature import QuantileDiscretizer
-
-    staged = keys.withColumn("_key_d", F.col(order_by).cast("double"))
-    bucketizer = QuantileDiscretizer(numBuckets=n_buckets, inputCol="_key_d", outputCol="_bucket_d",
-                                     relativeError=1.0 / (4 * n_buckets), handleInvalid="keep").fit(staged)
-    return (bucketizer.transform(staged)
-            .withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_key_d", "_bucket_d"))
-
-
-def key_stream_time(keys: DataFrame, order_by: str, n_buckets: int) -> DataFrame:
-    """(order_by, _st_us) for unique keys carrying their timestamp in `_us`:
-    the greatest `_us` among keys smaller than each key."""
-    bucketed = _with_buckets(keys, order_by, n_buckets)
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_by)).rowsBetween(Window.unboundedPreceding, -1)
-    windowed = bucketed.withColumn("_in_bucket", F.max("_us").over(within))
-    if n_buckets <= 1:
-        # all keys fit one bucket (at most rows_per_bucket of them): no earlier buckets
-        return windowed.select(order_by, F.col("_in_bucket").alias("_st_us"))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max("_us").alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
-    return (windowed.join(F.broadcast(prefix), "_bucket", "left")
-            .select(order_by, F.greatest(F.col("_before_bucket"), F.col("_in_bucket")).alias("_st_us")))
+    ranged = keys.withColumn("_range", F.expr(f"_k div {width}"))
+    within = Window.partitionBy("_range").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("_inside", F.max("_us").over(within))
+    if span * width >= 2 ** 63:
+        return inside.select("_k", F.col("_inside").alias("_before"))
+    ranges = ranged.groupBy("_range").agg(F.max("_us").alias("_us")).withColumnRenamed("_range", "_k")
+    earlier = _earlier_greatest(ranges, RANGE_WIDTH, span * width).select(
+        F.col("_k").alias("_range"), F.col("_before").alias("_outside"))
+    return inside.join(earlier, "_range").select("_k", F.greatest("_outside", "_inside").alias("_before"))
 
 
 def with_stream_time(df: DataFrame, ts_col: str = "window_ts", order_by: str = "seq",
-                     initial_stream_time: Column | None = None,
-                     rows_per_bucket: int = TARGET_ROWS_PER_BUCKET,
-                     stats_from: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+                     initial_stream_time: Column | None = None, range_width: int = RANGE_WIDTH) -> DataFrame:
     """Add `stream_time`: the greatest `ts_col` among rows with a smaller `order_by`
     (null before the first row). `initial_stream_time` seeds the clock, as when a
-    stream resumes with earlier rows already seen. Rows sharing `order_by` are
-    copies and must share `ts_col`. The buckets are sized from `row_count`, an
-    upper bound on the number of keys, or else from the rows of `stats_from`
-    (default `df`)."""
-    if row_count is not None:
-        n_buckets = max(1, min(MAX_BUCKETS, math.ceil(max(1, row_count) / max(1, rows_per_bucket))))
-    else:
-        n_buckets = _bucket_count(df if stats_from is None else stats_from, order_by, rows_per_bucket)
-    us = F.unix_micros(F.col(ts_col))
-    keys = df.groupBy(order_by).agg(F.max(us).alias("_us"))
-    times = key_stream_time(keys, order_by, n_buckets)
-    st = F.col("_st_us")
+    stream resumes with earlier rows already seen. Rows sharing `order_by`, a whole
+    number, are copies and must share `ts_col`."""
+    keys = df.groupBy(F.col(order_by).alias("_k")).agg(F.max(F.unix_micros(ts_col)).alias("_us"))
+    times = _earlier_greatest(keys, range_width).withColumnRenamed("_k", order_by)
+    st = F.col("_before")
     if initial_stream_time is not None:
         st = F.greatest(st, F.unix_micros(initial_stream_time))
     return (df.join(times, order_by, "left")
-            .withColumn("stream_time", F.timestamp_micros(st)).drop("_st_us"))
+            .withColumn("stream_time", F.timestamp_micros(st)).drop("_before"))
 
 
 def late_condition(spec: dict, ts_col: str = "window_ts") -> Column:
@@ -106,24 +68,19 @@ def late_condition(spec: dict, ts_col: str = "window_ts") -> Column:
 
 
 def mark_late(quotes: DataFrame, specs=(MINUTE,), basis: str = "event", order_by: str = "seq",
-              initial_stream_time: Column | None = None,
-              rows_per_bucket: int = TARGET_ROWS_PER_BUCKET,
-              stats_from: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+              initial_stream_time: Column | None = None, range_width: int = RANGE_WIDTH) -> DataFrame:
     """Add window_ts, stream_time and a `late_<label>` flag per window series."""
     staged = quotes if "window_ts" in quotes.columns else quotes.withColumn("window_ts", window_ts(basis))
-    df = with_stream_time(staged, "window_ts", order_by, initial_stream_time, rows_per_bucket, stats_from,
-                          row_count)
+    df = with_stream_time(staged, "window_ts", order_by, initial_stream_time, range_width)
     for spec in specs:
         df = df.withColumn(f"late_{spec['label']}", late_condition(spec))
     return df
 
 
 def late_quotes(quotes: DataFrame, spec: dict = MINUTE, basis: str = "event",
-                rows_per_bucket: int = TARGET_ROWS_PER_BUCKET,
-                stats_from: DataFrame | None = None) -> DataFrame:
+                range_width: int = RANGE_WIDTH) -> DataFrame:
     """seq, symbol, window_start and stream_time of each late row."""
-    marked = mark_late(quotes, (spec,), basis, rows_per_bucket=rows_per_bucket, stats_from=stats_from)
+    marked = mark_late(quotes, (spec,), basis, range_width=range_width)
     return marked.where(F.col(f"late_{spec['label']}")).select(
         "seq", "symbol", window_start_of(F.col("window_ts"), spec["size_ms"]).alias("window_start"),
         "stream_time")
-

@@ -123,7 +123,7 @@ def approx_top_volumes(quotes: DataFrame, k: int = 10, capacity: int = 1000) ->
         counters = pd.Series(dtype="float64")
         dropped = 0.0
         for pdf in batches:
-            sums = pdf.groupby("symbol", dropna=True)["volume"].sum().astype("float64")
+            sums = pdf["volume"].astype("float64").groupby(pdf["symbol"], dropna=True).sum()
             counters = counters.add(sums, fill_value=0.0)
             if len(counters) > capacity:
                 cut = float(counters.nlargest(capacity + 1).iloc[-1])

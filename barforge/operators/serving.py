@@ -62,7 +62,7 @@ def partition_by_day(stored: DataFrame, target: str) -> None:
     The dashboard's latest-day panels then read one day's partition instead of
     the whole history.
     """
-    (stored.withColumn(PARTITION_COLUMN, day_of(_start_ts()))
+    (stored.withColumn(PARTITION_COLUMN, day_of(_start_ts())).hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target))
 
 
@@ -138,17 +138,20 @@ def top_movers_by_day(stored: DataFrame, k: int = TOP_K) -> DataFrame:
     return _ranked_per_day(_movers_per_symbol(rows, ["day", "symbol"]), "pct_change", k)
 
 
+def load_rank() -> Column:
+    """Orders the loads of one bar: the latest made last, ties by count, volume_sum, close, then open."""
+    return F.struct(F.unix_micros(parse_iso_instant(F.col("ingest_ts"))).alias("i"),
+                    F.col("count").alias("c"), F.col("volume_sum").alias("v"),
+                    F.col("close").alias("cl"), F.col("open").alias("o"))
+
+
 def dedup_served_bars(stored: DataFrame) -> DataFrame:
-    """One bar per (symbol, window_start, window_label): the latest made.
+    """One bar per (symbol, window_start, window_label): the last by `load_rank`.
 
-    Ties on ingest time go to the greatest count, volume_sum, close, then open.
     `max_by` over a struct keeps partial aggregation, so copies collapse map-side.
     """
     cols = [f.name for f in SERVED_BAR_SCHEMA.fields]
-    rank = F.struct(F.unix_micros(parse_iso_instant(F.col("ingest_ts"))).alias("i"),
-                    F.col("count").alias("c"), F.col("volume_sum").alias("v"),
-                    F.col("close").alias("cl"), F.col("open").alias("o"))
-    keep = F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row")
+    keep = F.max_by(F.struct(*[F.col(c) for c in cols]), load_rank()).alias("_row")
     return (stored.groupBy("symbol", "window_start", "window_label").agg(keep)
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 

@@ -13,6 +13,7 @@ from barforge.functions.times import day_of, parse_iso_instant
 from barforge.operators import bars as B
 from barforge.operators import encode, feed, lateness, loader, monitoring, serving
 from barforge.operators.clock import window_clock as _window_clock
+from barforge.operators.clock import window_ts
 from barforge.operators.normalize import normalize_quotes, quote_event_time as _quote_event_time
 from barforge.operators.validate import dead_letter_rows as _dead_letter_rows
 from barforge.operators.validate import valid_quotes as _valid_quotes
@@ -86,7 +87,7 @@ def daily_bars_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _late(spark, tables_dir, spec):
     _, quotes = landed_normalized(spark, tables_dir)
-    return lateness.late_quotes(quotes, spec, stats_from=quotes.select("seq"))
+    return lateness.late_quotes(quotes, spec)
 
 
 def late_quotes_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +99,11 @@ def late_quotes_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _closed(spark, tables_dir, spec):
-    _, quotes = landed_normalized(spark, tables_dir)
-    return B.closed_bars(B.bars(quotes, spec), B.final_stream_time(quotes), spec["grace_ms"])
+    # the greatest window time is one more aggregate of each bar, so only the bars are kept, not the quotes
+    rows = session.land(spark, B.ohlcv(
+        normalized(spark, tables_dir).withColumn("window_ts", window_ts("event")), spec["size_ms"],
+        last_window_ts=F.max("window_ts")), f"bars_{spec['label']}")
+    return B.closed_bars(rows, rows.agg(F.max("last_window_ts")).scalar(), spec["grace_ms"]).drop("last_window_ts")
 
 
 def closed_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,10 +117,9 @@ def closed_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def admitted_bars(records: DataFrame, quotes: DataFrame, spec: dict) -> DataFrame:
     """Bars as the stream emits them: late rows dropped, closed windows only.
 
-    `quotes` is read three times (bucket bounds, prefix scan, final stream time);
-    pass landed quotes (`landed_normalized`) so the payloads are decoded once.
+    `quotes` is read several times (prefix scan, marking, final stream time); pass landed quotes (`landed_normalized`) so the payloads are decoded once.
     """
-    marked = lateness.mark_late(quotes, (spec,), stats_from=quotes.select("seq"))
+    marked = lateness.mark_late(quotes, (spec,))
     kept = marked.where(~F.col(f"late_{spec['label']}"))
     bar_rows = B.ohlcv(kept, spec["size_ms"])
     return B.closed_bars(bar_rows, B.final_stream_time(quotes), spec["grace_ms"])
@@ -179,7 +182,7 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_quality_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, quotes = landed_normalized(spark, tables_dir, with_origin=True)
-    marked = lateness.mark_late(quotes, (MINUTE, DAY), stats_from=quotes.select("seq"))
+    marked = lateness.mark_late(quotes, (MINUTE, DAY))
     return monitoring.quote_quality_by_symbol(marked)
 
 
@@ -324,27 +327,34 @@ def feed_to_minute_bars(spark: SparkSession, tables_dir: str,
     return B.ohlcv(norm, MINUTE["size_ms"], order_by="_arrival")
 
 
-def feed_poll_to_records(spark: SparkSession, tables_dir: str, key: str = "",
-                         target: str | None = None) -> DataFrame:
-    """Quote records for every usable response; written to `target` when given."""
-    quotes = feed.feed_quotes(catalog.feed_responses(spark, tables_dir))
-    records = quotes.select("response_id", F.lit(key).alias("key"),
-                            F.to_json(F.struct(*[F.col(f) for f in QUOTE_FIELDS])).alias("value"),
-                            F.current_timestamp().alias("record_ts"))
-    if target is not None:
-        records.write.mode("append").parquet(target)
-    return records
+def feed_poll_to_records(spark: SparkSession, tables_dir: str, key: str = "", target: str | None = None,
+                         skipped_target: str | None = None) -> DataFrame:
+    """Write a quote record for every usable response; returns the target's records.
+
+    Responses without a quote are logged with their reason in `skipped_target`. Targets
+    default to new folders under the cluster's shared folder.
+    """
+    responses = catalog.feed_responses(spark, tables_dir)
+    records = feed.feed_quotes(responses).select(
+        "response_id", F.lit(key).alias("key"), encode.quote_json().alias("value"),
+        F.current_timestamp().alias("record_ts"))
+    feed.feed_skipped(responses).write.mode("append").parquet(
+        skipped_target or session.work_dir(spark, "feed_skipped"))
+    return _published(spark, records, target or session.work_dir(spark, "feed_records"))
+
+
+def _published(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+    records.write.mode("append").parquet(target)
+    return spark.read.parquet(target)
 
 
 def lines_to_records(spark: SparkSession, tables_dir: str, key: str = "",
                      target: str | None = None) -> DataFrame:
-    """One record per non-empty line, unchanged, under a constant key."""
+    """Write one record per non-empty line, unchanged, under a constant key; returns the target's records."""
     lines = catalog.quote_lines(spark, tables_dir).where(F.col("value") != "")
     records = lines.select("line_id", F.lit(key).alias("key"), "value",
                            F.current_timestamp().alias("record_ts"))
-    if target is not None:
-        records.write.mode("append").parquet(target)
-    return records
+    return _published(spark, records, target or session.work_dir(spark, "line_records"))
 
 
 def approx_top_volumes(spark: SparkSession, tables_dir: str, k: int = 10, capacity: int = 1000) -> DataFrame:

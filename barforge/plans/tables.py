@@ -42,7 +42,7 @@ def load_serving_tables(spark: SparkSession, tables_dir: str, tables_root: str |
 
 def backfill_bars(bar_rows: DataFrame, target: str) -> None:
     """Write bars partitioned by bar_date, replacing only the dates present in `bar_rows`."""
-    (bar_rows.withColumn("bar_date", day_of(F.col("window_start")))
+    (bar_rows.withColumn("bar_date", day_of(F.col("window_start"))).hint("rebalance", "bar_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bar_date").parquet(target))
 

@@ -31,6 +31,7 @@ from barforge.operators import lateness
 from barforge.operators.bars import format_bars
 from barforge.operators.clock import window_ts
 from barforge.plans.quotes import normalized_quotes
+from barforge.sources import sinks
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -48,7 +49,7 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("first_event_time_ms", T.LongType()),
     T.StructField("last_event_time_ms", T.LongType()),
 ])
-CLOCK_SCHEMA = T.StructType([T.StructField("stream_time", T.TimestampType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("stream_us", T.LongType())])
 
 
 def partial_bars(quotes: DataFrame, size_ms: int) -> DataFrame:
@@ -89,13 +90,14 @@ class ExactBarStream:
     """`foreachBatch` handler emitting each closed bar once under the exact lateness rule."""
 
     def __init__(self, spec: dict, output_path: str, state_path: str, late_path: str | None = None,
-                 basis: str = "event", rows_per_bucket: int = lateness.TARGET_ROWS_PER_BUCKET):
+                 basis: str = "event", range_width: int = lateness.RANGE_WIDTH, topic: dict | None = None):
         self.spec = spec
         self.output_path = output_path.rstrip("/")
         self.state_path = state_path.rstrip("/")
         self.late_path = late_path.rstrip("/") if late_path else None
         self.basis = basis
-        self.rows_per_bucket = rows_per_bucket
+        self.range_width = range_width
+        self.topic = topic
         self._written = set()  # state versions this handler wrote in this run
 
     def _open_path(self, batch_id: int) -> str:
@@ -105,12 +107,12 @@ class ExactBarStream:
         return f"{self.state_path}/clock/v={batch_id}"
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        """(open partial bars, stream time) carried from the previous batch."""
+        """(open partial bars, stream time in epoch microseconds) carried from the previous batch."""
         if batch_id == 0:
             return spark.createDataFrame([], PARTIAL_SCHEMA), None
         opened = spark.read.schema(PARTIAL_SCHEMA).parquet(self._open_path(batch_id - 1))
         clock = spark.read.schema(CLOCK_SCHEMA).parquet(self._clock_path(batch_id - 1)).first()
-        return opened, (clock["stream_time"] if clock else None)
+        return opened, (clock["stream_us"] if clock else None)
 
     def _prune(self, spark: SparkSession, batch_id: int) -> None:
         """Drop the state two batches back if this handler wrote it in this run.
@@ -129,22 +131,14 @@ class ExactBarStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            self._process(spark, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         spec, label = self.spec, self.spec["label"]
         opened, clock = self._previous(spark, batch_id)
         # decoded once per batch: the prefix scan reads the quotes in several branches
         quotes = normalized_quotes(batch).withColumn("window_ts", window_ts(self.basis)).persist()
-        summary = quotes.agg(F.count(F.lit(1)).alias("n"), F.max("window_ts").alias("m")).first()
-        batch_max = summary["m"]
-        seed = F.lit(clock).cast("timestamp") if clock is not None else None
+        batch_max = quotes.agg(F.max(F.unix_micros("window_ts"))).first()[0]
+        seed = F.timestamp_micros(F.lit(clock)) if clock is not None else None
         marked = lateness.mark_late(quotes, (spec,), self.basis, initial_stream_time=seed,
-                                    rows_per_bucket=self.rows_per_bucket, row_count=summary["n"])
+                                    range_width=self.range_width)
         marked = marked.persist()
         try:
             times = [t for t in (clock, batch_max) if t is not None]
@@ -159,13 +153,15 @@ class ExactBarStream:
             try:
                 interval = F.expr(f"INTERVAL {spec['size_ms'] + spec['grace_ms']} MILLISECONDS")
                 if new_clock is not None:
-                    is_closed = F.col("window_start") + interval <= F.lit(new_clock).cast("timestamp")
+                    is_closed = F.col("window_start") + interval <= F.timestamp_micros(F.lit(new_clock))
                 else:
                     is_closed = F.lit(False)
                 closed = merged.where(is_closed).withColumn(
                     "window_end", F.col("window_start") + F.expr(f"INTERVAL {spec['size_ms']} MILLISECONDS"))
                 (format_bars(closed, label).write.mode("overwrite")
                  .parquet(f"{self.output_path}/batch_id={batch_id}"))
+                if self.topic:
+                    sinks.write_bars(format_bars(closed, label), **self.topic)
                 merged.where(~is_closed).write.mode("overwrite").parquet(self._open_path(batch_id))
                 spark.createDataFrame([(new_clock,)], CLOCK_SCHEMA).write.mode("overwrite") \
                     .parquet(self._clock_path(batch_id))
@@ -180,13 +176,16 @@ class ExactBarStream:
 
 def start_bar_stream(records: DataFrame, spec: dict, output_path: str, checkpoint_path: str,
                      late_path: str | None = None, basis: str = "event", trigger: dict | None = None,
-                     rows_per_bucket: int = lateness.TARGET_ROWS_PER_BUCKET):
+                     range_width: int = lateness.RANGE_WIDTH, topic: dict | None = None):
     """Start the closed-bar stream of one series (MINUTE or DAY) over a record stream.
 
+    `topic` holds the arguments of `sinks.write_bars` (target, fmt, options) to publish closed
+    bars as keyed JSON too; a batch that is retried publishes again. Give the source a rate
+    option such as maxFilesPerTrigger, or the first batch is the whole history.
     `checkpoint_path` holds both Spark's offsets and the carried window state.
     """
     handler = ExactBarStream(spec, output_path, f"{checkpoint_path.rstrip('/')}/bar_state", late_path,
-                             basis, rows_per_bucket)
+                             basis, range_width, topic)
     writer = (records.writeStream.foreachBatch(handler)
               .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/offsets")
               .queryName(f"bars_{spec['label']}_{datetime.datetime.now().strftime('%H%M%S%f')}"))

@@ -7,8 +7,10 @@ from barforge.config import MINUTE, TOPIC_TABLES
 from barforge.operators import loader
 from barforge.operators.bars import format_bars
 from barforge.operators.clock import window_ts
+from barforge.operators.encode import encode_dead_letter_json
 from barforge.operators.validate import dead_letter_rows
 from barforge.plans.quotes import normalized_quotes
+from barforge.session import hadoop_fs
 
 
 def _writer(df: DataFrame, checkpoint_path: str, trigger: dict | None):
@@ -17,10 +19,17 @@ def _writer(df: DataFrame, checkpoint_path: str, trigger: dict | None):
 
 
 def start_dead_letter_stream(records: DataFrame, output_path: str, checkpoint_path: str,
-                             trigger: dict | None = None):
-    """Stateless: every failing record, with its original key, appended as it arrives."""
+                             trigger: dict | None = None, fmt: str = "parquet", options: dict | None = None):
+    """Stateless: every failing record, with its original key, appended as it arrives.
+
+    Parquet keeps the columns; any other format gets keyed JSON records, and for Kafka
+    `output_path` is the topic.
+    """
     rows = dead_letter_rows(records)
-    return _writer(rows, checkpoint_path, trigger).format("parquet").outputMode("append").start(output_path)
+    if fmt == "parquet":
+        return _writer(rows, checkpoint_path, trigger).format(fmt).outputMode("append").start(output_path)
+    writer = _writer(encode_dead_letter_json(rows).drop("seq"), checkpoint_path, trigger).format(fmt).options(**(options or {}))
+    return writer.option("topic", output_path).start() if fmt == "kafka" else writer.start(output_path)
 
 
 def watermark_bars(records: DataFrame, spec: dict = MINUTE) -> DataFrame:
@@ -56,31 +65,39 @@ class TopicLoader:
     """`foreachBatch` handler routing each output topic into its table.
 
     Each table's rows of a batch go to `<table>/batch_id=<id>`, overwritten on a
-    retry, so a replayed batch adds nothing.
+    retry, so a replayed batch adds nothing. The batch's `seq` values go to a
+    ledger the same way; a record is new unless an earlier batch's ledger has it.
     """
 
     def __init__(self, tables_root: str):
         self.tables_root = tables_root.rstrip("/")
+        self.ledger = f"{self.tables_root}/loaded_seq"
+
+    def _new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        fs, path = hadoop_fs(spark, self.ledger)
+        bounds = batch.agg(F.min("seq"), F.max("seq")).first()
+        if not fs.exists(path) or bounds[0] is None:
+            return batch
+        loaded = spark.read.schema("seq long, batch_id long").parquet(self.ledger).where(
+            (F.col("batch_id") < batch_id) & F.col("seq").between(*bounds))
+        return batch.join(loaded.select("seq"), "seq", "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = self._new(batch, batch_id).persist()
         try:
             for topic, rows in loader.route_topics(batch).items():
                 path = f"{self.tables_root}/{TOPIC_TABLES[topic]}/batch_id={batch_id}"
                 rows.write.mode("overwrite").parquet(path)
+            batch.select("seq").distinct().write.mode("overwrite").parquet(f"{self.ledger}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
 
 def start_loader_stream(topic_records: DataFrame, tables_root: str, checkpoint_path: str,
-                        dedup_delay: str = "1 day", trigger: dict | None = None):
-    """Load the three topics continuously; a redelivered seq is loaded once.
-
-    Redeliveries carry the original send time, so deduplication on seq keeps
-    state only for `dedup_delay` behind the newest send time.
-    """
-    once = topic_records.withWatermark("record_ts", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
-    return _writer(once, checkpoint_path, trigger).foreachBatch(TopicLoader(tables_root)).start()
+                        trigger: dict | None = None):
+    """Load the three topics continuously; each seq is loaded once, however late it or a redelivery comes."""
+    return _writer(topic_records, checkpoint_path, trigger).foreachBatch(TopicLoader(tables_root)).start()
 
 
 def read_loaded_table(spark: SparkSession, tables_root: str, table: str) -> DataFrame:

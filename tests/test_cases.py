@@ -129,12 +129,12 @@ def _arrival_records(spark):
     return spark.createDataFrame(list(reversed(rows)), RECORD_SCHEMA).repartition(3)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 2])
-def test_late_rows_follow_arrival_order(spark, rows_per_bucket):
+@pytest.mark.parametrize("range_width", [1_000_000, 2])
+def test_late_rows_follow_arrival_order(spark, range_width):
     quotes = normalized_quotes(_arrival_records(spark))
-    late = lateness.late_quotes(quotes, MINUTE, rows_per_bucket=rows_per_bucket)
+    late = lateness.late_quotes(quotes, MINUTE, range_width=range_width)
     assert sorted(r.seq for r in late.collect()) == [7, 8]
-    assert lateness.late_quotes(quotes, DAY, rows_per_bucket=rows_per_bucket).count() == 0
+    assert lateness.late_quotes(quotes, DAY, range_width=range_width).count() == 0
 
 
 def test_admitted_bars_example(spark):
@@ -219,3 +219,23 @@ def test_reconciliation_statuses(spark):
     got = {r.symbol: (r.status, list(r.diff_columns)) for r in bars_reconciliation(recomputed, stored).collect()}
     assert got == {"B": ("different", ["close", "count"]), "C": ("only_stored", []),
                    "D": ("only_recomputed", [])}
+
+
+def test_line_breaks_never_pass_as_times_or_numbers(spark):
+    from barforge.functions import times
+    from barforge.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+    row = spark.range(1).select(
+        times.quote_time_ms(F.lit("2025-06-02\n"), F.lit("10:00:05")), times.quote_time_ms(F.lit("2025-06-02"), F.lit("10:00:05\n")),
+        times.instant_ms(F.lit("2025-06-02T10:00:05Z\n")), times.parse_iso_instant(F.lit("2025-06-02T10:00:05Z\n")),
+        times.instant_ms(F.lit("2025-06-02T10:00:05+02:00\n"))).first()
+    assert set(row) == {None}
+    assert not any(spark.range(1).select(F.lit("1\n").rlike(DECIMAL_TEXT), F.lit("1\n").rlike(INTEGER_TEXT)).first())
+
+
+def test_csv_cells(spark):
+    from barforge.operators import feed
+    long_cell = "x," * 60_000
+    bodies = ["A,B\n,2", "A,B\n1,", 'A,B\n"a ""q"", b",2', f'A,B\n"{long_cell}",2']
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id long, status int, body string")
+    got = {r.response_id: r.cells for r in feed.feed_cells(rows).collect()}
+    assert got == {0: {"A": "", "B": "2"}, 1: {"A": "1", "B": ""}, 2: {"A": 'a "q", b', "B": "2"}, 3: {"A": long_cell, "B": "2"}}

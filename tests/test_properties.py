@@ -45,7 +45,7 @@ def test_bucketed_scan_matches_sequential(spark, arrivals, bucket):
     want_quotes = model.normalized(rows)
     for spec in (MINUTE, DAY):
         got = sorted((r.seq, r.symbol, model.ts_micros(r.window_start), model.ts_micros(r.stream_time))
-                     for r in lateness.late_quotes(quotes, spec, rows_per_bucket=bucket).collect())
+                     for r in lateness.late_quotes(quotes, spec, range_width=bucket).collect())
         assert got == sorted(model.late_rows(want_quotes, spec["size_ms"]))
 
 

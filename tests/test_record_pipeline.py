@@ -110,12 +110,11 @@ def test_bars(records, model_quotes, spec, basis):
 
 
 @pytest.mark.parametrize("spec", [MINUTE, DAY], ids=["1m", "1d"])
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 97])
-def test_late_rows(records, model_quotes, spec, rows_per_bucket):
+@pytest.mark.parametrize("range_width", [1_000_000, 97])
+def test_late_rows(records, model_quotes, spec, range_width):
     got = sorted((r.seq, r.symbol, model.ts_micros(r.window_start), model.ts_micros(r.stream_time))
                  for r in lateness.late_quotes(normalized_quotes(records), spec,
-                                               rows_per_bucket=rows_per_bucket,
-                                               stats_from=records).collect())
+                                               range_width=range_width).collect())
     want = sorted(model.late_rows(model_quotes, spec["size_ms"]))
     assert got == want
 

@@ -41,7 +41,7 @@ def test_exact_stream_equals_batch(spark, odd_dir, scratch_dir, per_trigger, spe
     records = catalog.quote_records(spark, odd_dir)
     _stage(records, f"{scratch_dir}/in", 6)
     q = SB.start_bar_stream(_stream(spark, f"{scratch_dir}/in", per_trigger), spec, f"{scratch_dir}/out",
-                            f"{scratch_dir}/chk", late_path=f"{scratch_dir}/late", rows_per_bucket=50)
+                            f"{scratch_dir}/chk", late_path=f"{scratch_dir}/late", range_width=50)
     q.awaitTermination()
     got = SB.read_bar_output(spark, f"{scratch_dir}/out").drop("ingest_ts")
     want = format_bars(admitted_bars(records, normalized_quotes(records), spec), spec["label"]).drop("ingest_ts")
@@ -88,3 +88,18 @@ def test_dead_letter_stream_keeps_keys(spark, odd_dir, scratch_dir):
     got = spark.read.parquet(f"{scratch_dir}/out").select("seq", "key", "raw", "reason")
     from barforge.operators.validate import dead_letter_rows
     assert _same(got, dead_letter_rows(records).select("seq", "key", "raw", "reason"))
+
+
+def test_loader_takes_late_records_once(spark, scratch_dir):
+    # made up: one record sent days before the others, and one delivered again
+    from barforge.schemas import TOPIC_RECORD_SCHEMA
+    bar = '{"symbol":"A.US","window_start":"2025-06-02T10:00:00Z"}'
+    loader = SJ.TopicLoader(f"{scratch_dir}/t")
+    for batch, rows in enumerate([[(1, "2025-06-10")], [(2, "2025-06-02"), (1, "2025-06-10")], [(4, "2025-06-11")]]):
+        frame = spark.createDataFrame([(s, t) for s, t in rows], "seq long, t string").select(
+            "seq", F.lit("eod-agg-1m").alias("topic"), F.lit(0).alias("src_partition"), F.lit("A.US").alias("key"),
+            F.lit(bar).alias("value"), F.to_timestamp("t").alias("record_ts"))
+        assert set(frame.columns) == set(TOPIC_RECORD_SCHEMA.fieldNames())
+        loader(frame, batch)
+        loader(frame, batch)  # a retried batch
+    assert sorted(r.seq for r in SJ.read_loaded_table(spark, f"{scratch_dir}/t", "eod_agg_1m").collect()) == [1, 2, 4]
