@@ -5,9 +5,10 @@ signatures agree on a band are candidates. An odd sketch, the parity bitmap of a
 signature, discards dissimilar candidates by counting differing bits; the others
 are confirmed on their whole shingle sets. Links then join into components.
 
-Within a band's group every class is compared with the group's first one, and only
-classes that this leaves in different components are compared further, so a group of
-thousands of copies costs as many comparisons as it has members.
+Within a band's group every class is compared with the group's first one. Where that
+leaves a family of candidates in several components, the classes outside its largest one
+are counted against all others inside tasks, in blocks, and only links between components
+come out. So no step lists all pairs of a group of copies.
 """
 
 import numpy as np
@@ -22,6 +23,8 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8
 # Bits by which sketches of sets with the least similarity differ, plus six standard deviations.
 SKETCH_SLACK = 6.0
+# Most classes of a family that one task compares with as many others.
+BLOCK = 2_000
 
 _PRINT_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
@@ -151,6 +154,57 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
         state = now
 
 
+def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles, where each one's owners begin, and the owners."""
+    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    known, begins = np.unique(values[order], return_index=True)
+    return known, np.append(begins, len(values)), owners[order]
+
+
+def _links_across(family: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links of the classes that stand apart to others, one for each component they reach."""
+    apart, others = family[family["apart"]], family[~family["apart"]]
+    links = []
+    if len(apart) and len(others):
+        known, begins, owners = _index(list(others["shingles"]))
+        sizes = others["shingles"].map(len).to_numpy()
+        reps, component = others["rep"].to_numpy(), others["component"].to_numpy()
+        for rep, own, shingles in zip(apart["rep"], apart["component"], apart["shingles"]):
+            at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+            at = at[known[at] == shingles]
+            counts = begins[at + 1] - begins[at]
+            place = np.arange(counts.sum()) + np.repeat(begins[at] - np.cumsum(counts) + counts, counts)
+            shared = np.bincount(owners[place], minlength=len(sizes))
+            near = np.flatnonzero((100 * shared >= percent * (len(shingles) + sizes - shared)) & (component != own))
+            links += [(rep, reps[near[i]]) for i in np.unique(component[near], return_index=True)[1]]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _across(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between components of one family, the candidates that `pairs` connect."""
+    families = components(pairs, "near_duplicate_families")
+    members = families.union(families.select("component", "component").distinct()).toDF("rep", "family")
+    placed = members.join(found, F.col("rep") == F.col("node"), "left").select(
+        "rep", "family", F.coalesce("component", "rep").alias("component"))
+    main = (placed.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"))
+            .where("most < size"))
+    split = placed.join(main, "family").join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+    left, right = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("most"), F.col("size")))
+    own = F.xxhash64("rep")
+
+    def side(rows: DataFrame, apart: bool) -> DataFrame:
+        mine, other = (left, right) if apart else (right, left)
+        cells = rows.withColumn("own", F.pmod(own, mine).cast("int")).withColumn("met", F.explode(F.sequence(F.lit(0), other - 1)))
+        return cells.select("family", F.col("own" if apart else "met").alias("x"), F.col("met" if apart else "own").alias("y"),
+                            "rep", "component", "shingles", F.lit(apart).alias("apart"))
+
+    cells = side(split.where("component <> main"), True).union(side(split, False))
+    return cells.groupBy("family", "x", "y").applyInPandas(lambda f: _links_across(f, percent), "a long, b long")
+
+
 def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -180,18 +234,10 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
                 .join(sketches.alias("q"), F.col("b") == F.col("q.rep"))
                 .where(_alike("p", "q", percent / 100)).select("a", "b").distinct())
 
-    first = session.land(spark, _confirmed(alike(
-        grouped.where("rep <> center").select(F.col("rep").alias("a"), F.col("center").alias("b")).distinct()),
-        sets, percent), "near_duplicate_links")
-    found = components(first)
-    placed = grouped.join(found, F.col("rep") == F.col("node"), "left").select(
-        "band", "rep", "center", F.coalesce("component", "rep").alias("component"))
-    centers = found.select(F.col("node").alias("center"), F.col("component").alias("main"))
-    apart = (placed.join(centers, "center", "left").where(F.col("component") != F.coalesce("main", "center"))
-             .select("band", F.col("rep").alias("b"), F.col("component").alias("cb")))
-    across = (placed.where("rep <> center").select("band", F.col("rep").alias("a"), F.col("component").alias("ca")).alias("l")
-              .join(apart.alias("r"), "band").where("ca <> cb"))
-    second = _confirmed(alike(across.select("a", "b").distinct()), sets, percent)
+    pairs = session.land(spark, alike(grouped.where("rep <> center").select(
+        F.col("rep").alias("a"), F.col("center").alias("b")).distinct()), "near_duplicate_pairs")
+    first = session.land(spark, _confirmed(pairs, sets, percent), "near_duplicate_links")
+    second = _across(pairs, components(first), sets, percent)
     same_id = known.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     joined = components(first.union(second))
     copies = same_id.distinct().join(joined, F.col("b") == F.col("node"), "left").groupBy("a").agg(
