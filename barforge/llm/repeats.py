@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from barforge import session
 from barforge.llm.slices import BASE, Slices, byte_symbols, chunks, hashed_words, mix, word_bounds
 
-SHARD_SYMBOLS = 4_000_000
+SHARD_SYMBOLS = 1_000_000
 # An anchor with more classes than this would make its shard too large; see `_crowded`.
-CROWD = 20_000
+CROWD = 1_000
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -120,11 +120,13 @@ class Repeats:
 
     def _segments(self, frames):
         for frame in frames:
+            out = []
             for i, text, wanted in zip(frame["id"], frame["text"], frame["wanted"]):
-                rows = pd.DataFrame(list(wanted), columns=["anchor", "content", "kinds", "start", "windows"])
-                rows["data"] = self.cut(text.encode(errors="surrogatepass"), rows["start"],
-                                        rows["start"] + rows["windows"] + self.window - 1)
-                yield rows[["anchor", "content", "kinds"]].assign(id=i, data=rows["data"])
+                starts = [w["start"] for w in wanted]
+                ends = [w["start"] + w["windows"] + self.window - 1 for w in wanted]
+                parts = self.cut(text.encode(errors="surrogatepass"), starts, ends)
+                out += [(w["anchor"], w["content"], w["kinds"], i, part) for w, part in zip(wanted, parts)]
+            yield pd.DataFrame(out, columns=["anchor", "content", "kinds", "id", "data"])
 
     def _indexed(self, segments: DataFrame) -> DataFrame:
         """Window offsets that segments of one shard share; shards are cut to a size, not a number."""
