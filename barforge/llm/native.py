@@ -32,5 +32,5 @@ def pair_hashes(left: Column, right: Column) -> Column:
 
 
 def double_array(values) -> Column:
-    """A constant array<double>, folded into the plan as one literal."""
-    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+    """A constant array<double> of six digits each, folded into the plan as one literal."""
+    return F.split(F.lit(",".join(f"{v:.6g}" for v in values)), ",").cast("array<double>")

@@ -138,8 +138,7 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     spark = links.sparkSession
     links = session.land(spark, links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .where("a <> b").distinct(), name)
-    state = None
-    while True:
+    while not _flat(links):
         around = links.union(links.select("b", "a"))
         least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         large = (around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -147,11 +146,14 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         links = session.land(spark, large.join(down, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                              .union(down).where("a <> b").distinct(), name)
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
-                        F.count_distinct("a")).first()
-        if now == state and now[0] == now[2]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _flat(links: DataFrame) -> bool:
+    """Whether every node links to one other, which links to none: then that one is the component."""
+    ends = links.groupBy("a").agg(F.count("*").alias("n"))
+    middles = links.select("b").distinct().join(ends, F.col("b") == F.col("a"), "left_semi")
+    return ends.where("n > 1").isEmpty() and middles.isEmpty()
 
 
 def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
