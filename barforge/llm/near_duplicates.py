@@ -5,9 +5,10 @@ signatures agree on a band are candidates. An odd sketch, the parity bitmap of a
 signature, discards dissimilar candidates by counting differing bits; the others
 are confirmed on their whole shingle sets. Links then join into components.
 
-Within a band's group every class is compared with the group's first one. Where that
-leaves a family of candidates in several components, the classes outside its largest one
-are counted against all others inside tasks, in blocks, and only links between components
+Within a band's group every class is compared with the group's first one. Classes whose
+sketches are unlike the first one's are compared with the whole group, and where a family
+of candidates still has several components, the classes outside its largest one are counted
+against all others. Both happen inside tasks, in blocks, and only links between components
 come out. So no step lists all pairs of a group of copies.
 """
 
@@ -23,8 +24,10 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8
 # Bits by which sketches of sets with the least similarity differ, plus six standard deviations.
 SKETCH_SLACK = 6.0
-# Most classes of a family that one task compares with as many others.
+# Most classes of a group or family that are compared with as many others at once.
 BLOCK = 2_000
+# Classes that one task gets to compare by their sketches, many small groups together.
+SHARD_CLASSES = 100_000
 
 _PRINT_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
@@ -184,6 +187,55 @@ def _links_across(family: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
+def _cells(rows: DataFrame, group: str, *values: str) -> DataFrame:
+    """Let the rows of a group that stand apart meet all its rows, in blocks (x, y).
+
+    `rows` holds (group, rep, apart, n_apart, size), the last two being counts of the group.
+    """
+    left, right = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n_apart", "size"))
+
+    def side(rows: DataFrame, apart: bool) -> DataFrame:
+        mine, other = (left, right) if apart else (right, left)
+        cells = rows.withColumn("own", F.pmod(F.xxhash64("rep"), mine).cast("int")).withColumn(
+            "met", F.explode(F.sequence(F.lit(0), other - 1)))
+        return cells.select(group, F.col("own" if apart else "met").alias("x"), F.col("met" if apart else "own").alias("y"),
+                            "rep", *values, F.lit(apart).alias("apart"))
+
+    return side(rows.where("apart"), True).union(side(rows, False))
+
+
+def _sketch_links(shard: pd.DataFrame, most: int) -> pd.DataFrame:
+    """Pairs whose sketches differ by at most `most` bits, as few as keep the same classes connected."""
+    reps, apart = shard["rep"].to_numpy(), shard["apart"].to_numpy()
+    sketches = np.stack(shard["sketch"].to_numpy()).view(np.uint64)
+    links = []
+    for cell in shard.groupby(["band", "x", "y"]).indices.values():
+        others = cell[~apart[cell]]
+        known, component = sketches[others], np.arange(len(others))
+        for i in cell[apart[cell]]:
+            near = np.flatnonzero(np.bitwise_count(known ^ sketches[i]).sum(axis=1) <= most)
+            met, at = np.unique(component[near], return_index=True)
+            links += [(reps[i], other) for other in reps[others[near[at]]] if other != reps[i]]
+            if len(met) > 1:
+                component[np.isin(component, met)] = met[0]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _unlike_first(grouped: DataFrame, pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Candidates (a, b) of those classes whose sketches are unlike that of their group's first one."""
+    alike = pairs.select(F.col("a").alias("rep"), F.col("b").alias("center"), F.lit(True).alias("alike"))
+    marked = grouped.join(alike, ["rep", "center"], "left").select(
+        "band", "rep", (F.col("alike").isNull() & (F.col("rep") != F.col("center"))).alias("apart"))
+    sizes = marked.groupBy("band").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("size")).where(
+        "n_apart > 0 and size > 2")
+    rows = session.land(sketches.sparkSession, marked.join(sizes, "band").join(sketches, "rep"), "near_duplicate_unlike")
+    shards = rows.count() // SHARD_CLASSES + 1
+    shard = F.pmod(F.xxhash64("band", "x", "y"), F.lit(shards))
+    most = largest_difference(similarity)
+    return (_cells(rows, "band", "sketch").groupBy(shard.alias("shard"))
+            .applyInPandas(lambda cells: _sketch_links(cells, most), "a long, b long").distinct())
+
+
 def _across(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between components of one family, the candidates that `pairs` connect."""
     families = components(pairs, "near_duplicate_families")
@@ -193,17 +245,9 @@ def _across(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
     main = (placed.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family")
             .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"))
             .where("most < size"))
-    split = placed.join(main, "family").join(sets.withColumnRenamed("doc_id", "rep"), "rep")
-    left, right = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("most"), F.col("size")))
-    own = F.xxhash64("rep")
-
-    def side(rows: DataFrame, apart: bool) -> DataFrame:
-        mine, other = (left, right) if apart else (right, left)
-        cells = rows.withColumn("own", F.pmod(own, mine).cast("int")).withColumn("met", F.explode(F.sequence(F.lit(0), other - 1)))
-        return cells.select("family", F.col("own" if apart else "met").alias("x"), F.col("met" if apart else "own").alias("y"),
-                            "rep", "component", "shingles", F.lit(apart).alias("apart"))
-
-    cells = side(split.where("component <> main"), True).union(side(split, False))
+    split = (placed.join(main, "family").join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+             .withColumns({"apart": F.col("component") != F.col("main"), "n_apart": F.col("size") - F.col("most")}))
+    cells = _cells(split, "family", "component", "shingles")
     return cells.groupBy("family", "x", "y").applyInPandas(lambda f: _links_across(f, percent), "a long, b long")
 
 
@@ -238,6 +282,7 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     pairs = session.land(spark, alike(grouped.where("rep <> center").select(
         F.col("rep").alias("a"), F.col("center").alias("b")).distinct()), "near_duplicate_pairs")
+    pairs = session.land(spark, pairs.union(_unlike_first(grouped, pairs, sketches, percent / 100)), "near_duplicate_pairs")
     first = session.land(spark, _confirmed(pairs, sets, percent), "near_duplicate_links")
     second = _across(pairs, components(first), sets, percent)
     same_id = known.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))

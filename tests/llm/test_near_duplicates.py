@@ -37,6 +37,15 @@ def test_groups_equal_brute_force(make_docs, odd_rows, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
 
 
+def test_classes_unlike_their_groups_first_one_still_meet(spark):
+    same, other = [0] * near.SKETCH_WORDS, [-1] * near.SKETCH_WORDS
+    sketches = spark.createDataFrame([(1, other), (2, same), (3, same), (4, same), (5, other)], "rep long, sketch array<long>")
+    grouped = spark.createDataFrame([(9, i, 1) for i in range(1, 6)] + [(8, 1, 1), (8, 2, 1)], "band long, rep long, center long")
+    alike = spark.createDataFrame([(5, 1)], "a long, b long")
+    found = near._unlike_first(grouped, alike, sketches, 0.8)
+    assert dict(map(tuple, near.components(found).collect())) == {3: 2, 4: 2}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400)], "a long, b long")
     got = dict(map(tuple, near.components(links).collect()))
