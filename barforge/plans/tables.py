@@ -76,21 +76,29 @@ def merge_bars(target: DataFrame, source: DataFrame) -> DataFrame:
     return j.select(*[F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in cols])
 
 
+def _pointers(spark: SparkSession, table_root: str) -> list[str]:
+    """Names of a table's snapshot pointers, oldest first."""
+    fs, pointers = session.hadoop_fs(spark, f"{table_root.rstrip('/')}/_pointers")
+    if not fs.exists(pointers):
+        return []
+    return sorted(name for st in fs.listStatus(pointers) if not (name := st.getPath().getName()).startswith("."))
+
+
 def publish_snapshot(spark: SparkSession, df: DataFrame, table_root: str) -> str:
     """Write `df` as a new snapshot of the table and make it current with one rename.
 
-    Each publish adds an immutable pointer file named by its time; readers
-    follow the newest pointer, so they see the old snapshot or the new one,
-    never a half-written table, and no pointer is ever rewritten in place.
+    Each publish adds an immutable pointer file with the next number; readers
+    follow the highest, so they see the old snapshot or the new one, never a
+    half-written table, and no pointer is ever rewritten in place. A table has
+    one writer at a time.
     """
-    import time
-
     root = table_root.rstrip("/")
     snap = f"{root}/snapshot-{uuid.uuid4().hex}"
     df.write.parquet(snap)
     fs, _ = session.hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
-    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    last = _pointers(spark, root)[-1:]
+    name = f"{int(last[0].split('-')[0]) + 1 if last else 1:015d}-{uuid.uuid4().hex}"
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_pointers/.{name}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(snap.encode("utf-8")))
@@ -102,16 +110,12 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, table_root: str) -> str
 
 def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The current snapshot of a table written by `publish_snapshot`, or None."""
-    fs, _ = session.hadoop_fs(spark, table_root)
-    jvm = spark.sparkContext._jvm
-    pointers = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_pointers")
-    if not fs.exists(pointers):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(pointers)
-                   if not st.getPath().getName().startswith("."))
+    names = _pointers(spark, table_root)
     if not names:
         return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_pointers/{names[-1]}"))
+    jvm = spark.sparkContext._jvm
+    fs, pointer = session.hadoop_fs(spark, f"{table_root.rstrip('/')}/_pointers/{names[-1]}")
+    stream = fs.open(pointer)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     path = reader.readLine()
     reader.close()

@@ -51,6 +51,16 @@ def test_upsert_publishes_snapshots(spark, sf_small, scratch_dir):
     assert len([p for p in __import__("os").listdir(f"{root}/_pointers") if not p.startswith(".")]) == 2
 
 
+def test_newest_snapshot_wins_whatever_the_clock(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/snapshots"
+    assert tables.read_snapshot(spark, root) is None
+    for n, clock in enumerate((2e9, 1e9, 1.5e9)):
+        monkeypatch.setattr("time.time", lambda: clock)
+        rows = [(f"S{n}", "t", "t", "1m", 1.0, 1.0, 1.0, 1.0, 1, 1, None, 0, 0, "i")]
+        tables.publish_snapshot(spark, spark.createDataFrame(rows, SERVED_BAR_SCHEMA), root)
+        assert tables.read_snapshot(spark, root).first().symbol == f"S{n}"
+
+
 def test_loader_writes_three_tables(spark, sf_small, scratch_dir):
     paths = tables.load_tables(jobs.catalog.topic_records(spark, sf_small), f"{scratch_dir}/serving")
     assert set(p.rsplit("/", 1)[1] for p in paths.values()) == {"eod_agg_1m", "eod_agg_daily", "eod_dlt"}
