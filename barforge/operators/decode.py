@@ -40,10 +40,17 @@ def _is_number(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
-def _string_field(v: Column, t: Column):
+def _number_text(v: Column, payload: Column, name: str) -> Column:
+    """A number token as the payload spells it: the field's last token of that value."""
+    spelled = F.regexp_extract_all(payload, F.lit(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda x: x.try_cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.coalesce(F.get(same, F.size(same) - 1), v.cast("string"))
+
+
+def _string_field(v: Column, t: Column, payload: Column, name: str):
     """(value, ok) of a string field; `t` is the token's variant type."""
     number = _is_number(t)
-    value = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(number, v.cast("string"))
+    value = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(number, _number_text(v, payload, name))
     ok = t.isNull() | (t == "VOID") | (t == "STRING") | number
     return value, ok
 
@@ -92,7 +99,7 @@ def with_decoded_payload(records: DataFrame, value_col: str = "value") -> DataFr
     for name in schemas.QUOTE_FIELDS:
         v, t = j[name], F.col(f"_t_{name}")
         if name in schemas.STRING_QUOTE_FIELDS:
-            value, ok = _string_field(v, t)
+            value, ok = _string_field(v, t, F.col(value_col), name)
         elif name == "volume":
             value, ok = _volume_field(v, t)
             ok = F.col(f"_v_{name}").isNotNull()

@@ -26,45 +26,55 @@ def read_quote_records(spark: SparkSession, path: str, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
     """The quote topic: seq, src_partition, key, value, record_ts. Arrival order is seq."""
     if fmt == "kafka":
-        return _kafka_records(spark.read, options or {})
+        return _kafka_records(spark.read, options or {}).drop("topic")
     return read_table(spark, path, schemas.RECORD_SCHEMA, fmt, options)
 
 
+def broker_records(rows: DataFrame) -> DataFrame:
+    """Rows in the broker's layout (topic, partition, offset, bytes as key and value) as records.
+
+    `seq` is the offset, which names a record only together with its topic and partition.
+    """
+    return rows.select(
+        F.col("offset").alias("seq"), "topic", F.col("partition").alias("src_partition"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("record_ts"))
+
+
 def _kafka_records(reader, options: dict) -> DataFrame:
-    """Kafka topic rows as raw records.
+    """Kafka topic rows as raw records in one order.
 
     Kafka orders records only within a partition. `seq` is the offset times 4096
     plus the partition (up to 4096 partitions): it keeps each partition's order
     and interleaves partitions by offset, which is the arrival order for a
     one-partition topic.
     """
-    opts = {"startingOffsets": "earliest", **options}
-    df = reader.format("kafka").options(**opts).load()
-    return df.select(
-        (F.col("offset") * F.lit(4096) + F.col("partition")).alias("seq"),
-        F.col("partition").alias("src_partition"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("record_ts"),
-    )
+    rows = reader.format("kafka").options(**{"startingOffsets": "earliest", **options}).load()
+    return broker_records(rows).withColumn("seq", F.col("seq") * 4096 + F.col("src_partition"))
 
 
 def stream_quote_records(spark: SparkSession, path: str, fmt: str = "parquet",
                          options: dict | None = None) -> DataFrame:
     """The quote topic as a stream with the declared record schema."""
     if fmt == "kafka":
-        return _kafka_records(spark.readStream, options or {})
+        return _kafka_records(spark.readStream, options or {}).drop("topic")
     return (spark.readStream.format(fmt).schema(schemas.RECORD_SCHEMA)
             .options(**(options or {})).load(path))
 
 
-def read_topic_records(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_topic_records(spark: SparkSession, path: str | None, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
+    """The output topics' records. For Kafka, the options name the topics to subscribe to."""
+    if fmt == "kafka":
+        return _kafka_records(spark.read, options or {})
     return read_table(spark, path, schemas.TOPIC_RECORD_SCHEMA, fmt, options)
 
 
-def stream_topic_records(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
-    return (spark.readStream.format("parquet").schema(schemas.TOPIC_RECORD_SCHEMA)
+def stream_topic_records(spark: SparkSession, path: str | None, options: dict | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    if fmt == "kafka":
+        return _kafka_records(spark.readStream, options or {})
+    return (spark.readStream.format(fmt).schema(schemas.TOPIC_RECORD_SCHEMA)
             .options(**(options or {})).load(path))
 
 

@@ -89,10 +89,10 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 class ExactBarStream:
     """`foreachBatch` handler emitting each closed bar once under the exact lateness rule."""
 
-    def __init__(self, spec: dict, output_path: str, state_path: str, late_path: str | None = None,
+    def __init__(self, spec: dict, output_path: str | None, state_path: str, late_path: str | None = None,
                  basis: str = "event", range_width: int = lateness.RANGE_WIDTH, topic: dict | None = None):
         self.spec = spec
-        self.output_path = output_path.rstrip("/")
+        self.output_path = output_path.rstrip("/") if output_path else None
         self.state_path = state_path.rstrip("/")
         self.late_path = late_path.rstrip("/") if late_path else None
         self.basis = basis
@@ -158,8 +158,9 @@ class ExactBarStream:
                     is_closed = F.lit(False)
                 closed = merged.where(is_closed).withColumn(
                     "window_end", F.col("window_start") + F.expr(f"INTERVAL {spec['size_ms']} MILLISECONDS"))
-                (format_bars(closed, label).write.mode("overwrite")
-                 .parquet(f"{self.output_path}/batch_id={batch_id}"))
+                if self.output_path:
+                    (format_bars(closed, label).write.mode("overwrite")
+                     .parquet(f"{self.output_path}/batch_id={batch_id}"))
                 if self.topic:
                     sinks.write_bars(format_bars(closed, label), **self.topic)
                 merged.where(~is_closed).write.mode("overwrite").parquet(self._open_path(batch_id))
@@ -174,13 +175,13 @@ class ExactBarStream:
             quotes.unpersist()
 
 
-def start_bar_stream(records: DataFrame, spec: dict, output_path: str, checkpoint_path: str,
+def start_bar_stream(records: DataFrame, spec: dict, output_path: str | None, checkpoint_path: str,
                      late_path: str | None = None, basis: str = "event", trigger: dict | None = None,
                      range_width: int = lateness.RANGE_WIDTH, topic: dict | None = None):
     """Start the closed-bar stream of one series (MINUTE or DAY) over a record stream.
 
     `topic` holds the arguments of `sinks.write_bars` (target, fmt, options) to publish closed
-    bars as keyed JSON too; a batch that is retried publishes again. Give the source a rate
+    bars as keyed JSON, with `output_path` or, where that is None, alone; a batch that is retried publishes again. Give the source a rate
     option such as maxFilesPerTrigger, or the first batch is the whole history.
     `checkpoint_path` holds both Spark's offsets and the carried window state.
     """

@@ -32,3 +32,28 @@ def start_pipeline(spark: SparkSession, source: str, output_root: str, checkpoin
         daily_table: start_bar_stream(records(), DAY, f"{out}/{daily_table}", f"{chk}/{daily_table}",
                                       trigger=trigger),
     }
+
+
+def start_publishing(spark: SparkSession, source: str, topics: dict, checkpoint_root: str, fmt: str = "parquet",
+                     options: dict | None = None, trigger: dict | None = None) -> dict:
+    """Publish closed bars and dead letters as keyed JSON on the three output topics.
+
+    `topics` says how: its `fmt` and `options` go to the writer, and for anything but Kafka its
+    `root` is the folder that holds one folder a topic. Returns {topic: StreamingQuery}; each
+    query resumes from its own checkpoint. A batch stopped midway is published again in full.
+    """
+    chk = checkpoint_root.rstrip("/")
+    how = {"fmt": topics["fmt"], "options": topics.get("options")}
+
+    def target(topic: str) -> str:
+        return topic if how["fmt"] == "kafka" else f"{topics['root'].rstrip('/')}/{topic}"
+
+    def records():
+        return stream_quote_records(spark, source, fmt, options)
+
+    queries = {topic: start_bar_stream(records(), spec, None, f"{chk}/{topic}", trigger=trigger,
+                                       topic={"target": target(topic), **how})
+               for topic, spec in ((MINUTE_TOPIC, MINUTE), (DAILY_TOPIC, DAY))}
+    queries[DEAD_LETTER_TOPIC] = start_dead_letter_stream(
+        records(), target(DEAD_LETTER_TOPIC), f"{chk}/{DEAD_LETTER_TOPIC}", trigger, **how)
+    return queries
