@@ -1,50 +1,82 @@
 """Mixing sources to target weights by fair scheduling, in Spark's own functions.
 
-Each source's documents form blocks. In a cycle of slots, a source with share w owes
-its k-th block between the release time k/w and the deadline (k+1)/w; giving every
-slot to the released block with the earliest deadline keeps each source less than
-one block from its target at any moment. The cycle repeats, so its slots, a few
-thousand at most, place every block of a corpus of any size.
+Each source's documents form blocks. A source with share w owes its k-th block
+between the release time k/w and the deadline (k+1)/w, counted in slots over the
+whole run; giving every slot to the released block with the earliest deadline keeps
+each source less than one block from its target until the first one runs out. Each
+slot depends on the ones before, so one pass over the block counts finds where
+every cycle of slots starts; no documents take part in it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barforge.llm.native import let
+
 CYCLE = 1000
 BLOCK_DOCS = 32
 RANK_PARTS = 4096
+# Shares are whole numbers of about this sum, so that times compare exactly.
+SHARES = 2_000_000_000
 
 
-def cycle_slots(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """(source, turn, slot, turns, length) for each slot of one cycle, from (source, weight) rows.
+def _next_block(done: Column, slot: Column) -> Column:
+    """(slot, deadline, i) of the block that follows: slots stay empty only while no block is released."""
+    return F.array_min(F.transform("mix", lambda s, i: F.when(
+        F.get(done, i) < s["blocks"],
+        F.struct(F.greatest(F.call_function("div", F.get(done, i) * F.col("total"), s["share"]), slot).alias("slot"),
+                 F.call_function("div", (F.get(done, i) + 1) * F.col("total") + s["share"] - 1, s["share"]).alias("deadline"),
+                 i.alias("i")))))
+
+
+def _add(done: Column, i: Column) -> Column:
+    return F.transform(done, lambda n, j: n + (j == i).cast("long"))
+
+
+def block_slots(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
+    """(source, block, slot) for every block, from (source, weight, blocks) rows.
 
-    Weights are rounded to whole slots, at least one a source; null or negative ones
-    count as zero. The cycle's length is the sum of its slots. `weights` is the mix's
-    configuration: one row a source, gathered into one row here.
+    Null, negative and zero weights count as the smallest share there is: such a source
+    follows when others leave slots free. `weights` is the mix's configuration: one row a
+    source, gathered into one row here. `cycle` blocks are placed at a time.
     """
-    total = F.sum(F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))).over(Window.partitionBy(F.lit(1)))
-    share = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)) / F.when(total > 0, total).otherwise(1.0)
-    mix = (weights.select("source", F.greatest(F.round(share * cycle), F.lit(1.0)).cast("int").alias("turns"))
-           .agg(F.sort_array(F.collect_list(F.struct("source", "turns"))).alias("mix"))
-           .withColumn("length", F.aggregate("mix", F.lit(0), lambda a, s: a + s["turns"])))
-
-    def step(state: Column, slot: Column) -> Column:
-        due = F.array_min(F.transform("mix", lambda s, i: F.when(
-            (F.get(state["done"], i) < s["turns"])
-            & (F.get(state["done"], i).cast("long") * F.col("length") < (slot + 1).cast("long") * s["turns"]),
-            F.struct(F.ceil((F.get(state["done"], i) + 1).cast("long") * F.col("length") / s["turns"]).alias("deadline"),
-                     i.alias("i")))))["i"]
-        return F.struct(F.transform(state["done"], lambda n, i: n + (i == due).cast("int")).alias("done"),
-                        F.concat(state["order"], F.array(F.struct(
-                            due.alias("i"), F.get(state["done"], due).alias("turn")))).alias("order"))
-
-    first = F.struct(F.transform("mix", lambda s: F.lit(0)).alias("done"),
-                     F.array().cast("array<struct<i:int,turn:int>>").alias("order"))
-    return (mix.where("length > 0")
-            .select("mix", "length", F.aggregate(F.sequence(F.lit(0), F.col("length") - 1), first, step)["order"].alias("order"))
-            .select("mix", "length", F.posexplode("order").alias("slot", "o"))
-            .select(F.get("mix", F.col("o.i"))["source"].alias("source"), F.col("o.turn").alias("turn"), "slot",
-                    F.get("mix", F.col("o.i"))["turns"].alias("turns"), "length"))
+    weight = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
+    total = F.sum(weight).over(Window.partitionBy(F.lit(1)))
+    share = F.greatest(F.round(weight / F.when(total > 0, total).otherwise(1.0) * SHARES), F.lit(1.0)).cast("long")
+    mix = (weights.select("source", share.alias("share"), F.col("blocks").cast("long").alias("blocks"))
+           .agg(F.sort_array(F.collect_list(F.struct("source", "share", "blocks"))).alias("mix"),
+                F.sum("share").alias("total"), F.sum("blocks").alias("all")).where("all > 0"))
+
+    def skip(state: Column, _: Column) -> Column:
+        return let(_next_block(state["done"], state["slot"]), lambda b: F.struct(
+            (b["slot"] + 1).alias("slot"), _add(state["done"], b["i"]).alias("done")))
+
+    def place(state: Column, _: Column) -> Column:
+        return let(_next_block(state["done"], state["slot"]), lambda b: F.struct(
+            (b["slot"] + 1).alias("slot"), _add(state["done"], b["i"]).alias("done"),
+            F.concat(state["order"], F.array(F.struct(
+                b["i"].alias("i"), F.get(state["done"], b["i"]).alias("block"), b["slot"].alias("slot")))).alias("order")))
+
+    first = F.struct(F.lit(0).cast("long").alias("slot"), F.transform("mix", lambda s: F.lit(0).cast("long")).alias("done"))
+    cycles = F.call_function("div", F.col("all") - 1, F.lit(cycle))
+    starts = F.aggregate(
+        F.slice(F.sequence(F.lit(0).cast("long"), cycles), F.lit(2), cycles.cast("int")), F.array(first),
+        lambda found, _: F.concat(found, F.array(F.aggregate(
+            F.sequence(F.lit(1), F.lit(cycle)), F.element_at(found, -1), skip))))
+    left = F.least(F.lit(cycle).cast("long"), F.col("all") - F.col("at") * cycle)
+    order = F.aggregate(
+        F.sequence(F.lit(1).cast("long"), left),
+        F.struct(F.col("start.slot").alias("slot"), F.col("start.done").alias("done"),
+                 F.array().cast("array<struct<i:int,block:bigint,slot:bigint>>").alias("order")), place)["order"]
+    return (mix.select("mix", "total", "all", F.posexplode(starts).alias("at", "start"))
+            .select("mix", F.explode(order).alias("o"))
+            .select(F.get("mix", F.col("o.i"))["source"].alias("source"), F.col("o.block").alias("block"),
+                    F.col("o.slot").alias("slot")))
+
+
+def cycle_slots(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
+    """(source, block, slot) for the first `cycle` slots of a mix whose sources never run out."""
+    return block_slots(weights.withColumn("blocks", F.lit(cycle)), cycle).where(F.col("slot") < cycle)
 
 
 def mix_order(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, cycle: int = CYCLE) -> DataFrame:
@@ -52,9 +84,10 @@ def mix_order(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS,
 
     Within a source the order is a fixed shuffle. Ranks come from counts per source and
     hash part, so a source of any size spreads over many tasks. No document is dropped or
-    repeated: once a source runs out, its later slots stay empty and the others go on in
-    their proportions. Documents without a source form one. Sources that `weights` leaves
-    out follow after the mix, in their own order with the slot null.
+    repeated: once a source runs out, its later slots stay empty or go to blocks that are
+    due, and the others go on in their proportions. Documents without a source form one.
+    Sources that `weights` leaves out follow after the mix, in their own order with the
+    slot null.
     """
     shuffled = docs.drop("mix_block", "mix_slot", "mix_order").withColumn(
         "_h", F.xxhash64(*docs.columns)).withColumn("_part", F.pmod("_h", F.lit(RANK_PARTS)).cast("int"))
@@ -65,16 +98,12 @@ def mix_order(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS,
               .join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_p")))
               .withColumn("_rank", F.col("_before") + F.col("_r"))
               .withColumn("mix_block", F.floor(F.col("_rank") / block_docs)))
-    slots = F.broadcast(cycle_slots(weights, cycle).select(
-        F.col("source").alias("_to"), "turn", "slot", "turns", "length"))
-    turns = F.broadcast(cycle_slots(weights, cycle).select(
-        F.col("source").alias("_of"), F.col("turns").alias("_turns")).distinct())
-    placed = (ranked.join(turns, F.col("source").eqNullSafe(F.col("_of")), "left")
-              .join(slots, F.col("source").eqNullSafe(F.col("_to"))
-                    & (F.pmod("mix_block", "_turns") == F.col("turn")), "left"))
-    slot = F.floor(F.col("mix_block") / F.col("turns")) * F.col("length") + F.col("slot")
-    return (placed.withColumn("mix_slot", slot)
-            .withColumn("mix_order", F.col("mix_slot") * block_docs + F.pmod("_rank", F.lit(block_docs)))
+    blocks = docs.groupBy(F.col("source").alias("_of")).agg(F.ceil(F.count("*") / block_docs).alias("_blocks"))
+    sized = weights.join(blocks, F.col("source").eqNullSafe(F.col("_of")), "left").select(
+        "source", "weight", F.coalesce("_blocks", F.lit(0)).alias("blocks"))
+    slots = block_slots(sized, cycle).select(F.col("source").alias("_to"), "block", F.col("slot").alias("mix_slot"))
+    placed = ranked.join(slots, F.col("source").eqNullSafe(F.col("_to")) & (F.col("mix_block") == F.col("block")), "left")
+    return (placed.withColumn("mix_order", F.col("mix_slot") * block_docs + F.pmod("_rank", F.lit(block_docs)))
             .select(*[c for c in docs.columns if c not in ("mix_block", "mix_slot", "mix_order")],
                     "mix_block", "mix_slot", "mix_order"))
 
