@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barforge.llm.native import let
 
-CYCLE = 1000
+CYCLE = 200
 BLOCK_DOCS = 32
 RANK_PARTS = 4096
 # Shares are whole numbers of about this sum, so that times compare exactly.

@@ -25,15 +25,24 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return secrets.mask_live(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
 
 
+def _mixed(docs: DataFrame) -> DataFrame:
+    """All documents in the order of the mix, with mix_order; equal documents give equal places."""
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source")
+    return mixing.mix_order(rows, mixing.tempered_weights(docs)).orderBy("mix_order").select("_row.*", "mix_order")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in the order of the mix."""
-    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source")
-    return mixing.mix_order(rows, mixing.tempered_weights(docs)).orderBy("mix_order").select("_row.*")
+    return _mixed(docs).drop("mix_order")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their token ids."""
-    return pieces.encode(docs, pieces.default_model())
+    """All documents with their token ids and mix_order, their place in the mix.
+
+    A table read from several files comes in any order, so the place is found again here
+    and kept as a column: sort by it to read the documents as mixed.
+    """
+    return pieces.encode(_mixed(docs), pieces.default_model())
 
 
 STAGES = [

@@ -10,6 +10,16 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 def test_stages_keep_the_columns(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     out = corpus_pipeline.run(spark, sf_small)
-    assert out.columns == [*docs.columns, "tokens", "exact"]
+    assert out.columns == [*docs.columns, "mix_order", "tokens", "exact"]
     rows = out.collect()
     assert 0.5 * docs.count() < len(rows) < docs.count() and all(r.exact for r in rows)
+
+
+def test_the_mix_survives_files_in_any_order(spark, sf_small, scratch_dir):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf_small)
+    mixed.repartition(5).write.parquet(f"{scratch_dir}/mixed")
+    corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch_dir}/mixed"), sf_small).repartition(7).write.parquet(
+        f"{scratch_dir}/tokens")
+    again = spark.read.parquet(f"{scratch_dir}/tokens").orderBy("mix_order")
+    assert [r.doc_id for r in again.select("doc_id").collect()] == [r.doc_id for r in mixed.select("doc_id").collect()]
