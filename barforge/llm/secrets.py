@@ -2,9 +2,11 @@
 
 A scan marks assignments, access keys and long hexadecimal runs, plus any long
 mixed token as a mere candidate. Each value's hash is then counted over the whole
-corpus by distinct repositories and owners. A value that many owners hold is a
-copied example; one that stays with its owner looks live. Assignments, access keys
-and hexadecimal runs are reported either way; candidates only when they look live.
+corpus by distinct repositories and owners; near-copies of one document count once,
+for one owner, whoever else republished it. A value that many owners hold is a copied
+example; one that stays with one owner, or passed to another in a shared passage,
+looks live. Assignments, access keys and hexadecimal runs are reported either way;
+candidates only when they look live.
 """
 
 import hashlib
@@ -17,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import session
+from barforge.llm import near_duplicates
 
 KINDS = ("assign", "access", "hex", "token")
-MAX_OWNERS = 1
+MAX_OWNERS = 2
 MAX_REPOSITORIES = 3
 MIN_TOKEN_BITS = 3.5
 MASK = "[SECRET]"
@@ -88,6 +91,28 @@ def _same_text() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def _copied(docs: DataFrame, each: DataFrame) -> DataFrame:
+    """Values that more owners and repositories than the limits hold in documents of their own.
+
+    Near-copies of one document count once, for the owner and repository of one of them.
+    Only documents that share a value with so many owners are compared.
+    """
+    spark = docs.sparkSession
+    shared = each.groupBy("value", "owner").agg(F.lit(1).alias("one")).groupBy("value").agg(
+        F.count("*").alias("owners")).where(F.col("owners") > MAX_OWNERS).select("value")
+    held = session.land(spark, each.join(shared, "value").groupBy("value", "text_hash").agg(
+        F.min(F.struct("owner", "repository")).alias("by")), "secret_holders")
+    texts = session.land(spark, docs.select(F.xxhash64("text").alias("doc_id"), "text").join(
+        held.select(F.col("text_hash").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+        "secret_texts")
+    holders = held.join(near_duplicates.group(texts).select(F.col("doc_id").alias("text_hash"), "component_id"), "text_hash")
+    return (holders.groupBy("value", "component_id").agg(F.min(F.struct("text_hash", "by"))["by"].alias("by"))
+            .groupBy("value", "by").agg(F.lit(1).alias("one")).groupBy("value")
+            .agg(F.count_distinct("by.owner").alias("owners"), F.count_distinct("by.repository").alias("repositories"))
+            .where((F.col("owners") > MAX_OWNERS) & (F.col("repositories") > MAX_REPOSITORIES))
+            .select("value", F.lit(True).alias("copied")))
+
+
 def scan(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """One row per document: its base counts and all spans, each marked live or copied.
 
@@ -103,10 +128,8 @@ def scan(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
         F.coalesce(owner.cast("string"), F.lit("")).alias("owner")).mapInArrow(_scan_batches, _SCAN_SCHEMA), "secret_scan")
     each = found.select("doc_id", "text_hash", "repository", "owner", F.explode("found").alias("f")).select(
         "doc_id", "text_hash", "repository", "owner", "f.*")
-    held = (each.groupBy("value", "repository", "owner").agg(F.lit(1).alias("one")).groupBy("value")
-            .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
-    live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
-    judged = (each.join(held, "value").withColumn("live", live).where("live or kind < 3")
+    judged = (each.join(_copied(docs, each), "value", "left").withColumn("live", F.col("copied").isNull())
+              .where("live or kind < 3")
               .groupBy("doc_id", "text_hash")
               .agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("spans"))
               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans"))
