@@ -9,7 +9,6 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barforge import session
 from barforge.config import MINUTE, TOPIC_TABLES
@@ -19,10 +18,8 @@ from barforge.operators import loader, serving
 from barforge.plans import catalog
 from barforge.plans.quotes import landed_normalized
 from barforge.schemas import BAR_COLUMNS, SERVED_BAR_SCHEMA
-from barforge.sources import read_table, sinks
 
 BAR_KEY = ["symbol", "window_start", "window_label"]
-RECORD_KEY = ("src_partition", "seq")
 
 
 def load_tables(records: DataFrame, tables_root: str) -> dict[str, str]:
@@ -35,32 +32,6 @@ def load_tables(records: DataFrame, tables_root: str) -> dict[str, str]:
     return paths
 
 
-def load_store(records: DataFrame, store: str = "", fmt: str = "jdbc", options: dict | None = None) -> dict[str, str]:
-    """Append the three output topics' new records to the tables of a store; returns {topic: table}.
-
-    For a database the tables are named as they are and `options` hold the connection; for
-    files `store` is the folder of the tables. A record already stored under its partition and
-    `seq` is left out, so a load that is repeated, or was stopped midway, adds only what is
-    missing. One load runs at a time.
-    """
-    spark, tables = records.sparkSession, {}
-    for topic, rows in loader.route_topics(records, RECORD_KEY).items():
-        table = TOPIC_TABLES[topic] if fmt == "jdbc" else f"{store.rstrip('/')}/{TOPIC_TABLES[topic]}"
-        sinks.write_table(rows.limit(0), table, fmt, options)  # creates a missing table
-        stored = read_store(spark, table, rows.schema, fmt, options).select(*RECORD_KEY)
-        sinks.write_table(rows.join(stored, list(RECORD_KEY), "left_anti").select(*rows.columns), table, fmt, options)
-        tables[topic] = table
-    return tables
-
-
-def read_store(spark: SparkSession, table: str, schema: StructType, fmt: str = "jdbc",
-               options: dict | None = None) -> DataFrame:
-    """A table that `load_store` fills."""
-    if fmt == "jdbc":
-        return read_table(spark, None, schema, fmt, {**(options or {}), "dbtable": table})
-    return read_table(spark, table, schema, fmt, options)
-
-
 def load_serving_tables(spark: SparkSession, tables_dir: str, tables_root: str | None = None) -> DataFrame:
     """Load the bar and dead-letter tables from topic_records; returns the 1-minute table."""
     root = tables_root or session.work_dir(spark, "serving_tables")

@@ -26,7 +26,7 @@ def read_quote_records(spark: SparkSession, path: str, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
     """The quote topic: seq, src_partition, key, value, record_ts. Arrival order is seq."""
     if fmt == "kafka":
-        return _kafka_records(spark.read, options or {}).drop("topic")
+        return _kafka_records(spark.read, options or {})
     return read_table(spark, path, schemas.RECORD_SCHEMA, fmt, options)
 
 
@@ -41,23 +41,27 @@ def broker_records(rows: DataFrame) -> DataFrame:
         F.col("timestamp").alias("record_ts"))
 
 
+def _kafka_topics(reader, options: dict) -> DataFrame:
+    """Kafka topic rows as records named by topic, partition and offset."""
+    return broker_records(reader.format("kafka").options(**{"startingOffsets": "earliest", **options}).load())
+
+
 def _kafka_records(reader, options: dict) -> DataFrame:
-    """Kafka topic rows as raw records in one order.
+    """One Kafka topic's rows as raw records in one order.
 
     Kafka orders records only within a partition. `seq` is the offset times 4096
     plus the partition (up to 4096 partitions): it keeps each partition's order
     and interleaves partitions by offset, which is the arrival order for a
     one-partition topic.
     """
-    rows = reader.format("kafka").options(**{"startingOffsets": "earliest", **options}).load()
-    return broker_records(rows).withColumn("seq", F.col("seq") * 4096 + F.col("src_partition"))
+    return _kafka_topics(reader, options).withColumn("seq", F.col("seq") * 4096 + F.col("src_partition")).drop("topic")
 
 
 def stream_quote_records(spark: SparkSession, path: str, fmt: str = "parquet",
                          options: dict | None = None) -> DataFrame:
     """The quote topic as a stream with the declared record schema."""
     if fmt == "kafka":
-        return _kafka_records(spark.readStream, options or {}).drop("topic")
+        return _kafka_records(spark.readStream, options or {})
     return (spark.readStream.format(fmt).schema(schemas.RECORD_SCHEMA)
             .options(**(options or {})).load(path))
 
@@ -66,14 +70,14 @@ def read_topic_records(spark: SparkSession, path: str | None, fmt: str = "parque
                        options: dict | None = None) -> DataFrame:
     """The output topics' records. For Kafka, the options name the topics to subscribe to."""
     if fmt == "kafka":
-        return _kafka_records(spark.read, options or {})
+        return _kafka_topics(spark.read, options or {})
     return read_table(spark, path, schemas.TOPIC_RECORD_SCHEMA, fmt, options)
 
 
 def stream_topic_records(spark: SparkSession, path: str | None, options: dict | None = None,
                          fmt: str = "parquet") -> DataFrame:
     if fmt == "kafka":
-        return _kafka_records(spark.readStream, options or {})
+        return _kafka_topics(spark.readStream, options or {})
     return (spark.readStream.format(fmt).schema(schemas.TOPIC_RECORD_SCHEMA)
             .options(**(options or {})).load(path))
 

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.config import MINUTE, TOPIC_TABLES
-from barforge.operators import loader
+from barforge.config import MINUTE
 from barforge.operators.bars import format_bars
 from barforge.operators.clock import window_ts
 from barforge.operators.encode import encode_dead_letter_json
 from barforge.operators.validate import dead_letter_rows
 from barforge.plans.quotes import normalized_quotes
-from barforge.session import hadoop_fs
+from barforge.plans.stores import StoreLoader
 
 
 def _writer(df: DataFrame, checkpoint_path: str, trigger: dict | None):
@@ -62,46 +61,32 @@ def start_watermark_bar_stream(records: DataFrame, output_path: str, checkpoint_
 
 
 class TopicLoader:
-    """`foreachBatch` handler routing each output topic into its table.
+    """`foreachBatch` handler loading the output topics into their tables, each record once.
 
-    Each table's rows of a batch go to `<table>/batch_id=<id>`, overwritten on a
-    retry, so a replayed batch adds nothing. The batch's `seq` values go to a
-    ledger the same way; a record is new unless an earlier batch's ledger has it.
+    The store's own marks say what is loaded, so a retried batch adds nothing, and offsets that
+    occur in several topics or partitions name different records.
     """
 
-    def __init__(self, tables_root: str):
-        self.tables_root = tables_root.rstrip("/")
-        self.ledger = f"{self.tables_root}/loaded_seq"
-
-    def _new(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        fs, path = hadoop_fs(spark, self.ledger)
-        bounds = batch.agg(F.min("seq"), F.max("seq")).first()
-        if not fs.exists(path) or bounds[0] is None:
-            return batch
-        loaded = spark.read.schema("seq long, batch_id long").parquet(self.ledger).where(
-            (F.col("batch_id") < batch_id) & F.col("seq").between(*bounds))
-        return batch.join(loaded.select("seq"), "seq", "left_anti")
+    def __init__(self, store: str, fmt: str = "parquet", options: dict | None = None):
+        self.loader = StoreLoader(store, fmt, options)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self._new(batch, batch_id).persist()
+        batch = batch.persist()
         try:
-            for topic, rows in loader.route_topics(batch).items():
-                path = f"{self.tables_root}/{TOPIC_TABLES[topic]}/batch_id={batch_id}"
-                rows.write.mode("overwrite").parquet(path)
-            batch.select("seq").distinct().write.mode("overwrite").parquet(f"{self.ledger}/batch_id={batch_id}")
+            self.loader.load(batch)
         finally:
             batch.unpersist()
 
 
-def start_loader_stream(topic_records: DataFrame, tables_root: str, checkpoint_path: str,
-                        trigger: dict | None = None):
-    """Load the three topics continuously; each seq is loaded once, however late it or a redelivery comes."""
-    return _writer(topic_records, checkpoint_path, trigger).foreachBatch(TopicLoader(tables_root)).start()
+def start_loader_stream(topic_records: DataFrame, store: str, checkpoint_path: str, trigger: dict | None = None,
+                        fmt: str = "parquet", options: dict | None = None):
+    """Load the three topics continuously into a store, however late a record or its redelivery comes."""
+    return _writer(topic_records, checkpoint_path, trigger).foreachBatch(TopicLoader(store, fmt, options)).start()
 
 
 def read_loaded_table(spark: SparkSession, tables_root: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_root.rstrip('/')}/{table}").drop("batch_id")
+    """A table that the loader filled as files, without the partition its records came from."""
+    return spark.read.parquet(f"{tables_root.rstrip('/')}/{table}").drop("src_partition")
 
 
 def line_records(files: DataFrame, key: str = "") -> DataFrame:

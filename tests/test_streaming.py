@@ -103,3 +103,15 @@ def test_loader_takes_late_records_once(spark, scratch_dir):
         loader(frame, batch)
         loader(frame, batch)  # a retried batch
     assert sorted(r.seq for r in SJ.read_loaded_table(spark, f"{scratch_dir}/t", "eod_agg_1m").collect()) == [1, 2, 4]
+
+
+def test_equal_offsets_of_different_topics_all_load(spark, scratch_dir):
+    # made up: every topic and partition counts its offsets from 0
+    bar = '{"symbol":"A.US","window_start":"2025-06-02T10:00:00Z","error":"e"}'
+    rows = [(0, t, p, "k", bar) for t in ("eod-agg-1m", "eod-agg-daily", "eod-dlt") for p in (0, 1)]
+    for i, row in enumerate(rows):
+        batch = spark.createDataFrame([row], "seq long, topic string, src_partition int, key string, value string")
+        for _ in range(2):  # each batch is retried, as after a restart
+            SJ.TopicLoader(scratch_dir)(batch.withColumn("record_ts", F.current_timestamp()), i)
+    for table in ("eod_agg_1m", "eod_agg_daily", "eod_dlt"):
+        assert SJ.read_loaded_table(spark, scratch_dir, table).count() == 2

@@ -2,12 +2,13 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from barforge.operators import alerts
+from barforge.operators import alerts, loader
 from barforge.operators.bars import format_bars
 from barforge.operators.decode import decode_quotes
-from barforge.plans import catalog, tables
+from barforge.plans import catalog, stores
 from barforge.plans.jobs import admitted_bars
 from barforge.plans.quotes import normalized_quotes
 from barforge.sources import read_topic_records, stream_quote_records
@@ -80,20 +81,64 @@ def test_published_topics_hold_bars_and_dead_letters(spark, odd_dir, scratch_dir
     assert sorted((str(k), str(v.get("raw"))) for k, v in topic("eod-dlt")) == dead
 
 
-def test_store_load_is_idempotent_and_heals(spark, odd_dir, scratch_dir):
-    records = read_topic_records(spark, catalog.table_path(odd_dir, "topic_records"))
-    broker = broker_records(records.select(
+def _broker_rows(records):
+    return broker_records(records.select(
         "topic", F.col("src_partition").alias("partition"), F.col("seq").alias("offset"), F.encode("key", "UTF-8").alias("key"),
         F.encode("value", "UTF-8").alias("value"), F.col("record_ts").alias("timestamp")))
-    tables.load_store(broker.where("seq % 3 = 0"), scratch_dir, "parquet")
-    for _ in range(2):
-        stored = tables.load_store(broker, scratch_dir, "parquet")
-    want = tables.loader.route_topics(records)
+
+
+def _is_loaded(spark, stored, records):
+    want = loader.route_topics(records, stores.RECORD_KEY)
     for topic, path in stored.items():
-        got = spark.read.parquet(path).drop("src_partition").select(*want[topic].columns)
+        got = spark.read.parquet(path).select(*want[topic].columns)
         assert got.exceptAll(want[topic]).isEmpty() and want[topic].exceptAll(got).isEmpty()
 
 
+def test_store_load_is_idempotent_and_heals(spark, odd_dir, scratch_dir):
+    records = read_topic_records(spark, catalog.table_path(odd_dir, "topic_records"))
+    broker = _broker_rows(records)
+    stores.load_store(broker.where("seq % 3 = 0"), scratch_dir, "parquet")
+    for _ in range(2):
+        stored = stores.load_store(broker, scratch_dir, "parquet")
+    _is_loaded(spark, stored, records)
+
+
+def test_a_load_stopped_midway_is_finished_by_the_next(spark, odd_dir, scratch_dir, monkeypatch):
+    records = _broker_rows(read_topic_records(spark, catalog.table_path(odd_dir, "topic_records")))
+    middle = records.approxQuantile("seq", [0.5], 0.0)[0]
+    stores.load_store(records.where(F.col("seq") <= middle), scratch_dir, "parquet")
+    write, calls = stores.sinks.write_table, []
+
+    def stop_at_the_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(stores.sinks, "write_table", stop_at_the_second)
+    with pytest.raises(RuntimeError):
+        stores.load_store(records, scratch_dir, "parquet")
+    monkeypatch.undo()
+    _is_loaded(spark, stores.load_store(records, scratch_dir, "parquet"), records)
+
+
+def test_marks_spare_reading_stored_keys(spark, scratch_dir, monkeypatch):
+    # made up: one topic in two partitions, loaded in growing ranges of offsets
+    bar = '{"symbol":"A.US","window_start":"2025-06-02T10:00:00Z"}'
+    log = spark.range(40).selectExpr("id div 2 as seq", "'eod-agg-1m' as topic", "cast(id % 2 as int) as src_partition",
+                                     "'A.US' as key", f"'{bar}' as value", "current_timestamp() as record_ts")
+    asked = []
+    keys = stores.StoreLoader._stored_keys
+    monkeypatch.setattr(stores.StoreLoader, "_stored_keys",
+                        lambda self, spark, table, ranges: asked.append(sorted(ranges)) or keys(self, spark, table, ranges))
+    for where in ("seq < 5", "seq < 9", "seq between 9 and 12", "seq < 20", "seq < 20"):
+        table = stores.load_store(log.where(where), scratch_dir, "parquet")["eod-agg-1m"]
+    assert asked == [[(0, 0, 4), (1, 0, 4)]]  # only the first load, before there were marks
+    assert spark.read.parquet(table).count() == 40
+    stores.load_store(log.where("seq = 3"), scratch_dir, "parquet")
+    assert asked[1:] == [[(0, 3, 3), (1, 3, 3)]] and spark.read.parquet(table).count() == 40
+
+
 def test_number_tokens_keep_their_spelling(spark):
     payloads = ['{"symbol": 1.50, "date": 1e3, "time": 7}', '{"symbol": 2.0, "x": {"symbol": 2.00}, "symbol": 1.10}']
     records = spark.createDataFrame(list(enumerate(payloads)), "seq long, value string")
