@@ -30,6 +30,9 @@ _JSON_OPTIONS = {
 }
 _VARIANT_SCHEMA = ("struct<" + ",".join(f"`{f}`:variant" for f in schemas.QUOTE_FIELDS)
                    + f",`{_CORRUPT}`:string>")
+# A JSON string, and an object or array that holds no other (strings before it are kept as group 1).
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_INNERMOST = rf'({_STRING})|[{{\[](?:[^{{}}\[\]"]|{_STRING})*+[}}\]]'
 # The JSON literal null, optionally followed by other text (which the mapper ignores).
 _NULL_LITERAL = r"^[ \t\r\n]*null(?![\p{javaJavaIdentifierPart}])"
 # Special double values accepted inside JSON strings.
@@ -40,11 +43,19 @@ def _is_number(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
+def _own_fields(payload: Column) -> Column:
+    """The inside of a payload's object without its nested objects and arrays, innermost taken out first."""
+    inside = F.regexp_replace(payload, r"\A[^{]*+\{", "")
+    openings = F.length(inside) - F.length(F.translate(inside, "{[", ""))
+    flat = F.aggregate(F.sequence(F.lit(0), openings), inside, lambda text, _: F.regexp_replace(text, _INNERMOST, "$1"))
+    return F.regexp_extract(flat, rf'\A(?:[^"}}]|{_STRING})*+', 0)
+
+
 def _number_text(v: Column, payload: Column, name: str) -> Column:
-    """A number token as the payload spells it: the field's last token of that value."""
-    spelled = F.regexp_extract_all(payload, F.lit(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(spelled, lambda x: x.try_cast("double") == F.try_variant_get(v, "$", "double"))
-    return F.coalesce(F.get(same, F.size(same) - 1), v.cast("string"))
+    """A number token as the payload spells it: the last one of the object's own field."""
+    spelled = F.regexp_extract_all(
+        _own_fields(payload), F.lit(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.coalesce(F.get(spelled, F.size(spelled) - 1), v.cast("string"))
 
 
 def _string_field(v: Column, t: Column, payload: Column, name: str):

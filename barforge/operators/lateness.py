@@ -25,8 +25,8 @@ from barforge.config import MINUTE
 from barforge.functions.times import window_start_of
 from barforge.operators.clock import window_ts
 
-# Width of a range of keys, and so the most keys one window task sorts.
-RANGE_WIDTH = 2_000_000
+# Width of a range of keys, and so the most keys one window task sorts. Three levels span all 64-bit keys.
+RANGE_WIDTH = 2 ** 21
 
 
 def _earlier_greatest(keys: DataFrame, width: int, span: int = 1) -> DataFrame:

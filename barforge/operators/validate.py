@@ -67,7 +67,11 @@ def dead_letter_rows(records: DataFrame, now: Column | None = None) -> DataFrame
 
 def split_valid(records: DataFrame):
     """(valid quotes, dead letters) from one validation pass; each record goes to exactly one."""
-    v = with_validation(records)
+    return split_judged(with_validation(records))
+
+
+def split_judged(v: DataFrame):
+    """(valid quotes, dead letters) of records that `with_validation` has judged."""
     valid = v.where(F.col("reason").isNull()).select(
         "seq", "src_partition", "record_ts", *schemas.QUOTE_FIELDS)
     dead = v.where(F.col("reason").isNotNull()).select(

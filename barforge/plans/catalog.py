@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from barforge import sources
+from barforge import session, sources
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -10,7 +10,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def quote_records(spark: SparkSession, tables_dir: str):
-    return sources.read_quote_records(spark, table_path(tables_dir, "quote_records"))
+    return session.spread(sources.read_quote_records(spark, table_path(tables_dir, "quote_records")))
 
 
 def topic_records(spark: SparkSession, tables_dir: str):

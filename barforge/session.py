@@ -30,6 +30,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+DECODE_TASKS = "spark.barforge.decodeTasks"
+
 
 def build_session(master: str | None = None, app_name: str = "barforge",
                   conf: dict | None = None) -> SparkSession:
@@ -57,6 +59,16 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}/run-{uuid.uuid4().hex}" if fresh else base
 
 
+def spread(records):
+    """Records dealt evenly over the number of tasks that `spark.barforge.decodeTasks` names; unset, as they are.
+
+    A table of few files is decoded by few tasks. Tables of many files need no setting: it costs
+    a shuffle of the raw payloads.
+    """
+    tasks = records.sparkSession.conf.get(DECODE_TASKS, None)
+    return records.repartition(int(tasks)) if tasks else records
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """(FileSystem, Path) of a path, through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm

@@ -2,16 +2,27 @@
 job writes Parquet folders in tests and Kafka topics or JDBC tables in production."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def write_records(records: DataFrame, target: str, fmt: str = "parquet",
-                  options: dict | None = None, mode: str = "append") -> None:
-    """Publish key/value records. For Kafka, `target` is the topic name."""
+def write_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None,
+                  mode: str = "append", batch_id: int | None = None) -> None:
+    """Publish key/value records. For Kafka, `target` is the topic name.
+
+    A stream names its batch: files of a batch go to a folder of their own, which a retry
+    replaces, and a broker's records carry the batch in their `batch` header, by which a
+    reader knows those that a retry sent again.
+    """
     opts = dict(options or {})
     if fmt == "kafka":
-        (records.selectExpr("key", "value").write.format("kafka")
-         .options(**opts).option("topic", target).save())
+        columns = [F.col("key"), F.col("value")]
+        if batch_id is not None:
+            columns.append(F.array(F.struct(F.lit("batch").alias("key"), F.encode(F.lit(str(batch_id)), "UTF-8").alias("value")))
+                           .alias("headers"))
+        records.select(*columns).write.format("kafka").options(**opts).option("topic", target).save()
         return
+    if batch_id is not None:
+        target, mode = f"{target}/batch_id={batch_id}", "overwrite"
     records.write.format(fmt).options(**opts).mode(mode).save(target)
 
 
@@ -29,14 +40,14 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict
 
 
 def write_bars(formatted_bars: DataFrame, target: str, fmt: str = "parquet",
-               options: dict | None = None) -> None:
+               options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish formatted bars as JSON records keyed by symbol (a bar topic, or a folder)."""
     from barforge.operators.encode import encode_bar_json
-    write_records(encode_bar_json(formatted_bars), target, fmt, options)
+    write_records(encode_bar_json(formatted_bars), target, fmt, options, batch_id=batch_id)
 
 
 def write_dead_letters(dead_letters: DataFrame, target: str, fmt: str = "parquet",
-                       options: dict | None = None) -> None:
+                       options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish dead letters as JSON records under each original record's key."""
     from barforge.operators.encode import encode_dead_letter_json
-    write_records(encode_dead_letter_json(dead_letters).drop("seq"), target, fmt, options)
+    write_records(encode_dead_letter_json(dead_letters).drop("seq"), target, fmt, options, batch_id=batch_id)

@@ -130,11 +130,27 @@ class ExactBarStream:
         self._written.discard(old)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # decoded once per batch: the prefix scan reads the quotes in several branches
+        quotes = normalized_quotes(batch).persist()
+        try:
+            self.take(quotes, batch_id)
+        finally:
+            quotes.unpersist()
+
+    def _is_done(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether this batch's state, which is written last, is complete."""
+        from barforge.session import hadoop_fs
+        fs, mark = hadoop_fs(spark, f"{self._clock_path(batch_id)}/_SUCCESS")
+        return fs.exists(mark)
+
+    def take(self, quotes: DataFrame, batch_id: int) -> None:
+        """Add a batch of normalized quotes; one that is already done changes nothing."""
+        spark = quotes.sparkSession
+        if self._is_done(spark, batch_id):
+            return
         spec, label = self.spec, self.spec["label"]
         opened, clock = self._previous(spark, batch_id)
-        # decoded once per batch: the prefix scan reads the quotes in several branches
-        quotes = normalized_quotes(batch).withColumn("window_ts", window_ts(self.basis)).persist()
+        quotes = quotes.withColumn("window_ts", window_ts(self.basis))
         batch_max = quotes.agg(F.max(F.unix_micros("window_ts"))).first()[0]
         seed = F.timestamp_micros(F.lit(clock)) if clock is not None else None
         marked = lateness.mark_late(quotes, (spec,), self.basis, initial_stream_time=seed,
@@ -162,7 +178,7 @@ class ExactBarStream:
                     (format_bars(closed, label).write.mode("overwrite")
                      .parquet(f"{self.output_path}/batch_id={batch_id}"))
                 if self.topic:
-                    sinks.write_bars(format_bars(closed, label), **self.topic)
+                    sinks.write_bars(format_bars(closed, label), **self.topic, batch_id=batch_id)
                 merged.where(~is_closed).write.mode("overwrite").parquet(self._open_path(batch_id))
                 spark.createDataFrame([(new_clock,)], CLOCK_SCHEMA).write.mode("overwrite") \
                     .parquet(self._clock_path(batch_id))
@@ -172,7 +188,6 @@ class ExactBarStream:
                 merged.unpersist()
         finally:
             marked.unpersist()
-            quotes.unpersist()
 
 
 def start_bar_stream(records: DataFrame, spec: dict, output_path: str | None, checkpoint_path: str,
@@ -181,7 +196,7 @@ def start_bar_stream(records: DataFrame, spec: dict, output_path: str | None, ch
     """Start the closed-bar stream of one series (MINUTE or DAY) over a record stream.
 
     `topic` holds the arguments of `sinks.write_bars` (target, fmt, options) to publish closed
-    bars as keyed JSON, with `output_path` or, where that is None, alone; a batch that is retried publishes again. Give the source a rate
+    bars as keyed JSON, with `output_path` or, where that is None, alone. Give the source a rate
     option such as maxFilesPerTrigger, or the first batch is the whole history.
     `checkpoint_path` holds both Spark's offsets and the carried window state.
     """

@@ -1,6 +1,6 @@
 """The other streaming jobs: dead letters, watermark bars, the loader, line publishing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.config import MINUTE
@@ -10,6 +10,7 @@ from barforge.operators.encode import encode_dead_letter_json
 from barforge.operators.validate import dead_letter_rows
 from barforge.plans.quotes import normalized_quotes
 from barforge.plans.stores import StoreLoader
+from barforge.sources import sinks
 
 
 def _writer(df: DataFrame, checkpoint_path: str, trigger: dict | None):
@@ -89,19 +90,27 @@ def read_loaded_table(spark: SparkSession, tables_root: str, table: str) -> Data
     return spark.read.parquet(f"{tables_root.rstrip('/')}/{table}").drop("src_partition")
 
 
-def line_records(files: DataFrame, key: str = "") -> DataFrame:
-    """Records from whole payload files: one per non-empty line, with its line number."""
-    lines = F.split(F.col("value"), "\n", -1)
-    return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .where(F.col("line") != "")
-            .select("file_name", (F.col("pos") + 1).alias("line_number"), F.lit(key).alias("key"),
-                    F.col("line").alias("value"), F.current_timestamp().alias("record_ts")))
+def line_records(lines: DataFrame, key: str = "") -> DataFrame:
+    """Records of payload lines (value, file_name, block), one per non-empty line, with its number in the file.
+
+    A large file is read as several blocks by several tasks. Lines are numbered within their
+    block, and the blocks before it are counted in. `lines` must be read anew as it was before.
+    """
+    told = lines.withColumn("_at", F.monotonically_increasing_id())
+    blocks = told.groupBy("file_name", "block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("_lines")
+    return (told.join(blocks.withColumn("_before", before), ["file_name", "block"]).where(F.col("value") != "")
+            .select("file_name", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_number"),
+                    F.lit(key).alias("key"), "value", F.current_timestamp().alias("record_ts")))
 
 
 def start_line_stream(spark: SparkSession, folder: str, output_path: str, checkpoint_path: str,
                       key: str = "", trigger: dict | None = None, options: dict | None = None):
-    """Watch a folder of payload files and publish each new line once (file sink, exactly once)."""
-    files = (spark.readStream.options(**(options or {})).text(folder, wholetext=True)
-             .select("value", F.input_file_name().alias("file_name")))
-    return (_writer(line_records(files, key), checkpoint_path, trigger)
-            .format("parquet").outputMode("append").start(output_path))
+    """Watch a folder of payload files and publish each new line once; a retried batch replaces its records."""
+    lines = spark.readStream.options(**(options or {})).text(folder).select(
+        "value", F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_records(line_records(batch, key), output_path, batch_id=batch_id)
+
+    return _writer(lines, checkpoint_path, trigger).foreachBatch(publish).start()

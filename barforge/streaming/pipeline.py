@@ -1,59 +1,86 @@
-"""The aggregator as one call: dead letters, 1-minute bars and daily bars from one
-quote source, as three streaming queries with one checkpoint each."""
+"""The aggregator as one call: dead letters, 1-minute bars and daily bars from one quote source.
 
-from pyspark.sql import SparkSession
+One streaming query decodes each record once and feeds all outputs. Every output keeps its own
+progress under its own checkpoint folder, so after a stop the batch that was under way is
+finished where it was not, and left alone where it was.
+"""
 
-from barforge.config import DAY, MINUTE, TOPIC_TABLES, DAILY_TOPIC, DEAD_LETTER_TOPIC, MINUTE_TOPIC
-from barforge.sources import stream_quote_records
-from barforge.streaming.bars import start_bar_stream
-from barforge.streaming.jobs import start_dead_letter_stream
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barforge.config import DAILY_TOPIC, DAY, DEAD_LETTER_TOPIC, MINUTE, MINUTE_TOPIC, TOPIC_TABLES
+from barforge.operators.normalize import normalize_quotes
+from barforge.operators.validate import split_judged, with_validation
+from barforge.sources import sinks, stream_quote_records
+from barforge.streaming.bars import ExactBarStream
+
+
+class Aggregator:
+    """`foreachBatch` handler: decodes a batch once, then gives its dead letters and quotes to the outputs.
+
+    `dead_letters` takes (rows, batch_id) and must bear being called again with the same batch.
+    """
+
+    def __init__(self, series: list[ExactBarStream], dead_letters):
+        self.series, self.dead_letters = series, dead_letters
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        judged = with_validation(batch)
+        # of valid records only the decoded fields are needed from here on
+        judged = judged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+        valid, dead = split_judged(judged)
+        quotes = normalize_quotes(valid).persist()
+        try:
+            self.dead_letters(dead, batch_id)
+            for series in self.series:
+                series.take(quotes, batch_id)
+        finally:
+            quotes.unpersist()
+            judged.unpersist()
+
+
+def _start(records: DataFrame, aggregator: Aggregator, outputs, checkpoint_root: str, trigger: dict | None) -> dict:
+    query = (records.writeStream.foreachBatch(aggregator)
+             .option("checkpointLocation", f"{checkpoint_root}/offsets")
+             .trigger(**(trigger or {"availableNow": True})).start())
+    return dict.fromkeys(outputs, query)
 
 
 def start_pipeline(spark: SparkSession, source: str, output_root: str, checkpoint_root: str,
                    fmt: str = "parquet", options: dict | None = None, trigger: dict | None = None,
-                   late_root: str | None = None) -> dict:
-    """Start the three outputs; returns {table name: StreamingQuery}.
+                   late_root: str | None = None, basis: str = "event") -> dict:
+    """Start the three outputs as tables; returns {table name: StreamingQuery}, one query for all.
 
-    Each query reads the source itself (streaming queries do not share a scan)
-    and keeps its own checkpoint, so each resumes on its own after a stop.
+    Each batch of a table has its own folder, which a retry replaces.
     """
     out, chk = output_root.rstrip("/"), checkpoint_root.rstrip("/")
-
-    def records():
-        return stream_quote_records(spark, source, fmt, options)
-
-    minute_table, daily_table = TOPIC_TABLES[MINUTE_TOPIC], TOPIC_TABLES[DAILY_TOPIC]
-    dead_table = TOPIC_TABLES[DEAD_LETTER_TOPIC]
+    minute, daily, dead = (TOPIC_TABLES[t] for t in (MINUTE_TOPIC, DAILY_TOPIC, DEAD_LETTER_TOPIC))
     late = f"{late_root.rstrip('/')}/late_1m" if late_root else None
-    return {
-        dead_table: start_dead_letter_stream(records(), f"{out}/{dead_table}", f"{chk}/{dead_table}", trigger),
-        minute_table: start_bar_stream(records(), MINUTE, f"{out}/{minute_table}", f"{chk}/{minute_table}",
-                                       late_path=late, trigger=trigger),
-        daily_table: start_bar_stream(records(), DAY, f"{out}/{daily_table}", f"{chk}/{daily_table}",
-                                      trigger=trigger),
-    }
+    aggregator = Aggregator(
+        [ExactBarStream(MINUTE, f"{out}/{minute}", f"{chk}/{minute}", late, basis),
+         ExactBarStream(DAY, f"{out}/{daily}", f"{chk}/{daily}", None, basis)],
+        lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{out}/{dead}/batch_id={batch_id}"))
+    return _start(stream_quote_records(spark, source, fmt, options), aggregator, (dead, minute, daily), chk, trigger)
 
 
 def start_publishing(spark: SparkSession, source: str, topics: dict, checkpoint_root: str, fmt: str = "parquet",
-                     options: dict | None = None, trigger: dict | None = None) -> dict:
+                     options: dict | None = None, trigger: dict | None = None, basis: str = "event") -> dict:
     """Publish closed bars and dead letters as keyed JSON on the three output topics.
 
     `topics` says how: its `fmt` and `options` go to the writer, and for anything but Kafka its
-    `root` is the folder that holds one folder a topic. Returns {topic: StreamingQuery}; each
-    query resumes from its own checkpoint. A batch stopped midway is published again in full.
+    `root` is the folder that holds one folder a topic. Returns {topic: StreamingQuery}, one query
+    for all. A batch stopped midway is published again: in files it replaces itself, and a
+    broker's records name it in their `batch` header.
     """
     chk = checkpoint_root.rstrip("/")
-    how = {"fmt": topics["fmt"], "options": topics.get("options")}
-
-    def target(topic: str) -> str:
-        return topic if how["fmt"] == "kafka" else f"{topics['root'].rstrip('/')}/{topic}"
 
-    def records():
-        return stream_quote_records(spark, source, fmt, options)
+    def to(topic: str) -> dict:
+        target = topic if topics["fmt"] == "kafka" else f"{topics['root'].rstrip('/')}/{topic}"
+        return {"target": target, "fmt": topics["fmt"], "options": topics.get("options")}
 
-    queries = {topic: start_bar_stream(records(), spec, None, f"{chk}/{topic}", trigger=trigger,
-                                       topic={"target": target(topic), **how})
-               for topic, spec in ((MINUTE_TOPIC, MINUTE), (DAILY_TOPIC, DAY))}
-    queries[DEAD_LETTER_TOPIC] = start_dead_letter_stream(
-        records(), target(DEAD_LETTER_TOPIC), f"{chk}/{DEAD_LETTER_TOPIC}", trigger, **how)
-    return queries
+    aggregator = Aggregator(
+        [ExactBarStream(spec, None, f"{chk}/{topic}", basis=basis, topic=to(topic))
+         for topic, spec in ((MINUTE_TOPIC, MINUTE), (DAILY_TOPIC, DAY))],
+        lambda rows, batch_id: sinks.write_dead_letters(rows, **to(DEAD_LETTER_TOPIC), batch_id=batch_id))
+    return _start(stream_quote_records(spark, source, fmt, options), aggregator,
+                  (MINUTE_TOPIC, DAILY_TOPIC, DEAD_LETTER_TOPIC), chk, trigger)

@@ -6,16 +6,19 @@ import shutil
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barforge.config import DAY, MINUTE
 from barforge.operators.bars import format_bars
+from barforge.operators.validate import dead_letter_rows
 from barforge.plans import catalog
 from barforge.plans.jobs import admitted_bars
 from barforge.plans.quotes import normalized_quotes
 from barforge.schemas import RECORD_SCHEMA
 from barforge.streaming import bars as SB
 from barforge.streaming import jobs as SJ
+from barforge.streaming.pipeline import start_pipeline
 
 
 def _stage(records, folder, n_files):
@@ -86,7 +89,6 @@ def test_dead_letter_stream_keeps_keys(spark, odd_dir, scratch_dir):
     SJ.start_dead_letter_stream(_stream(spark, f"{scratch_dir}/in", 1), f"{scratch_dir}/out",
                                 f"{scratch_dir}/chk").awaitTermination()
     got = spark.read.parquet(f"{scratch_dir}/out").select("seq", "key", "raw", "reason")
-    from barforge.operators.validate import dead_letter_rows
     assert _same(got, dead_letter_rows(records).select("seq", "key", "raw", "reason"))
 
 
@@ -115,3 +117,52 @@ def test_equal_offsets_of_different_topics_all_load(spark, scratch_dir):
             SJ.TopicLoader(scratch_dir)(batch.withColumn("record_ts", F.current_timestamp()), i)
     for table in ("eod_agg_1m", "eod_agg_daily", "eod_dlt"):
         assert SJ.read_loaded_table(spark, scratch_dir, table).count() == 2
+
+
+def test_pipeline_resumes_every_output(spark, odd_dir, scratch_dir, monkeypatch):
+    records = catalog.quote_records(spark, odd_dir)
+    _stage(records, f"{scratch_dir}/in", 2)
+    take, calls = SB.ExactBarStream.take, []
+
+    def stop_once(self, quotes, batch_id):
+        calls.append((self.spec["label"], batch_id))
+        if calls == [("1m", 0), ("1d", 0), ("1m", 1), ("1d", 1)]:
+            raise RuntimeError("stopped after the minute bars of the second batch")
+        take(self, quotes, batch_id)
+
+    monkeypatch.setattr(SB.ExactBarStream, "take", stop_once)
+
+    def run():
+        queries = start_pipeline(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/chk",
+                                 options={"maxFilesPerTrigger": 1})
+        assert set(queries) == {"eod_agg_1m", "eod_agg_daily", "eod_dlt"} and len(set(queries.values())) == 1
+        queries["eod_dlt"].awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    run()  # nothing new
+    for table, spec in (("eod_agg_1m", MINUTE), ("eod_agg_daily", DAY)):
+        got = SB.read_bar_output(spark, f"{scratch_dir}/out/{table}").drop("ingest_ts")
+        want = format_bars(admitted_bars(records, normalized_quotes(records), spec), spec["label"]).drop("ingest_ts")
+        assert _same(got, want)
+    dead = spark.read.parquet(f"{scratch_dir}/out/eod_dlt").select("seq", "key", "raw", "reason")
+    assert _same(dead, dead_letter_rows(records).select("seq", "key", "raw", "reason"))
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, scratch_dir):
+    # made up: one file that several tasks read, and small ones; some lines are empty or blank
+    files = {"big.txt": [f"line {i} " + "x" * (i % 90) if i % 7 else "" for i in range(3000)], "a.txt": ["", " ", "ü"], "b.txt": []}
+    for name, lines in files.items():
+        os.makedirs(f"{scratch_dir}/in", exist_ok=True)
+        with open(f"{scratch_dir}/in/{name}", "w") as out:
+            out.write("".join(f"{line}\n" for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(f"{scratch_dir}/in").rdd.getNumPartitions() > 5
+        for _ in range(2):
+            SJ.start_line_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/chk").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((os.path.basename(r.file_name), r.line_number, r.value) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert got == sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines) if line)

@@ -140,7 +140,9 @@ def test_marks_spare_reading_stored_keys(spark, scratch_dir, monkeypatch):
 
 
 def test_number_tokens_keep_their_spelling(spark):
-    payloads = ['{"symbol": 1.50, "date": 1e3, "time": 7}', '{"symbol": 2.0, "x": {"symbol": 2.00}, "symbol": 1.10}']
+    payloads = ['{"symbol": 1.50, "date": 1e3, "time": 7}', '{"symbol": 2.0, "x": {"symbol": 2.00}, "symbol": 1.10}',
+                '{"symbol": 1.50, "x": {"symbol": 1.5}}',
+                '{"a{": ["}", {"symbol": 1.5, "y": [{}]}], "symbol": 1.50, "x": [[{"symbol": 1.500}]]} {"symbol": 1.5}']
     records = spark.createDataFrame(list(enumerate(payloads)), "seq long, value string")
     got = [(r.symbol, r.date, r.time) for r in decode_quotes(records).orderBy("seq").collect()]
-    assert got == [("1.50", "1e3", "7"), ("1.10", None, None)]
+    assert got == [("1.50", "1e3", "7"), ("1.10", None, None), ("1.50", None, None), ("1.50", None, None)]
