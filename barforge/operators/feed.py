@@ -53,43 +53,44 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
-def fetch_feed(urls: DataFrame, timeout_s: float = FETCH_TIMEOUT_S, partitions: int | None = None) -> DataFrame:
+def fetch_feed(urls: DataFrame, timeout_s: float = FETCH_TIMEOUT_S, partitions: int | None = None,
+               at_once: int = 16, get=None) -> DataFrame:
     """GET each URL with a timeout; one response row per URL (status null when the fetch failed).
 
-    The URL table is spread over `partitions` tasks, so fetches run in parallel
-    across executors and no task holds more than its share. The fetch function
-    is defined here and uses only the standard library and pandas, so it ships
-    to the Python workers by value.
+    The URL table is spread over `partitions` tasks, and each task has up to `at_once` fetches
+    under way, so a slow host delays only its own symbols. `get(url, timeout_s)` gives (status,
+    text) in place of the default HTTP request. The default is defined here and uses only the
+    standard library, so it ships to the Python workers by value.
     """
-    def fetch(batches):
-        import datetime
+    def http_get(url, timeout):
         import urllib.error
         import urllib.request
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return getattr(resp, "status", None) or 200, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as e:
+            return e.code, None
+
+    def fetch(batches):
+        import datetime
+        from concurrent.futures import ThreadPoolExecutor
 
         import pandas as pd
 
-        for pdf in batches:
-            status, body, fetched, error = [], [], [], []
-            for url in pdf["url"]:
-                st, text, err = None, None, None
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        st = getattr(resp, "status", None) or 200
-                        text = resp.read().decode("utf-8", errors="replace")
-                except urllib.error.HTTPError as e:
-                    st, err = e.code, f"status {e.code}"
-                except Exception as e:  # a failed fetch skips this symbol only
-                    err = f"{type(e).__name__}: {e}"
-                status.append(st)
-                body.append(text)
-                error.append(err)
-                fetched.append(datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
-            out = pdf[["poller_id", "position", "symbol", "url"]].copy()
-            out["status"] = pd.array(status, dtype="Int32")
-            out["body"] = body
-            out["fetched_at"] = fetched
-            out["error"] = error
-            yield out
+        def one(url):
+            """(status, body, fetched_at, error) of one URL; a failed fetch skips its symbol only."""
+            try:
+                status, body = (get or http_get)(url, timeout_s)
+                error = None if body is not None else f"status {status}"
+            except Exception as e:
+                status, body, error = None, None, f"{type(e).__name__}: {e}"
+            return status, body, datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), error
+
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in batches:
+                found = pd.DataFrame(list(pool.map(one, pdf["url"])), columns=["status", "body", "fetched_at", "error"])
+                found["status"] = found["status"].astype("Int32")
+                yield pd.concat([pdf.reset_index(drop=True), found], axis=1)
 
     df = urls.select("poller_id", "position", "symbol", "url")
     if partitions:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barforge import session
 from barforge.config import MINUTE, TOPIC_TABLES
-from barforge.functions.times import day_of
+from barforge.functions.times import day_of, parse_iso_instant
 from barforge.operators import bars as B
 from barforge.operators import loader, serving
 from barforge.plans import catalog
@@ -84,58 +84,77 @@ def _pointers(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(name for st in fs.listStatus(pointers) if not (name := st.getPath().getName()).startswith("."))
 
 
+def _day_folders(spark: SparkSession, table_root: str) -> dict[str, str] | None:
+    """{day folder name: its path} of the current snapshot, or None before the first."""
+    names = _pointers(spark, table_root)
+    if not names:
+        return None
+    jvm = spark.sparkContext._jvm
+    fs, pointer = session.hadoop_fs(spark, f"{table_root.rstrip('/')}/_pointers/{names[-1]}")
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(pointer), "UTF-8"))
+    paths = list(iter(reader.readLine, None))
+    reader.close()
+    return {path.rsplit("/", 1)[1]: path for path in paths}
+
+
 def publish_snapshot(spark: SparkSession, df: DataFrame, table_root: str) -> str:
-    """Write `df` as a new snapshot of the table and make it current with one rename.
+    """Replace the days that `df` holds bars of, and make the result current with one rename.
 
-    Each publish adds an immutable pointer file with the next number; readers
-    follow the highest, so they see the old snapshot or the new one, never a
-    half-written table, and no pointer is ever rewritten in place. A table has
-    one writer at a time.
+    A snapshot is a small file that lists one folder a day; folders of other days are taken over
+    from the snapshot before. Readers follow the highest number, so they see the old snapshot
+    or the new one, never a half-written table, and nothing is rewritten in place. A table has
+    one writer at a time. Returns the folder of the written days.
     """
     root = table_root.rstrip("/")
-    snap = f"{root}/snapshot-{uuid.uuid4().hex}"
-    df.write.parquet(snap)
-    fs, _ = session.hadoop_fs(spark, root)
+    written = f"{root}/data-{uuid.uuid4().hex}"
+    serving.partition_by_day(df, written)
+    fs, folder = session.hadoop_fs(spark, written)
+    days = [d for st in fs.listStatus(folder) if (d := st.getPath().getName()).startswith(serving.PARTITION_COLUMN)]
+    paths = {**(_day_folders(spark, root) or {}), **{d: f"{written}/{d}" for d in days}}
     jvm = spark.sparkContext._jvm
     last = _pointers(spark, root)[-1:]
     name = f"{int(last[0].split('-')[0]) + 1 if last else 1:015d}-{uuid.uuid4().hex}"
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_pointers/.{name}.tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(snap.encode("utf-8")))
+    out.write(bytearray("".join(f"{p}\n" for _, p in sorted(paths.items())).encode("utf-8")))
     out.close()
     if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{root}/_pointers/{name}")):
-        raise RuntimeError(f"could not publish snapshot {snap}")
-    return snap
+        raise RuntimeError(f"could not publish snapshot {name}")
+    return written
 
 
-def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The current snapshot of a table written by `publish_snapshot`, or None."""
-    names = _pointers(spark, table_root)
-    if not names:
+def read_snapshot(spark: SparkSession, table_root: str, days: set[str] | None = None) -> DataFrame | None:
+    """The current snapshot of a table written by `publish_snapshot`, or None.
+
+    `days` names the day folders to read (`bar_date=2025-06-02`); without it all are read.
+    """
+    folders = _day_folders(spark, table_root)
+    if folders is None:
         return None
-    jvm = spark.sparkContext._jvm
-    fs, pointer = session.hadoop_fs(spark, f"{table_root.rstrip('/')}/_pointers/{names[-1]}")
-    stream = fs.open(pointer)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    path = reader.readLine()
-    reader.close()
-    return spark.read.schema(SERVED_BAR_SCHEMA).parquet(path)
+    paths = [path for day, path in folders.items() if days is None or day in days]
+    if not paths:
+        return spark.createDataFrame([], SERVED_BAR_SCHEMA)
+    return spark.read.schema(SERVED_BAR_SCHEMA).parquet(*paths)
+
+
+def upsert_bars(spark: SparkSession, table_root: str, fresh: DataFrame) -> None:
+    """Merge formatted bars into a snapshot table, reading and rewriting only the days they fall on."""
+    day = F.coalesce(day_of(parse_iso_instant(F.col("window_start"))).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    days = {f"{serving.PARTITION_COLUMN}={r.day}" for r in fresh.select(day.alias("day")).distinct().collect()}
+    publish_snapshot(spark, merge_bars(read_snapshot(spark, table_root, days), fresh), table_root)
 
 
 def upsert_minute_bars(spark: SparkSession, tables_dir: str, table_root: str | None = None,
                        now: Column | None = None) -> DataFrame:
     """Merge freshly computed closed 1-minute bars into the stored bar table.
 
-    The stored table is deduplicated first; the merged table is published as a
-    new snapshot and returned as read back.
+    A new table starts from the stored bars, one per key. Returns the merged table as read back.
     """
     from barforge.plans.jobs import admitted_bars
     root = table_root or session.work_dir(spark, "minute_bar_table")
     records, quotes = landed_normalized(spark, tables_dir)
-    fresh = B.format_bars(admitted_bars(records, quotes, MINUTE), MINUTE["label"], now)
-    current = read_snapshot(spark, root)
-    if current is None:
-        current = serving.dedup_served_bars(catalog.served_bars_1m(spark, tables_dir))
-    merged = merge_bars(current, fresh)
-    publish_snapshot(spark, merged, root)
+    fresh = session.land(spark, B.format_bars(admitted_bars(records, quotes, MINUTE), MINUTE["label"], now), "fresh_bars")
+    if read_snapshot(spark, root) is None:
+        publish_snapshot(spark, serving.dedup_served_bars(catalog.served_bars_1m(spark, tables_dir)), root)
+    upsert_bars(spark, root, fresh)
     return read_snapshot(spark, root)

@@ -189,3 +189,24 @@ def test_feed_to_minute_bars_follows_fetch_order(spark, sf_small):
            (r.open, r.high, r.low, r.close, r.volume_sum, r["count"], r.first_event_time_ms, r.last_event_time_ms)
            for r in jobs.feed_to_minute_bars(spark, sf_small).collect()}
     assert got == want
+
+
+def test_slow_fetches_of_one_task_overlap(spark):
+    import time
+
+    from barforge.operators.feed import fetch_feed
+
+    def slow(url, timeout):
+        time.sleep(0.5)
+        if url == "u7":
+            raise TimeoutError("too slow")
+        return (404, None) if url == "u8" else (200, url.upper())
+
+    urls = spark.range(40).coalesce(1).selectExpr("id as poller_id", "1 as position", "concat('s', id) as symbol", "concat('u', id) as url")
+    fetch_feed(urls.limit(1), get=slow).collect()  # starts the Python worker
+    start = time.time()
+    got = {r.symbol: r for r in fetch_feed(urls, get=slow).collect()}
+    assert time.time() - start < 10  # one after another they take 20 seconds
+    assert len(got) == 40 and got["s3"].body == "U3" and got["s3"].error is None
+    assert (got["s7"].status, got["s7"].error) == (None, "TimeoutError: too slow")
+    assert (got["s8"].status, got["s8"].body, got["s8"].error) == (404, None, "status 404")

@@ -48,7 +48,23 @@ def test_upsert_publishes_snapshots(spark, sf_small, scratch_dir):
     assert keys.count() == keys.distinct().count()
     second = tables.upsert_minute_bars(spark, sf_small, root, now=now)
     assert _same(first, second)
-    assert len([p for p in __import__("os").listdir(f"{root}/_pointers") if not p.startswith(".")]) == 2
+    # the stored bars, then one snapshot for each merge
+    assert len([p for p in __import__("os").listdir(f"{root}/_pointers") if not p.startswith(".")]) == 3
+
+
+def test_upsert_rewrites_only_the_days_it_touches(spark, scratch_dir):
+    def bars(*rows):
+        return spark.createDataFrame([(s, w, w, "1m", 1.0, 1.0, 1.0, c, 1, 1, None, 0, 0, "i") for s, w, c in rows], SERVED_BAR_SCHEMA)
+
+    one, two, odd = "2025-06-02T10:00:00Z", "2025-06-03T10:00:00Z", "not a time"
+    tables.publish_snapshot(spark, bars(("A", one, 1.0), ("A", two, 1.0), ("A", odd, 1.0)), scratch_dir)
+    before, old = tables._day_folders(spark, scratch_dir), tables.read_snapshot(spark, scratch_dir)
+    tables.upsert_bars(spark, scratch_dir, bars(("A", two, 2.0), ("B", two, 3.0), ("B", "2025-06-04T00:00:00Z", 4.0)))
+    after = tables._day_folders(spark, scratch_dir)
+    assert {d for d in after if before.get(d) == after[d]} == {"bar_date=2025-06-02", "bar_date=__HIVE_DEFAULT_PARTITION__"}
+    got = sorted((r.symbol, r.window_start, r.close) for r in tables.read_snapshot(spark, scratch_dir).collect())
+    assert got == [("A", one, 1.0), ("A", two, 2.0), ("A", odd, 1.0), ("B", two, 3.0), ("B", "2025-06-04T00:00:00Z", 4.0)]
+    assert old.count() == 3 and {r.close for r in old.collect()} == {1.0}  # a reader of the old snapshot is not disturbed
 
 
 def test_newest_snapshot_wins_whatever_the_clock(spark, scratch_dir, monkeypatch):
