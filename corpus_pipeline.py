@@ -8,41 +8,50 @@ from barforge.llm import mixing, near_duplicates, pieces, quality, secrets
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the surface rules and read like those people marked as good."""
+    """Documents that pass the surface rules and read like those people marked as good.
+
+    Null and empty texts are too short and go. Repeated rows are judged alike.
+    """
     trusted = quality.trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     rows = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
     return quality.judge(rows, quality.log_ratios(docs, trusted)).where("kept").select("_row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every near-duplicate group; rows that share its doc_id stay together."""
+    """The first document of every near-duplicate group.
+
+    Rows that share its doc_id stay together. Null and empty texts resemble nothing and stay, and
+    so do rows without a doc_id.
+    """
     gone = near_duplicates.group(docs).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the credentials masked that only their owner's texts hold."""
+    """All documents, with the credentials masked that only their owner's texts hold. Null texts stay null."""
     return secrets.mask_live(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
 
 
 def _mixed(docs: DataFrame) -> DataFrame:
-    """All documents in the order of the mix, with mix_order; equal documents give equal places."""
+    """(_row, mix_order): every row of `docs` whole, in the order of the mix; equal documents give equal places."""
     rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source")
-    return mixing.mix_order(rows, mixing.tempered_weights(docs)).orderBy("mix_order").select("_row.*", "mix_order")
+    return mixing.mix_order(rows, mixing.tempered_weights(docs)).orderBy("mix_order").select("_row", "mix_order")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the mix."""
-    return _mixed(docs).drop("mix_order")
+    """All documents in the order of the mix. Those without a source are mixed in as one source of their own."""
+    return _mixed(docs).select("_row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids and mix_order, their place in the mix.
 
     A table read from several files comes in any order, so the place is found again here
-    and kept as a column: sort by it to read the documents as mixed.
+    and kept as a column: sort by it to read the documents as mixed. Columns of the input named
+    mix_order, tokens or exact are replaced. Null and empty texts have no tokens.
     """
-    return pieces.encode(_mixed(docs), pieces.default_model())
+    placed = _mixed(docs).select("_row.*", F.col("mix_order").alias("_place")).drop("mix_order")
+    return pieces.encode(placed.withColumnRenamed("_place", "mix_order"), pieces.default_model())
 
 
 STAGES = [
