@@ -146,23 +146,24 @@ def mask_live(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """
     live = (scan(docs, repository, owner)
             .select("doc_id", "text_hash", F.filter("spans", lambda s: s["live"]).alias("spans"))
-            .where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
-    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+            .where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]))
+    doc, text = F.col("doc"), F.col("doc.text")
+    joined = docs.select(F.struct("*").alias("doc")).join(
+        live, doc["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash")), "left")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     cut = F.aggregate(
-        "_spans", start,
+        "spans", start,
         lambda a, s: F.struct(
             F.when(s["start"] >= a["at"], F.concat(
-                a["text"], F.substring(F.col("text"), a["at"] + 1, s["start"] - a["at"]), F.lit(MASK)))
+                a["text"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(MASK)))
             .otherwise(a["text"]).alias("text"),
             F.greatest(a["at"], s["end"]).alias("at")),
-        lambda a: F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
-    masked = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), cut).otherwise(F.col("text")))
+        lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))))
+    changed = {"text": F.coalesce("masked", text)}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast("long"))
-                                   .otherwise(F.col("n_chars")))
-    return masked.select(*docs.columns)
+        changed["n_chars"] = F.coalesce(F.length("masked").cast("long"), doc["n_chars"])
+    return joined.withColumn("masked", F.when(F.col("spans").isNotNull(), cut)).select(
+        *[changed.get(c, doc[c]).alias(c) for c in docs.columns])
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
