@@ -188,7 +188,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     vocabulary = telling_terms(docs.select("doc_id", "text").join(drawn, "doc_id"))
     counted = session.land(spark, term_counts(docs, vocabulary), "toxic_terms")
     holders = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    idf = np.array([np.log((1 + counted.count()) / (1 + holders.get(t, 0))) + 1 for t in range(len(vocabulary))])
+    texts = counted.count()
+    idf = np.array([np.log((1 + texts) / (1 + holders.get(t, 0))) + 1 for t in range(len(vocabulary))])
     examples = [(r.terms, r.counts, r.toxic, r.doc_id) for r in counted.join(drawn, "doc_id").collect()]
     index = spark.sparkContext.broadcast(ExampleIndex(examples, idf))
 
