@@ -64,8 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written to the shared folder."""
+    """Apply all stages to the documents table.
+
+    Each stage's result is written to the shared folder and stays there; what its operators
+    wrote on the way is deleted.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = session.land(spark, stage(spark, docs, sf_dir), f"pipeline_{name}")
+        with session.temporary_tables(spark):
+            docs = session.land(spark, stage(spark, docs, sf_dir), f"pipeline_{name}", keep=True)
     return docs
