@@ -7,6 +7,8 @@ machine-local folder by itself.
 """
 
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -76,14 +78,40 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def land(spark: SparkSession, df, name: str):
+_landed: ContextVar[list[str] | None] = ContextVar("landed", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the intermediate tables of the jobs that are called in this block when it ends.
+
+    A returned DataFrame may read such tables, so write or collect it inside the block:
+
+        with temporary_tables(spark):
+            jobs.admitted_minute_bars(spark, tables).write.parquet(target)
+    """
+    paths: list[str] = []
+    token = _landed.set(paths)
+    try:
+        yield
+    finally:
+        _landed.reset(token)
+        for path in paths:
+            fs, folder = hadoop_fs(spark, path)
+            fs.delete(folder, True)
+
+
+def land(spark: SparkSession, df, name: str, keep: bool = False):
     """Write `df` once as a Parquet table in the shared folder and return it read back.
 
     Jobs that read the same derived rows in several branches (decoded quotes read
     by a prefix scan, a window and a scalar subquery) land them first: the JSON is
     parsed once, each branch scans only the columns it needs, and a lost executor
-    recomputes from the table instead of from the raw records.
+    recomputes from the table instead of from the raw records. The table stays until
+    a surrounding `temporary_tables` block ends, or for good with `keep`.
     """
     path = work_dir(spark, name)
+    if not keep and (paths := _landed.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

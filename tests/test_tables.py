@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from barforge import session
 from barforge.plans import jobs, tables
 from barforge.schemas import SERVED_BAR_SCHEMA
 
@@ -82,3 +83,20 @@ def test_loader_writes_three_tables(spark, sf_small, scratch_dir):
     assert set(p.rsplit("/", 1)[1] for p in paths.values()) == {"eod_agg_1m", "eod_agg_daily", "eod_dlt"}
     assert _same(spark.read.parquet(paths["eod-agg-daily"]), jobs.loaded_daily_bars(spark, sf_small))
     assert _same(spark.read.parquet(paths["eod-dlt"]), jobs.loaded_dead_letters(spark, sf_small))
+
+
+def test_intermediate_tables_go_with_their_block(spark):
+    rows = spark.range(3)
+    before = session.land(spark, rows, "kept_before")
+    with session.temporary_tables(spark):
+        kept = session.land(spark, rows, "kept", keep=True)
+        with session.temporary_tables(spark):
+            inner = session.land(spark, rows, "inner")
+            assert inner.count() == 3
+        outer = session.land(spark, rows, "outer")
+        assert outer.count() == 3
+        gone = [df.inputFiles()[0] for df in (inner, outer)]
+    for path in gone:
+        fs, file = session.hadoop_fs(spark, path)
+        assert not fs.exists(file)
+    assert before.count() == kept.count() == 3
