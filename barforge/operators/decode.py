@@ -15,6 +15,8 @@ non-object, or the literal null makes the payload undecodable. Text after the
 object is ignored, and a repeated field keeps its last value.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,14 +99,35 @@ def materialize(df: DataFrame, columns: dict) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def with_decoded_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
+def object_entries(payload: Column) -> Column:
+    """(key, value) of an object's own fields as VARIANT, in order and with repeated names."""
+    return F.map_entries(F.from_json(payload, "map<string,variant>", _JSON_OPTIONS))
+
+
+def _any_case(payload: Column, parsed: Column) -> Column:
+    """The parsed fields, where a name that differs only in ASCII case stands in for an absent one."""
+    entries = object_entries(payload)
+
+    def chosen(name: str) -> Column:
+        own = F.filter(entries, lambda e: e["key"] == name)
+        alike = F.filter(entries, lambda e: F.translate(e["key"], ascii_uppercase, ascii_lowercase) == name)
+        found = F.when(F.size(own) > 0, own).otherwise(alike)
+        return F.get(found, F.size(found) - 1)["value"].alias(name)
+
+    return F.when(parsed.isNotNull(), F.struct(*[chosen(f) for f in schemas.QUOTE_FIELDS], parsed[_CORRUPT].alias(_CORRUPT)))
+
+
+def with_decoded_payload(records: DataFrame, value_col: str = "value", any_case: bool = False) -> DataFrame:
     """Add the ten quote fields (null when undecodable), `decoded` and `null_literal`.
 
     Four steps, each computed once per row: parse, token types, typed values,
-    then the verdict from the values and types.
+    then the verdict from the values and types. With `any_case`, field names may
+    differ from the declared ones in ASCII case.
     """
     parsed = materialize(records, {"_j": F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)})
     j = F.col("_j")
+    if any_case:
+        parsed = materialize(parsed, {"_j": _any_case(F.col(value_col), j)})
     typed = materialize(parsed, {f"_t_{n}": F.schema_of_variant(j[n]) for n in schemas.QUOTE_FIELDS})
     values, oks = {}, []
     for name in schemas.QUOTE_FIELDS:

@@ -29,8 +29,12 @@ def _reason(value: Column) -> Column:
 
 def with_validation(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode each record and add `reason`: the first failed rule, or null when valid."""
-    d = with_decoded_payload(records, value_col)
-    return materialize(d, {"reason": _reason(F.col(value_col))})
+    return judge(with_decoded_payload(records, value_col), value_col)
+
+
+def judge(decoded: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add `reason` to records whose payload is decoded."""
+    return materialize(decoded, {"reason": _reason(F.col(value_col))})
 
 
 def validate_quotes(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from barforge import session, sources
+from barforge import schemas, session, sources
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -13,6 +13,10 @@ def quote_records(spark: SparkSession, tables_dir: str):
     return session.spread(sources.read_quote_records(spark, table_path(tables_dir, "quote_records")))
 
 
+def poller_records(spark: SparkSession, tables_dir: str):
+    return session.spread(sources.read_table(spark, table_path(tables_dir, "poller_records"), schemas.POLLER_RECORD_SCHEMA))
+
+
 def topic_records(spark: SparkSession, tables_dir: str):
     return sources.read_topic_records(spark, table_path(tables_dir, "topic_records"))
 

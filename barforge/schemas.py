@@ -11,6 +11,9 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("record_ts", T.TimestampType()),
 ])
 
+# Raw records whose producers stamp the poller that sent them.
+POLLER_RECORD_SCHEMA = T.StructType([*RECORD_SCHEMA, T.StructField("poller_id", T.LongType())])
+
 # Records of the three output topics as a loader reads them.
 TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
