@@ -104,6 +104,26 @@ def object_entries(payload: Column) -> Column:
     return F.map_entries(F.from_json(payload, "map<string,variant>", _JSON_OPTIONS))
 
 
+def object_types(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """Records that hold one JSON object, with `fields`: the name and JSON type of each of its own fields.
+
+    A repeated name has its last value's type.
+    """
+    parsed = materialize(records, {"_j": F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)}).where(
+        F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & ~F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False)))
+    e = F.col("_entries")
+    entries = materialize(parsed.drop("_j"), {"_entries": object_entries(F.col(value_col))})
+
+    def kind(v: Column) -> Column:
+        t = F.coalesce(F.schema_of_variant(v), F.lit("VOID"))
+        return (F.when(t == "STRING", "string").when(_is_number(t), "number").when(t == "BOOLEAN", "boolean")
+                .when(t == "VOID", "null").when(t.startswith("ARRAY"), "array").otherwise("object"))
+
+    last = F.filter(e, lambda x, i: ~F.exists(F.slice(e, i + 2, F.size(e)), lambda y: y["key"] == x["key"]))
+    return entries.withColumn("fields", F.transform(last, lambda x: F.struct(x["key"].alias("field"), kind(x["value"]).alias("type")))) \
+        .drop("_entries")
+
+
 def _any_case(payload: Column, parsed: Column) -> Column:
     """The parsed fields, where a name that differs only in ASCII case stands in for an absent one."""
     entries = object_entries(payload)

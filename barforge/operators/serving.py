@@ -175,3 +175,28 @@ def series_where(stored: DataFrame, condition: Column, value: str) -> DataFrame:
     return (stored.where(condition)
             .select(_start_ts().alias("time"), F.col(value).alias("value"))
             .orderBy("time"))
+
+
+def dashboard_panels(stored: DataFrame, k: int = TOP_K) -> DataFrame:
+    """All four dashboard panels in one table: panel, symbol, time and value.
+
+    `close` and `volume` have a row for each bar; `top_volumes` and `top_movers` rank the symbols
+    of the latest day, at whose start they are timed. Sums are exact, and a change that isn't
+    finite is null.
+    """
+    def panel(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("panel"), value.cast("double").alias("value"))
+
+    lines = stored.select("symbol", _start_ts().alias("time"), F.inline(F.array(
+        panel("close", F.col("close")), panel("volume", F.col("volume_sum")))))
+    latest = latest_day_bars(stored)
+    day = F.timestamp_micros(F.unix_date(latest_day_value(stored)) * F.lit(86_400_000_000))
+    change = F.col("pct_change")
+    ranked = {"top_volumes": latest.groupBy("symbol").agg(F.sum(F.col("volume_sum").cast("decimal(38,0)")).alias("value")),
+              "top_movers": _movers_per_symbol(latest, ["symbol"]).select(
+                  "symbol", F.when(F.abs(change) < float("inf"), change).alias("value"))}
+    out = lines.select("panel", "symbol", "time", "value")
+    for name, rows in ranked.items():
+        best = rows.orderBy(F.desc_nulls_last("value"), "symbol").limit(k)
+        out = out.union(best.select(F.lit(name), "symbol", day, F.col("value").cast("double")))
+    return out

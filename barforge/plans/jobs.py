@@ -114,15 +114,15 @@ def closed_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _closed(spark, tables_dir, DAY)
 
 
-def admitted_bars(records: DataFrame, quotes: DataFrame, spec: dict) -> DataFrame:
+def admitted_bars(records: DataFrame, quotes: DataFrame, spec: dict, basis: str = "event") -> DataFrame:
     """Bars as the stream emits them: late rows dropped, closed windows only.
 
     `quotes` is read several times (prefix scan, marking, final stream time); pass landed quotes (`landed_normalized`) so the payloads are decoded once.
     """
-    marked = lateness.mark_late(quotes, (spec,))
+    marked = lateness.mark_late(quotes, (spec,), basis)
     kept = marked.where(~F.col(f"late_{spec['label']}"))
     bar_rows = B.ohlcv(kept, spec["size_ms"])
-    return B.closed_bars(bar_rows, B.final_stream_time(quotes), spec["grace_ms"])
+    return B.closed_bars(bar_rows, B.final_stream_time(quotes, basis), spec["grace_ms"])
 
 
 def admitted_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from barforge import session
-from barforge.config import DAY, MINUTE
+from barforge.config import DAY, MINUTE, MINUTE_MS
 from barforge.functions.times import day_of, instant_ms, parse_iso_instant, window_start_of
 from barforge.operators import feed, lateness, serving
+from barforge.operators.decode import object_types
 from barforge.plans import catalog
 from barforge.plans.quotes import landed_normalized, load_normalized
 
@@ -99,3 +100,54 @@ def grace_tradeoff(spark: SparkSession, tables_dir: str, graces=GRACE_MINUTES) -
         table = bars.agg(rows.alias("rows")).select(F.lit(spec["label"]).alias("window_label"), F.inline("rows"))
         out = table if out is None else out.union(table)
     return out
+
+
+def payload_format_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field names and JSON types that the payloads carry each day, as counts and shares of the day's objects."""
+    once = catalog.quote_records(spark, tables_dir).dropDuplicates(["seq"])
+    fields = object_types(once).select(day_of(F.col("record_ts")).alias("day"), F.posexplode_outer("fields").alias("at", "f"))
+    counts = fields.groupBy("day", "f.field", "f.type").agg(
+        F.count("*").alias("records"), F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("objects"))
+    share = F.col("records") / F.sum("objects").over(Window.partitionBy("day"))
+    return counts.withColumn("share", share).where("field is not null").select("day", "field", "type", "records", "share")
+
+
+def symbol_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: daily volatility, beta against the mean of all symbols, and the deepest fall from a high."""
+    days = serving.served_daily_rollup(catalog.served_bars_1m(spark, tables_dir)).where((F.col("close") > 0) & (F.col("close") < float("inf")))
+    order = Window.partitionBy("symbol").orderBy("day")
+    daily = days.select("symbol", "day", (F.col("close") / F.lag("close").over(order) - 1).alias("r"),
+                        (1 - F.col("close") / F.max("close").over(order)).alias("fall"))
+    market = daily.groupBy("day").agg(F.avg("r").alias("m"))
+    many = F.count("r") > 1
+    spread = F.var_samp(F.when(F.col("r").isNotNull(), F.col("m")))
+    return daily.join(market, "day").groupBy("symbol").agg(
+        F.count("r").alias("returns"), F.when(many, F.stddev_samp("r")).alias("volatility"),
+        F.when(many & (spread > 0), F.covar_samp("r", "m") / spread).alias("beta"), F.max("fall").alias("max_drawdown"))
+
+
+def price_gaps(quotes: DataFrame, within_ms: int = 15 * MINUTE_MS) -> DataFrame:
+    """How far each source's closes lie from every other source's latest one, per symbol.
+
+    A quote's partner is at most `within_ms` older, so time is cut into ranges of that width, and a
+    quote can be a partner in its own range and the next. No task orders more than one range of a symbol.
+    """
+    span, t = F.floor(F.col("t") / within_ms), F.col("t")
+    priced = (quotes.dropDuplicates(["seq"]).where((F.col("close") > 0) & (F.col("close") < float("inf")))
+              .select("symbol", "source", "seq", F.col("event_time_ms").alias("t"), "close").withColumn("span", span))
+    partners = priced.select("symbol", F.col("source").alias("other_source"), F.explode(F.array("span", F.col("span") + 1)).alias("span"),
+                             "t", "seq", F.struct("t", "close").alias("partner"))
+    asking = priced.join(partners.select("symbol", "other_source", "span").distinct(), ["symbol", "span"]).where("other_source <> source")
+    # partners of the same moment come first, so that they count whenever they arrived
+    order = Window.partitionBy("symbol", "other_source", "span").orderBy("t", F.col("partner").isNull(), "seq")
+    found = (asking.unionByName(partners, allowMissingColumns=True)
+             .withColumn("found", F.last("partner", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+             .where(F.col("partner").isNull() & (t - F.col("found.t") <= within_ms)))
+    gap = (F.col("close") - F.col("found.close")) / F.col("found.close") * 100
+    return found.groupBy("symbol", "source", "other_source").agg(
+        F.count("*").alias("comparisons"), F.avg(gap).alias("mean_gap_pct"), F.max(F.abs(gap)).alias("max_gap_pct"))
+
+
+def source_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`price_gaps` of the quote topic."""
+    return price_gaps(load_normalized(spark, tables_dir)[1])
