@@ -3,9 +3,10 @@
 Every window of a fixed length has one anchor, the sub-slice of smallest hash inside
 it, and equal windows have equal anchors at equal offsets. Neighbouring windows mostly
 share an anchor, so a text is a short list of runs, and two windows can only be equal
-if their runs' anchors are. Runs with the same whole content form one class; where an
-anchor has several classes, one segment of each goes to the shard that the anchor
-names, and an index of that shard tells which windows the segments share.
+if their runs' anchors are. Runs with the same whole content form one class. The first
+and the last copy of each class go as segments to the shard that their anchor names,
+and an index of that shard tells which windows the segments share; what holds for the
+last copy holds for all copies after the first.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,19 @@ from barforge.llm.slices import BASE, Slices, byte_symbols, chunks, hashed_words
 SHARD_SYMBOLS = 1_000_000
 # An anchor with more classes than this would make its shard too large; see `_crowded`.
 CROWD = 1_000
+SEGMENT = "anchor long, content long, copies long, least long, id long"
+
+
+def join_uneven(rows: DataFrame, keyed: DataFrame, on: list[str]) -> DataFrame:
+    """Join stored `rows` to `keyed`, one row a key, whose `n` says how many of the rows have that key.
+
+    One key may hold a third of the rows. Fewer than 1,000 keys can hold over a thousandth
+    of them each, so those keys are broadcast and their rows stay where they are.
+    """
+    common = F.col("n") > rows.count() / 1_000
+    few = F.broadcast(keyed.where(common))
+    rest = rows.join(few.select(*on), on, "left_anti").join(keyed.where(~common), on)
+    return rows.join(few, on).unionByName(rest)
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -90,22 +104,27 @@ class Repeats:
         texts = keyed(docs)
         found = session.land(spark, texts.mapInPandas(
             self._runs, "id long, text_hash long, start int, windows int, anchor long, content long"), "repeat_runs")
-        often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-        shared = session.land(spark, found.join(often, "anchor"), "repeat_shared")
+        often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        shared = session.land(spark, join_uneven(found, often, ["anchor"]).drop("n"), "repeat_shared")
+        run = F.struct("id", "text_hash", "start", "windows")
         classes = session.land(spark, shared.groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "start", "windows")).alias("first")), "repeat_classes")
-        mixed = classes.join(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "anchor")
-        wanted = mixed.groupBy("first.id", "first.text_hash").agg(F.collect_list(F.struct(
-            "anchor", "content", "kinds", "first.start", "first.windows")).alias("wanted"))
+            F.count("*").alias("copies"), F.min(run).alias("first"), F.max(run).alias("last")), "repeat_classes")
+        kinds = classes.groupBy("anchor").agg(F.count("*").alias("n"))
+        ends = F.when(F.col("copies") > 1, F.array("first", "last")).otherwise(F.array("first"))
+        wanted = (join_uneven(classes, kinds, ["anchor"]).withColumn("end", F.explode(ends))
+                  .groupBy("end.id", "end.text_hash").agg(F.collect_list(F.struct(
+                      "anchor", "content", "copies", F.col("first.id").alias("least"), F.col("n").alias("kinds"),
+                      "end.start", "end.windows")).alias("wanted")))
         segments = session.land(spark, texts.join(wanted, ["id", "text_hash"]).mapInPandas(
-            self._segments, "anchor long, content long, kinds long, id long, data binary"), "repeat_segments")
-        common = self._indexed(segments.where(F.col("kinds") <= self.crowd)).union(
-            self._crowded(segments.where(F.col("kinds") > self.crowd)))
-        common = common.groupBy("anchor", "content").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
-        whole = F.col("id") > F.col("first.id") if self.later else F.col("copies") > 1
-        parts = F.when(whole, F.array(F.struct(F.lit(0).alias("from"), F.col("windows").alias("to")))).otherwise(F.col("parts"))
-        return (shared.join(classes, ["anchor", "content"]).join(common, ["anchor", "content"], "left")
-                .select("id", "text_hash", "start", F.explode(parts).alias("p"))
+            self._segments, f"{SEGMENT}, kinds long, data binary"), "repeat_segments")
+        part, later = F.struct("from", "to"), F.col("id") > F.col("least")
+        common = session.land(spark, self._indexed(segments.where(F.col("kinds") <= self.crowd)).union(
+            self._crowded(segments.where(F.col("kinds") > self.crowd))).groupBy("anchor", "content").agg(
+                F.max("copies").alias("n"), F.max("least").alias("least"),
+                F.collect_set(F.when(~later, part)).alias("in_first"), F.collect_set(F.when(later, part)).alias("in_later")),
+            "repeat_common")
+        return (join_uneven(shared, common, ["anchor", "content"])
+                .select("id", "text_hash", "start", F.explode(F.when(later, F.col("in_later")).otherwise(F.col("in_first"))).alias("p"))
                 .groupBy("id", "text_hash").agg(F.collect_list(F.struct(
                     (F.col("start") + F.col("p.from")).alias("from"),
                     (F.col("start") + F.col("p.to") + self.window - 1).alias("to"))).alias("ranges")))
@@ -125,8 +144,8 @@ class Repeats:
                 starts = [w["start"] for w in wanted]
                 ends = [w["start"] + w["windows"] + self.window - 1 for w in wanted]
                 parts = self.cut(text.encode(errors="surrogatepass"), starts, ends)
-                out += [(w["anchor"], w["content"], w["kinds"], i, part) for w, part in zip(wanted, parts)]
-            yield pd.DataFrame(out, columns=["anchor", "content", "kinds", "id", "data"])
+                out += [(w["anchor"], w["content"], w["copies"], w["least"], i, w["kinds"], part) for w, part in zip(wanted, parts)]
+            yield pd.DataFrame(out, columns=["anchor", "content", "copies", "least", "id", "kinds", "data"])
 
     def _indexed(self, segments: DataFrame) -> DataFrame:
         """Window offsets that segments of one shard share; shards are cut to a size, not a number."""
@@ -137,11 +156,11 @@ class Repeats:
             hit = np.flatnonzero(np.diff(np.concatenate([[0], self.index(
                 symbols, begins, frame["id"].to_numpy(), self.window).astype(np.int8), [0]])))
             owner = np.searchsorted(begins, hit[::2], "right") - 1
-            return pd.DataFrame({"anchor": frame["anchor"].to_numpy()[owner], "content": frame["content"].to_numpy()[owner],
-                                 "from": hit[::2] - begins[owner], "to": hit[1::2] - begins[owner]})
+            return frame[["anchor", "content", "copies", "least", "id"]].iloc[owner].assign(
+                **{"from": hit[::2] - begins[owner], "to": hit[1::2] - begins[owner]})
 
         shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_SYMBOLS + 1))
-        return segments.groupBy(shard.alias("shard")).applyInPandas(each, "anchor long, content long, from int, to int")
+        return segments.groupBy(shard.alias("shard")).applyInPandas(each, f"{SEGMENT}, from int, to int")
 
     def _crowded(self, segments: DataFrame) -> DataFrame:
         """The same for anchors with very many classes: their windows meet by hash, one group a window."""
@@ -151,13 +170,14 @@ class Repeats:
                     symbols, _ = self.symbols([row.data])
                     at = np.arange(len(symbols) - self.window + 1)
                     a, b = (Slices(x).hash(at, at + self.window).view(np.int64) for x in (symbols, mix(symbols ^ BASE)))
-                    yield pd.DataFrame({"a": a, "b": b, "anchor": row.anchor, "content": row.content, "id": row.id, "from": at})
+                    yield pd.DataFrame({"a": a, "b": b, "anchor": row.anchor, "content": row.content, "copies": row.copies,
+                                        "least": row.least, "id": row.id, "from": at})
 
-        windows = segments.mapInPandas(each, "a long, b long, anchor long, content long, id long, from int")
-        met = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
+        windows = segments.mapInPandas(each, f"a long, b long, {SEGMENT}, from int")
+        met = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("id").alias("lowest")).where("n > 1")
         hit = windows.join(met, ["a", "b"])
-        return (hit.where("least < id") if self.later else hit).select(
-            "anchor", "content", "from", (F.col("from") + 1).alias("to"))
+        return (hit.where("lowest < id") if self.later else hit).select(
+            "anchor", "content", "copies", "least", "id", "from", (F.col("from") + 1).alias("to"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

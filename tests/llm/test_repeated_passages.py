@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from barforge.llm import passage_dedup, suffix_dedup
+from barforge.llm.repeats import join_uneven
 
 
 def texts():
@@ -54,6 +55,21 @@ def test_words_equal_brute_force(make_docs, odd_rows, crowd):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@pytest.mark.parametrize("module, index, remove", [
+    (suffix_dedup, "shared_windows", suffix_dedup.remove_repeats), (passage_dedup, "earlier_windows", passage_dedup.remove_passages)])
+def test_only_the_index_finds_repeats(make_docs, monkeypatch, module, index, remove):
+    docs = make_docs(texts())
+    assert remove(docs, 40, 12).where("n_removed > 0").count() > 0
+    monkeypatch.setattr(module, index, lambda symbols, *_: np.zeros(len(symbols), bool))
+    assert remove(docs, 40, 12).where("n_removed > 0").count() == 0
+
+
+def test_uneven_join_equals_a_plain_one(spark):
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id div 4) as k", "id")
+    keyed = rows.groupBy("k").count().withColumnRenamed("count", "n").where("k % 5 = 0")
+    assert sorted(join_uneven(rows, keyed, ["k"]).collect()) == sorted(rows.join(keyed, "k").collect())
+
+
 def test_suffix_order():
     rng = np.random.default_rng(1)
     for _ in range(50):
