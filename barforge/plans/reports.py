@@ -52,24 +52,36 @@ def gapless_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("symbol", F.col("_at").alias("minute"), *prices, *counts, filled.alias("filled"))
 
 
+def outages(fetches: DataFrame) -> DataFrame:
+    """Every unbroken run of failures in (poller_id, response_id, t, reason) rows; a null reason is a usable fetch.
+
+    Usable fetches are counted hour by hour, and each hour starts from the count of those before
+    it, so no task orders the whole history of a poller.
+    """
+    usable, hour = F.col("reason").isNull(), F.floor(F.unix_micros("t") / 3_600_000_000)
+    placed = fetches.withColumn("hour", hour)
+    hours = placed.groupBy("poller_id", "hour").agg(F.count_if(usable).alias("n"))
+    before = hours.select("poller_id", "hour", (F.sum("n").over(
+        Window.partitionBy("poller_id").orderBy("hour")) - F.col("n")).alias("before"))
+    in_hour = Window.partitionBy("poller_id", "hour").orderBy("t", "response_id")
+    # failures share the number of usable fetches before them, and the next usable one ends their run
+    number = F.col("before") + F.sum(usable.cast("int")).over(in_hour) - usable.cast("int")
+    failed_at = F.when(~usable, F.col("t"))
+    return (placed.join(before, ["poller_id", "hour"]).withColumn("run", number).groupBy("poller_id", "run")
+            .agg(F.min_by("response_id", F.when(~usable, F.struct("t", "response_id"))).alias("first_response_id"),
+                 F.min(failed_at).alias("failed_from"), F.max(failed_at).alias("failed_until"),
+                 F.min(F.when(usable, F.col("t"))).alias("recovered_at"),
+                 F.count("reason").alias("failures"), F.array_sort(F.collect_set("reason")).alias("reasons"))
+            .where("failures > 0").drop("run"))
+
+
 def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unbroken run of fetches without a usable quote, per poller."""
     responses = catalog.feed_responses(spark, tables_dir)
     digits = F.rpad(F.regexp_extract("fetched_at", r"\.([0-9]+)", 1), 6, "0")
     micros = instant_ms(F.col("fetched_at")) * 1000 + F.substring(digits, 4, 3).try_cast("long")
-    told = (feed.with_feed_quote(responses).select("poller_id", "response_id", "reason", F.timestamp_micros(micros).alias("t"))
-            .where("t is not null"))
-    order = Window.partitionBy("poller_id").orderBy("t", "response_id")
-    usable = F.col("reason").isNull()
-    # a usable response opens a group that its following failures share
-    groups = (told.withColumn("g", F.sum(usable.cast("int")).over(order)).groupBy("poller_id", "g")
-              .agg(F.min(F.when(usable, F.col("t"))).alias("usable_at"),
-                   F.min_by("response_id", F.when(~usable, F.struct("t", "response_id"))).alias("first_response_id"),
-                   F.min(F.when(~usable, F.col("t"))).alias("failed_from"), F.max(F.when(~usable, F.col("t"))).alias("failed_until"),
-                   F.count("reason").alias("failures"), F.array_sort(F.collect_set("reason")).alias("reasons")))
-    after = F.lead("usable_at").over(Window.partitionBy("poller_id").orderBy("g"))
-    return groups.withColumn("recovered_at", after).where("failures > 0").select(
-        "poller_id", "first_response_id", "failed_from", "failed_until", "recovered_at", "failures", "reasons")
+    return outages(feed.with_feed_quote(responses).select(
+        "poller_id", "response_id", "reason", F.timestamp_micros(micros).alias("t")).where("t is not null"))
 
 
 def late_quote_causes(spark: SparkSession, tables_dir: str) -> DataFrame:

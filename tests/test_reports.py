@@ -1,6 +1,7 @@
 """Reports over the feed and the stream: laws that must hold on the tables with odd rows."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,27 @@ def test_outages_count_every_failure(spark, odd_dir):
     assert failures == timed.count()
 
 
+def test_outages_run_on_over_hours(spark):
+    """Made-up fetches of two pollers, many at the same moment, against a plain loop."""
+    rng = random.Random(4)
+    rows = sorted((p, rng.randrange(0, 90_000, 600), i, rng.choice([None, "no_close", "empty", "empty"]))
+                  for i, p in enumerate([1, 2] * 150))
+    want, run = [], None
+    for p, t, i, reason in rows + [(None, None, None, None)]:
+        if run and (reason is None or p != run[0]):
+            want.append((run[0], run[1], run[2], run[3], t if p == run[0] else None, run[4], sorted(run[5])))
+            run = None
+        if reason:
+            run = run or [p, i, t, t, 0, set()]
+            run[3], run[4] = t, run[4] + 1
+            run[5].add(reason)
+    fetches = spark.createDataFrame([(p, i, t, r) for p, t, i, r in rows], "poller_id long, response_id long, s long, reason string")
+    got = reports.outages(fetches.select("poller_id", "response_id", "reason", F.timestamp_seconds("s").alias("t")))
+    seconds = [F.unix_seconds(c).alias(c) for c in ("failed_from", "failed_until", "recovered_at")]
+    got = got.select("poller_id", "first_response_id", *seconds, "failures", "reasons").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_causes_and_graces_agree_with_late_quotes(spark, odd_dir):
     late = jobs.late_quotes_1m(spark, odd_dir).count()
     assert reports.late_quote_causes(spark, odd_dir).agg(F.sum("late_quotes")).first()[0] == late
