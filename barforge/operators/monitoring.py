@@ -112,7 +112,8 @@ def approx_top_volumes(quotes: DataFrame, k: int = 10, capacity: int = 1000) ->
     non-positive counters are dropped. Summaries merge by adding counters, so a
     `groupBy(symbol)` over at most partitions x capacity rows combines them.
     For every symbol, est_volume <= true volume <= est_volume + max_error, where
-    max_error is the sum of what the partitions subtracted.
+    max_error is the sum of what the partitions subtracted. Both are doubles, as
+    summed volumes may pass the 64-bit range.
     """
     if capacity < k:
         raise ValueError("capacity must be at least k")
@@ -139,8 +140,7 @@ def approx_top_volumes(quotes: DataFrame, k: int = 10, capacity: int = 1000) ->
     return (summaries.where(F.col("symbol").isNotNull())
             .groupBy("symbol").agg(F.sum("weight").alias("weight"))
             .orderBy(F.desc("weight"), F.asc("symbol")).limit(k)
-            .select("symbol", F.col("weight").cast("long").alias("est_volume"),
-                    max_error.cast("long").alias("max_error")))
+            .select("symbol", F.col("weight").alias("est_volume"), max_error.alias("max_error")))
 
 
 def dead_letter_rates(validated: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def test_approx_top_volumes_bounds(spark, sf_small):
             assert all(r.max_error == 0 for r in got)
 
 
+def test_approx_top_volumes_may_pass_64_bits(spark):
+    quotes = spark.createDataFrame([("A", 2 ** 62)] * 5 + [("B", 7)], "symbol string, volume long")
+    got = monitoring.approx_top_volumes(quotes, k=2).collect()
+    assert [(r.symbol, r.est_volume, r.max_error) for r in got] == [("A", 5.0 * 2 ** 62, 0.0), ("B", 7.0, 0.0)]
+
+
 def test_approx_symbols_per_day_close_to_exact(spark, sf_small):
     from barforge.functions.times import day_of
     from barforge.operators.clock import window_ts
