@@ -6,9 +6,10 @@ stream time before every row: the greatest window timestamp among all earlier
 rows, over all symbols and partitions. Each micro-batch therefore runs in
 `foreachBatch`:
 
-1. normalize the batch and compute each row's stream time with the distributed
-   prefix scan of `lateness.with_stream_time`, seeded with the clock carried
-   over from the previous batch;
+1. normalize the batch and find the stream time that its own earlier rows give each
+   row, with the distributed prefix scan of `lateness.with_stream_time`; every series
+   that is fed from the batch shares it, and adds the clock carried over from the
+   previous batch;
 2. write the late rows to a side output;
 3. fold the admitted rows into the open windows carried over as partial bars
    (`min_by`/`max_by` keyed by seq, so partials merge exactly);
@@ -86,6 +87,13 @@ def merge_partials(partials: DataFrame) -> DataFrame:
             .select(*PARTIAL_SCHEMA.fieldNames()))
 
 
+def timed_quotes(quotes: DataFrame, basis: str = "event", range_width: int = lateness.RANGE_WIDTH) -> DataFrame:
+    """What bars need of a batch's quotes, with `window_ts` and the `stream_time` of the batch's earlier rows."""
+    placed = quotes.select("seq", "symbol", "open", "high", "low", "close", "volume", "source", "event_time_ms",
+                           window_ts(basis).alias("window_ts"))
+    return lateness.with_stream_time(placed, range_width=range_width)
+
+
 class ExactBarStream:
     """`foreachBatch` handler emitting each closed bar once under the exact lateness rule."""
 
@@ -132,9 +140,11 @@ class ExactBarStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # decoded once per batch: the prefix scan reads the quotes in several branches
         quotes = normalized_quotes(batch).persist()
+        timed = timed_quotes(quotes, self.basis, self.range_width).persist()
         try:
-            self.take(quotes, batch_id)
+            self.take(timed, batch_id)
         finally:
+            timed.unpersist()
             quotes.unpersist()
 
     def _is_done(self, spark: SparkSession, batch_id: int) -> bool:
@@ -144,50 +154,44 @@ class ExactBarStream:
         return fs.exists(mark)
 
     def take(self, quotes: DataFrame, batch_id: int) -> None:
-        """Add a batch of normalized quotes; one that is already done changes nothing."""
+        """Add a batch of `timed_quotes`; one that is already done changes nothing."""
         spark = quotes.sparkSession
         if self._is_done(spark, batch_id):
             return
         spec, label = self.spec, self.spec["label"]
         opened, clock = self._previous(spark, batch_id)
-        quotes = quotes.withColumn("window_ts", window_ts(self.basis))
         batch_max = quotes.agg(F.max(F.unix_micros("window_ts"))).first()[0]
-        seed = F.timestamp_micros(F.lit(clock)) if clock is not None else None
-        marked = lateness.mark_late(quotes, (spec,), self.basis, initial_stream_time=seed,
-                                    range_width=self.range_width)
-        marked = marked.persist()
+        if clock is not None:
+            quotes = quotes.withColumn("stream_time", F.greatest("stream_time", F.timestamp_micros(F.lit(clock))))
+        is_late = lateness.late_condition(spec)
+        times = [t for t in (clock, batch_max) if t is not None]
+        new_clock = max(times) if times else None
+        if self.late_path:
+            late = quotes.where(is_late).select(
+                "seq", "symbol", window_start_of(F.col("window_ts"), spec["size_ms"]).alias("window_start"),
+                "stream_time")
+            late.write.mode("overwrite").parquet(f"{self.late_path}/batch_id={batch_id}")
+        merged = merge_partials(opened.unionByName(partial_bars(quotes.where(~is_late), spec["size_ms"]))).persist()
         try:
-            times = [t for t in (clock, batch_max) if t is not None]
-            new_clock = max(times) if times else None
-            if self.late_path:
-                late = marked.where(F.col(f"late_{label}")).select(
-                    "seq", "symbol", window_start_of(F.col("window_ts"), spec["size_ms"]).alias("window_start"),
-                    "stream_time")
-                late.write.mode("overwrite").parquet(f"{self.late_path}/batch_id={batch_id}")
-            admitted = marked.where(~F.col(f"late_{label}"))
-            merged = merge_partials(opened.unionByName(partial_bars(admitted, spec["size_ms"]))).persist()
-            try:
-                interval = F.expr(f"INTERVAL {spec['size_ms'] + spec['grace_ms']} MILLISECONDS")
-                if new_clock is not None:
-                    is_closed = F.col("window_start") + interval <= F.timestamp_micros(F.lit(new_clock))
-                else:
-                    is_closed = F.lit(False)
-                closed = merged.where(is_closed).withColumn(
-                    "window_end", F.col("window_start") + F.expr(f"INTERVAL {spec['size_ms']} MILLISECONDS"))
-                if self.output_path:
-                    (format_bars(closed, label).write.mode("overwrite")
-                     .parquet(f"{self.output_path}/batch_id={batch_id}"))
-                if self.topic:
-                    sinks.write_bars(format_bars(closed, label), **self.topic, batch_id=batch_id)
-                merged.where(~is_closed).write.mode("overwrite").parquet(self._open_path(batch_id))
-                spark.createDataFrame([(new_clock,)], CLOCK_SCHEMA).write.mode("overwrite") \
-                    .parquet(self._clock_path(batch_id))
-                self._written.add(batch_id)
-                self._prune(spark, batch_id)
-            finally:
-                merged.unpersist()
+            interval = F.expr(f"INTERVAL {spec['size_ms'] + spec['grace_ms']} MILLISECONDS")
+            if new_clock is not None:
+                is_closed = F.col("window_start") + interval <= F.timestamp_micros(F.lit(new_clock))
+            else:
+                is_closed = F.lit(False)
+            closed = merged.where(is_closed).withColumn(
+                "window_end", F.col("window_start") + F.expr(f"INTERVAL {spec['size_ms']} MILLISECONDS"))
+            if self.output_path:
+                (format_bars(closed, label).write.mode("overwrite")
+                 .parquet(f"{self.output_path}/batch_id={batch_id}"))
+            if self.topic:
+                sinks.write_bars(format_bars(closed, label), **self.topic, batch_id=batch_id)
+            merged.where(~is_closed).write.mode("overwrite").parquet(self._open_path(batch_id))
+            spark.createDataFrame([(new_clock,)], CLOCK_SCHEMA).write.mode("overwrite") \
+                .parquet(self._clock_path(batch_id))
+            self._written.add(batch_id)
+            self._prune(spark, batch_id)
         finally:
-            marked.unpersist()
+            merged.unpersist()
 
 
 def start_bar_stream(records: DataFrame, spec: dict, output_path: str | None, checkpoint_path: str,

@@ -12,17 +12,17 @@ from barforge.config import DAILY_TOPIC, DAY, DEAD_LETTER_TOPIC, MINUTE, MINUTE_
 from barforge.operators.normalize import normalize_quotes
 from barforge.operators.validate import split_judged, with_validation
 from barforge.sources import sinks, stream_quote_records
-from barforge.streaming.bars import ExactBarStream
+from barforge.streaming.bars import ExactBarStream, timed_quotes
 
 
 class Aggregator:
-    """`foreachBatch` handler: decodes a batch once, then gives its dead letters and quotes to the outputs.
+    """`foreachBatch` handler: decodes and times a batch once, then gives its dead letters and quotes to the outputs.
 
-    `dead_letters` takes (rows, batch_id) and must bear being called again with the same batch.
+    All series place quotes by the same `basis`. `dead_letters` takes (rows, batch_id) and must bear being called again with the same batch.
     """
 
-    def __init__(self, series: list[ExactBarStream], dead_letters):
-        self.series, self.dead_letters = series, dead_letters
+    def __init__(self, series: list[ExactBarStream], dead_letters, basis: str = "event"):
+        self.series, self.dead_letters, self.basis = series, dead_letters, basis
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         judged = with_validation(batch)
@@ -30,11 +30,13 @@ class Aggregator:
         judged = judged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         valid, dead = split_judged(judged)
         quotes = normalize_quotes(valid).persist()
+        timed = timed_quotes(quotes, self.basis).persist()
         try:
             self.dead_letters(dead, batch_id)
             for series in self.series:
-                series.take(quotes, batch_id)
+                series.take(timed, batch_id)
         finally:
+            timed.unpersist()
             quotes.unpersist()
             judged.unpersist()
 
@@ -59,7 +61,7 @@ def start_pipeline(spark: SparkSession, source: str, output_root: str, checkpoin
     aggregator = Aggregator(
         [ExactBarStream(MINUTE, f"{out}/{minute}", f"{chk}/{minute}", late, basis),
          ExactBarStream(DAY, f"{out}/{daily}", f"{chk}/{daily}", None, basis)],
-        lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{out}/{dead}/batch_id={batch_id}"))
+        lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{out}/{dead}/batch_id={batch_id}"), basis)
     return _start(stream_quote_records(spark, source, fmt, options), aggregator, (dead, minute, daily), chk, trigger)
 
 
@@ -81,6 +83,6 @@ def start_publishing(spark: SparkSession, source: str, topics: dict, checkpoint_
     aggregator = Aggregator(
         [ExactBarStream(spec, None, f"{chk}/{topic}", basis=basis, topic=to(topic))
          for topic, spec in ((MINUTE_TOPIC, MINUTE), (DAILY_TOPIC, DAY))],
-        lambda rows, batch_id: sinks.write_dead_letters(rows, **to(DEAD_LETTER_TOPIC), batch_id=batch_id))
+        lambda rows, batch_id: sinks.write_dead_letters(rows, **to(DEAD_LETTER_TOPIC), batch_id=batch_id), basis)
     return _start(stream_quote_records(spark, source, fmt, options), aggregator,
                   (MINUTE_TOPIC, DAILY_TOPIC, DEAD_LETTER_TOPIC), chk, trigger)
