@@ -24,7 +24,7 @@ _STORED_INSTANT_RE = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(
 
 def _date_ms(date_text: Column) -> Column:
     """Epoch ms of midnight UTC of a strict yyyy-MM-dd calendar date, else null."""
-    d = F.when(date_text.rlike(_DATE_RE), F.try_to_date(date_text, "yyyy-MM-dd"))
+    d = F.when(date_text.rlike(_DATE_RE), date_text.try_cast("date"))
     return F.unix_date(d).cast("long") * F.lit(_MS_PER_DAY)
 
 

@@ -13,6 +13,9 @@ JSON mapper are then applied per field with built-in expressions:
 Any other token (boolean, object, array, other strings), invalid JSON, a
 non-object, or the literal null makes the payload undecodable. Text after the
 object is ignored, and a repeated field keeps its last value.
+
+Most payloads need no coercion: one flat object whose fields have their declared types.
+Those are read straight into typed values, and only the others go through VARIANT.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -32,6 +35,13 @@ _JSON_OPTIONS = {
 }
 _VARIANT_SCHEMA = ("struct<" + ",".join(f"`{f}`:variant" for f in schemas.QUOTE_FIELDS)
                    + f",`{_CORRUPT}`:string>")
+_TYPED_SCHEMA = ",".join(
+    f"`{f}` {'string' if f in schemas.STRING_QUOTE_FIELDS else 'bigint' if f == 'volume' else 'double'}" for f in schemas.QUOTE_FIELDS)
+# An object of fields in their declared order: strings without escapes, unsigned decimal prices and a whole volume.
+_PLAIN_TOKENS = (dict.fromkeys(schemas.STRING_QUOTE_FIELDS, r'"[^"\\\x00-\x1F]*+"')
+                 | dict.fromkeys(schemas.PRICE_FIELDS, r"(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]{1,15}+)?+")
+                 | {"volume": r"(?:0|[1-9][0-9]{0,17}+)"})
+_PLAIN_OBJECT = r"\A\{" + "".join(rf'(?:"{f}":{_PLAIN_TOKENS[f]}(?:,(?=")|(?=\}})))?+' for f in schemas.QUOTE_FIELDS) + r"\}\z"
 # A JSON string, and an object or array that holds no other (strings before it are kept as group 1).
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 _INNERMOST = rf'({_STRING})|[{{\[](?:[^{{}}\[\]"]|{_STRING})*+[}}\]]'
@@ -93,10 +103,12 @@ def materialize(df: DataFrame, columns: dict) -> DataFrame:
     The values pass through a one-element generator. Catalyst does not inline a
     generator's output into later filters and projections, so a predicate on a
     decoded field reads the computed value instead of repeating the JSON parse.
+    Spark interprets a generator's own expressions, so a projection before it,
+    which is compiled, computes the values.
     """
     keep = [c for c in df.columns if c not in columns]
-    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
-    return df.select(*keep, F.inline(F.array(packed)))
+    computed = df.select(*keep, *[expr.alias(name) for name, expr in columns.items()])
+    return computed.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 def object_entries(payload: Column) -> Column:
@@ -140,15 +152,19 @@ def _any_case(payload: Column, parsed: Column) -> Column:
 def with_decoded_payload(records: DataFrame, value_col: str = "value", any_case: bool = False) -> DataFrame:
     """Add the ten quote fields (null when undecodable), `decoded` and `null_literal`.
 
-    Four steps, each computed once per row: parse, token types, typed values,
-    then the verdict from the values and types. With `any_case`, field names may
-    differ from the declared ones in ASCII case.
+    Plain payloads are parsed into typed values. Others take four steps, each computed once
+    per row: parse, token types, typed values, then the verdict from the values and types.
+    With `any_case`, field names may differ from the declared ones in ASCII case.
     """
-    parsed = materialize(records, {"_j": F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)})
-    j = F.col("_j")
+    plain, j = F.col("_plain"), F.col("_j")
+    typed_first = materialize(records, {"_plain": F.when(
+        F.col(value_col).rlike(_PLAIN_OBJECT), F.from_json(F.col(value_col), _TYPED_SCHEMA, _JSON_OPTIONS))})
+    parsed = materialize(typed_first, {"_j": F.when(
+        plain.isNull(), F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS))})
     if any_case:
         parsed = materialize(parsed, {"_j": _any_case(F.col(value_col), j)})
     typed = materialize(parsed, {f"_t_{n}": F.schema_of_variant(j[n]) for n in schemas.QUOTE_FIELDS})
+    absent = {"volume": F.lit(0).cast("long")} | dict.fromkeys(schemas.PRICE_FIELDS, F.lit(0.0))
     values, oks = {}, []
     for name in schemas.QUOTE_FIELDS:
         v, t = j[name], F.col(f"_t_{name}")
@@ -160,16 +176,16 @@ def with_decoded_payload(records: DataFrame, value_col: str = "value", any_case:
         else:
             value, ok = _price_field(v, t)
             ok = F.col(f"_v_{name}").isNotNull()
-        values[f"_v_{name}"] = value
+        values[f"_v_{name}"] = F.when(plain.isNotNull(), F.coalesce(plain[name], absent[name]) if name in absent else plain[name]).otherwise(value)
         oks.append(ok)
     valued = materialize(typed, values)
     all_ok = oks[0]
     for ok in oks[1:]:
         all_ok = all_ok & ok
     verdict = materialize(valued, {
-        "decoded": F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False)),
-        "null_literal": F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False)),
-    }).drop("_j", *[f"_t_{n}" for n in schemas.QUOTE_FIELDS])
+        "decoded": plain.isNotNull() | F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False)),
+        "null_literal": plain.isNull() & F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False)),
+    }).drop("_plain", "_j", *[f"_t_{n}" for n in schemas.QUOTE_FIELDS])
     return verdict.select(
         *[c for c in verdict.columns if not c.startswith("_v_")],
         *[F.when(F.col("decoded"), F.col(f"_v_{n}")).alias(n) for n in schemas.QUOTE_FIELDS])

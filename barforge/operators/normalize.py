@@ -45,8 +45,8 @@ def normalize_quotes(valid: DataFrame, now: Column | None = None, with_origin: b
     send time (`record_ts`).
     """
     now = F.col("record_ts") if now is None else now
-    clocks = materialize(valid, {"_q_ms": quote_time_ms(F.col("date"), F.col("time")),
-                                 "_f_ms": instant_ms(F.col("fetched_at"))})
+    clocks = materialize(materialize(valid, {"_q_ms": quote_time_ms(F.col("date"), F.col("time"))}),
+                         {"_f_ms": F.when(F.col("_q_ms").isNull(), instant_ms(F.col("fetched_at")))})
     value, origin = _combine(F.col("_q_ms"), F.col("_f_ms"), now)
     timed = materialize(clocks, {"_event_time_ms": value, "_origin": origin})
     cols = [
