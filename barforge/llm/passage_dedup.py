@@ -1,7 +1,7 @@
 """Substring dedup: remove passages that an earlier document already has, by FM-index.
 
 Repeated windows meet in shards by content. A shard keeps the Burrows-Wheeler transform
-of its segments in a wavelet matrix of packed bits. Backward search then extends every
+of its segments in a wavelet matrix of running counts. Backward search then extends every
 window of the segments one word at a time to the left; a window's matching statistic is
 how far it gets before only its own occurrence is left, and those that reach the whole
 window are looked up for the smallest document that has them.
@@ -20,23 +20,6 @@ WINDOW = 50
 ANCHOR = 20
 
 
-class PackedBits:
-    """Bits in words of 64 with the number of ones before each word."""
-
-    def __init__(self, bits: np.ndarray):
-        padded = np.zeros(len(bits) // 64 * 64 + 64, np.uint8)
-        padded[:len(bits)] = bits
-        self.words = np.packbits(padded, bitorder="little").view(np.uint64)
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.words), dtype=np.int64)[:-1]])
-        self.zeros = len(bits) - int(bits.sum())
-
-    def ones(self, ends: np.ndarray) -> np.ndarray:
-        """Number of ones before each position."""
-        word = ends >> 6
-        mask = (np.uint64(1) << (ends & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[word] + np.bitwise_count(self.words[word] & mask)
-
-
 class FMIndex:
     """Counts and finds strings in a text of integers by backward search."""
 
@@ -48,20 +31,23 @@ class FMIndex:
         self.levels = []
         for bit in range(max(kinds - 1, 1).bit_length() - 1, -1, -1):
             ones = (last >> bit) & 1 > 0
-            self.levels.append((bit, PackedBits(ones)))
+            before = np.concatenate([[0], np.cumsum(ones)])
+            # where each position goes with a 0 in this bit, then where with a 1
+            self.levels.append((bit, np.concatenate([np.arange(len(before)) - before, len(ones) - before[-1] + before]).astype(np.int32)))
             last = np.concatenate([last[~ones], last[ones]])
-        self.first = self._follow(np.arange(kinds), np.zeros(kinds, np.int64))
+        self.first = self._follow(np.arange(kinds), np.zeros(kinds, np.int64))[0]
 
-    def _follow(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        for bit, level in self.levels:
-            ones = level.ones(ends)
-            ends = np.where((symbols >> bit) & 1 > 0, level.zeros + ones, ends - ones)
+    def _follow(self, symbols: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+        for bit, goes in self.levels:
+            side = ((symbols >> bit) & 1) * (len(goes) // 2)
+            ends = [goes[side + e] for e in ends]
         return ends
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges of the strings with one more symbol in front."""
         start = self.smaller[symbols] - self.first[symbols]
-        return start + self._follow(symbols, low), start + self._follow(symbols, high)
+        low, high = self._follow(symbols, low, high)
+        return start + low, start + high
 
 
 def matching_statistics(index: FMIndex, text: np.ndarray, ends: np.ndarray, longest: int):

@@ -79,6 +79,19 @@ def test_suffix_order():
         assert suffix_dedup.suffix_order(text, len(text)).tolist() == sorted(range(len(text)), key=lambda i: symbols[i:])
 
 
+def test_backward_search_follows_both_ends_in_one_pass(monkeypatch):
+    text = np.append(np.random.default_rng(2).integers(1, 6, 400), 0)
+    index, symbols = passage_dedup.FMIndex(text, len(text)), text.tolist()
+    calls, follow = [], index._follow
+    monkeypatch.setattr(index, "_follow", lambda *a: calls.append(a) or follow(*a))
+    low, high = np.array([0]), np.array([len(text)])
+    for length in range(1, 4):
+        low, high = index.extend(text[[50 - length]], low, high)
+        wanted = symbols[50 - length:50]
+        assert high[0] - low[0] == sum(symbols[i:i + length] == wanted for i in range(len(text)))
+    assert len(calls) == 3
+
+
 def test_empty_table(make_docs):
     assert suffix_dedup.remove_repeats(make_docs([])).count() == 0
     assert passage_dedup.remove_passages(make_docs([])).count() == 0
