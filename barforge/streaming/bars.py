@@ -7,8 +7,9 @@ rows, over all symbols and partitions. Each micro-batch therefore runs in
 `foreachBatch`:
 
 1. normalize the batch and find the stream time that its own earlier rows give each
-   row, with the distributed prefix scan of `lateness.with_stream_time`; every series
-   that is fed from the batch shares it, and adds the clock carried over from the
+   row (`timed_quotes`): one shuffle deals the quotes into ranges of `seq`, each range is
+   scanned in order, and the ranges' own maxima are carried on to the later ones; every
+   series that is fed from the batch shares it, and adds the clock carried over from the
    previous batch;
 2. write the late rows to a side output;
 3. fold the admitted rows into the open windows carried over as partial bars
@@ -22,8 +23,9 @@ checkpoint neither loses nor repeats a bar.
 """
 
 import datetime
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +53,9 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("last_event_time_ms", T.LongType()),
 ])
 CLOCK_SCHEMA = T.StructType([T.StructField("stream_us", T.LongType())])
+# Records that one range of `seq` holds, and so about how many one window task sorts; very large batches get larger ranges.
+RANGE_WIDTH = 50_000
+MOST_RANGES = 128
 
 
 def partial_bars(quotes: DataFrame, size_ms: int) -> DataFrame:
@@ -87,18 +92,60 @@ def merge_partials(partials: DataFrame) -> DataFrame:
             .select(*PARTIAL_SCHEMA.fieldNames()))
 
 
-def timed_quotes(quotes: DataFrame, basis: str = "event", range_width: int = lateness.RANGE_WIDTH) -> DataFrame:
-    """What bars need of a batch's quotes, with `window_ts` and the `stream_time` of the batch's earlier rows."""
+def seq_bounds(records: DataFrame, range_width: int = RANGE_WIDTH) -> list[int]:
+    """Where to cut a batch's `seq` so that each range holds about `range_width` records; a range includes its bound.
+
+    A `seq` with so many copies that it fills a range gets that range to itself.
+    """
+    count, least = records.agg(F.count("*"), F.min("seq")).first()
+    n = min(-(-count // range_width), MOST_RANGES)
+    if n < 2 or least is None:
+        return []
+    # counted from the least, since percentiles are found as doubles, which are exact up to 2^53
+    above = F.try_subtract(F.col("seq"), F.lit(least).cast("long"))
+    steps = records.agg(F.percentile_approx(above, [i / n for i in range(1, n)], 10 * n)).first()[0] or []
+    often = {a for a, b in zip(steps, steps[1:]) if a == b}
+    return sorted({least + s for s in steps} | {least + s - 1 for s in often})
+
+
+def _range_of(bounds: list[int], first: int = 0) -> str:
+    """SQL for how many bounds lie below `seq`, found by halving."""
+    if not bounds:
+        return str(first)
+    m = len(bounds) // 2
+    return f"if(seq <= {bounds[m]}L, {_range_of(bounds[:m], first)}, {_range_of(bounds[m + 1:], first + m + 1)})"
+
+
+@contextmanager
+def timed_quotes(quotes: DataFrame, bounds: list[int], basis: str = "event"):
+    """What bars need of a batch's quotes, with `window_ts` and the `stream_time` of the batch's earlier rows.
+
+    `bounds` are the batch's `seq_bounds`. The rows are kept in Spark's cache within the block.
+    """
+    # copies of the only seq of a range have no earlier row there, so they may stay apart
+    single = [i for i in range(1, len(bounds)) if bounds[i] == bounds[i - 1] + 1]
     placed = quotes.select("seq", "symbol", "open", "high", "low", "close", "volume", "source", "event_time_ms",
-                           window_ts(basis).alias("window_ts"))
-    return lateness.with_stream_time(placed, range_width=range_width)
+                           window_ts(basis).alias("window_ts"), F.expr(_range_of(bounds)).alias("_range"))
+    placed = placed.withColumn("_part", F.when(F.col("_range").isin(single), F.spark_partition_id()))
+    earlier = Window.partitionBy("_range", "_part").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    us = F.unix_micros("window_ts")
+    inside = placed.withColumn("_inside", F.max(us).over(earlier)).drop("_part").persist()
+    try:
+        greatest = dict(inside.groupBy("_range").agg(F.max(us)).collect())
+        before = [None]
+        for i in range(len(bounds)):
+            before.append(max((t for t in (before[-1], greatest.get(i)) if t is not None), default=None))
+        outside = F.get(F.lit(before).cast("array<long>"), F.col("_range"))
+        yield inside.withColumn("stream_time", F.timestamp_micros(F.greatest("_inside", outside))).drop("_range", "_inside")
+    finally:
+        inside.unpersist()
 
 
 class ExactBarStream:
     """`foreachBatch` handler emitting each closed bar once under the exact lateness rule."""
 
     def __init__(self, spec: dict, output_path: str | None, state_path: str, late_path: str | None = None,
-                 basis: str = "event", range_width: int = lateness.RANGE_WIDTH, topic: dict | None = None):
+                 basis: str = "event", range_width: int = RANGE_WIDTH, topic: dict | None = None):
         self.spec = spec
         self.output_path = output_path.rstrip("/") if output_path else None
         self.state_path = state_path.rstrip("/")
@@ -138,14 +185,8 @@ class ExactBarStream:
         self._written.discard(old)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # decoded once per batch: the prefix scan reads the quotes in several branches
-        quotes = normalized_quotes(batch).persist()
-        timed = timed_quotes(quotes, self.basis, self.range_width).persist()
-        try:
+        with timed_quotes(normalized_quotes(batch), seq_bounds(batch, self.range_width), self.basis) as timed:
             self.take(timed, batch_id)
-        finally:
-            timed.unpersist()
-            quotes.unpersist()
 
     def _is_done(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch's state, which is written last, is complete."""
@@ -196,7 +237,7 @@ class ExactBarStream:
 
 def start_bar_stream(records: DataFrame, spec: dict, output_path: str | None, checkpoint_path: str,
                      late_path: str | None = None, basis: str = "event", trigger: dict | None = None,
-                     range_width: int = lateness.RANGE_WIDTH, topic: dict | None = None):
+                     range_width: int = RANGE_WIDTH, topic: dict | None = None):
     """Start the closed-bar stream of one series (MINUTE or DAY) over a record stream.
 
     `topic` holds the arguments of `sinks.write_bars` (target, fmt, options) to publish closed

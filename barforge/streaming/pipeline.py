@@ -12,7 +12,7 @@ from barforge.config import DAILY_TOPIC, DAY, DEAD_LETTER_TOPIC, MINUTE, MINUTE_
 from barforge.operators.normalize import normalize_quotes
 from barforge.operators.validate import split_judged, with_validation
 from barforge.sources import sinks, stream_quote_records
-from barforge.streaming.bars import ExactBarStream, timed_quotes
+from barforge.streaming.bars import ExactBarStream, seq_bounds, timed_quotes
 
 
 class Aggregator:
@@ -29,15 +29,12 @@ class Aggregator:
         # of valid records only the decoded fields are needed from here on
         judged = judged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         valid, dead = split_judged(judged)
-        quotes = normalize_quotes(valid).persist()
-        timed = timed_quotes(quotes, self.basis).persist()
         try:
             self.dead_letters(dead, batch_id)
-            for series in self.series:
-                series.take(timed, batch_id)
+            with timed_quotes(normalize_quotes(valid), seq_bounds(judged), self.basis) as timed:
+                for series in self.series:
+                    series.take(timed, batch_id)
         finally:
-            timed.unpersist()
-            quotes.unpersist()
             judged.unpersist()
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barforge.config import DAY, MINUTE
+from barforge.operators import lateness
 from barforge.operators.bars import format_bars
 from barforge.operators.validate import dead_letter_rows
 from barforge.plans import catalog
@@ -53,6 +54,23 @@ def test_exact_stream_equals_batch(spark, odd_dir, scratch_dir, per_trigger, spe
     assert 1 <= len(kept) <= 2
 
 
+@pytest.mark.parametrize("width", [10_000, 300, 20])
+def test_a_batch_is_timed_without_a_join(spark, width):
+    # made up: numbers far beyond 2^53, a third of the rows are copies of one of them
+    quotes = spark.range(3000).select(
+        (F.when(F.col("id") % 3 == 0, 5000).otherwise(F.col("id") * 7) + 223849267302150784).alias("seq"),
+        *[F.lit("a").alias(c) for c in ("symbol", "source")], *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1).cast("long").alias("volume"), F.timestamp_millis(F.lit(5)).alias("record_ts"),
+        F.when(F.col("id") % 3 == 0, 77_000).otherwise(F.col("id") * 7919 % 100_000 + 1).alias("event_time_ms"))
+    bounds = SB.seq_bounds(quotes, width)
+    assert (len(bounds) > 1) == (width < 3000)
+    if bounds:  # the common number has a range to itself
+        assert {223849267302155783, 223849267302155784} <= set(bounds)
+    with SB.timed_quotes(quotes, bounds) as timed:
+        assert "Join" not in timed._jdf.queryExecution().executedPlan().toString()
+        assert _same(timed, lateness.with_stream_time(timed.drop("stream_time")).select(*timed.columns))
+
+
 def test_restart_resumes_without_repeats(spark, odd_dir, scratch_dir):
     records = catalog.quote_records(spark, odd_dir)
     files = _stage(records, f"{scratch_dir}/staged", 6)
