@@ -14,8 +14,9 @@ Any other token (boolean, object, array, other strings), invalid JSON, a
 non-object, or the literal null makes the payload undecodable. Text after the
 object is ignored, and a repeated field keeps its last value.
 
-Most payloads need no coercion: one flat object whose fields have their declared types.
-Those are read straight into typed values, and only the others go through VARIANT.
+Most payloads need no coercion: one flat object that has every field, in order and with its
+declared type. Their quotation marks are always at the same count, so they are cut there and
+cast; only the others are parsed as JSON and go through VARIANT.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -35,13 +36,11 @@ _JSON_OPTIONS = {
 }
 _VARIANT_SCHEMA = ("struct<" + ",".join(f"`{f}`:variant" for f in schemas.QUOTE_FIELDS)
                    + f",`{_CORRUPT}`:string>")
-_TYPED_SCHEMA = ",".join(
-    f"`{f}` {'string' if f in schemas.STRING_QUOTE_FIELDS else 'bigint' if f == 'volume' else 'double'}" for f in schemas.QUOTE_FIELDS)
-# An object of fields in their declared order: strings without escapes, unsigned decimal prices and a whole volume.
+# An object of all fields in their declared order: strings without escapes, unsigned decimal prices and a whole volume.
 _PLAIN_TOKENS = (dict.fromkeys(schemas.STRING_QUOTE_FIELDS, r'"[^"\\\x00-\x1F]*+"')
                  | dict.fromkeys(schemas.PRICE_FIELDS, r"(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]{1,15}+)?+")
                  | {"volume": r"(?:0|[1-9][0-9]{0,17}+)"})
-_PLAIN_OBJECT = r"\A\{" + "".join(rf'(?:"{f}":{_PLAIN_TOKENS[f]}(?:,(?=")|(?=\}})))?+' for f in schemas.QUOTE_FIELDS) + r"\}\z"
+_PLAIN_OBJECT = r"\A\{" + ",".join(f'"{f}":{_PLAIN_TOKENS[f]}' for f in schemas.QUOTE_FIELDS) + r"\}\z"
 # A JSON string, and an object or array that holds no other (strings before it are kept as group 1).
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 _INNERMOST = rf'({_STRING})|[{{\[](?:[^{{}}\[\]"]|{_STRING})*+[}}\]]'
@@ -97,6 +96,17 @@ def _volume_field(v: Column, t: Column):
     return value, value.isNotNull()
 
 
+def _plain_values(parts: Column) -> dict[str, Column]:
+    """The ten typed values of a plain object that is cut at its quotation marks."""
+    values, at = {}, 2  # the text after the first field's name
+    for name in schemas.QUOTE_FIELDS:
+        if name in schemas.STRING_QUOTE_FIELDS:
+            values[name], at = F.get(parts, F.lit(at + 1)), at + 4
+        else:
+            values[name], at = F.translate(F.get(parts, F.lit(at)), ":,}", "").try_cast("long" if name == "volume" else "double"), at + 2
+    return values
+
+
 def materialize(df: DataFrame, columns: dict) -> DataFrame:
     """Compute `columns` once per row and expose them as plain columns.
 
@@ -152,43 +162,33 @@ def _any_case(payload: Column, parsed: Column) -> Column:
 def with_decoded_payload(records: DataFrame, value_col: str = "value", any_case: bool = False) -> DataFrame:
     """Add the ten quote fields (null when undecodable), `decoded` and `null_literal`.
 
-    Plain payloads are parsed into typed values. Others take four steps, each computed once
+    Plain payloads are cut into typed values. Others take four steps, each computed once
     per row: parse, token types, typed values, then the verdict from the values and types.
     With `any_case`, field names may differ from the declared ones in ASCII case.
     """
-    plain, j = F.col("_plain"), F.col("_j")
-    typed_first = materialize(records, {"_plain": F.when(
-        F.col(value_col).rlike(_PLAIN_OBJECT), F.from_json(F.col(value_col), _TYPED_SCHEMA, _JSON_OPTIONS))})
-    parsed = materialize(typed_first, {"_j": F.when(
-        plain.isNull(), F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS))})
+    payload, parts, j, t = F.col(value_col), F.col("_parts"), F.col("_j"), F.col("_t")
+    cut = materialize(records, {"_parts": F.when(payload.rlike(_PLAIN_OBJECT), F.split(payload, '"'))})
+    parsed = materialize(cut, {"_j": F.when(parts.isNull(), F.from_json(payload, _VARIANT_SCHEMA, _JSON_OPTIONS))})
     if any_case:
-        parsed = materialize(parsed, {"_j": _any_case(F.col(value_col), j)})
-    typed = materialize(parsed, {f"_t_{n}": F.schema_of_variant(j[n]) for n in schemas.QUOTE_FIELDS})
-    absent = {"volume": F.lit(0).cast("long")} | dict.fromkeys(schemas.PRICE_FIELDS, F.lit(0.0))
-    values, oks = {}, []
+        parsed = materialize(parsed, {"_j": _any_case(payload, j)})
+    typed = materialize(parsed, {"_t": F.when(parts.isNull(), F.struct(
+        *[F.schema_of_variant(j[n]).alias(n) for n in schemas.QUOTE_FIELDS]))})
+    plain, values, all_ok = _plain_values(parts), {}, F.lit(True)
     for name in schemas.QUOTE_FIELDS:
-        v, t = j[name], F.col(f"_t_{name}")
         if name in schemas.STRING_QUOTE_FIELDS:
-            value, ok = _string_field(v, t, F.col(value_col), name)
-        elif name == "volume":
-            value, ok = _volume_field(v, t)
-            ok = F.col(f"_v_{name}").isNotNull()
+            value, ok = _string_field(j[name], t[name], payload, name)
         else:
-            value, ok = _price_field(v, t)
+            value, _ = (_volume_field if name == "volume" else _price_field)(j[name], t[name])
             ok = F.col(f"_v_{name}").isNotNull()
-        values[f"_v_{name}"] = F.when(plain.isNotNull(), F.coalesce(plain[name], absent[name]) if name in absent else plain[name]).otherwise(value)
-        oks.append(ok)
-    valued = materialize(typed, values)
-    all_ok = oks[0]
-    for ok in oks[1:]:
+        values[f"_v_{name}"] = F.when(parts.isNotNull(), plain[name]).otherwise(value)
         all_ok = all_ok & ok
+    valued = materialize(typed, values)
     verdict = materialize(valued, {
-        "decoded": plain.isNotNull() | F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False)),
-        "null_literal": plain.isNull() & F.coalesce(F.col(value_col).rlike(_NULL_LITERAL), F.lit(False)),
-    }).drop("_plain", "_j", *[f"_t_{n}" for n in schemas.QUOTE_FIELDS])
-    return verdict.select(
-        *[c for c in verdict.columns if not c.startswith("_v_")],
-        *[F.when(F.col("decoded"), F.col(f"_v_{n}")).alias(n) for n in schemas.QUOTE_FIELDS])
+        "decoded": parts.isNotNull() | F.coalesce(j.isNotNull() & j[_CORRUPT].isNull() & all_ok, F.lit(False)),
+        "null_literal": parts.isNull() & F.coalesce(payload.rlike(_NULL_LITERAL), F.lit(False)),
+    })
+    return verdict.select(*[c for c in verdict.columns if c not in ("_parts", "_j", "_t") and not c.startswith("_v_")],
+                          *[F.when(F.col("decoded"), F.col(f"_v_{n}")).alias(n) for n in schemas.QUOTE_FIELDS])
 
 
 def decode_quotes(records: DataFrame) -> DataFrame:
