@@ -8,7 +8,10 @@ from barforge.schemas import QUOTE_FIELDS, RECORD_SCHEMA
 
 QUOTE = '{"symbol":"a.us","date":"2025-06-11","time":"00:24:09","open":1.5,"high":2,"low":0.1234567,"close":1.75,"volume":423,"source":"s"}'
 # made up for the test
-PAYLOADS = [QUOTE, QUOTE[:-1] + ',"fetched_at":"2025-06-11T00:24:10Z"}', "{}", '{"symbol":"ü"}', '{"open":-0.0}', '{"open":01}', '{"volume":1,}', '{"volume":1.9}', '{"symbol":7.10}', "null",
+FULL = QUOTE[:-1] + ',"fetched_at":"2025-06-11T00:24:10Z"}'
+PAYLOADS = [FULL, FULL.replace("a.us", "ü:,}"), FULL.replace("423", "999999999999999999"), FULL.replace("1.75", "123456789012345.123456789012345"),
+            FULL.replace("1.5", "01"), FULL.replace("423", "4.5"), FULL.replace("a.us", "a\\u0041"), FULL + " more", FULL[:-1],
+            QUOTE, "{}", '{"symbol":"ü"}', '{"open":-0.0}', '{"open":01}', '{"volume":1,}', '{"volume":1.9}', '{"symbol":7.10}', "null",
             '{"close":123456789012345.123456789012345}', '{"volume":999999999999999999}', '{"volume":9999999999999999999}',
             '{"symbol":"a\\u0041"}', '{"symbol":"a\tb"}', '{"close":1,"open":2}', '{"open":1,"open":2}', '{"date":null}', '{"low":"1"}',
             QUOTE + " more", " " + QUOTE, QUOTE[:-1], '{"symbol":"a" ,"open":1}', '{"other":1}', "", None]
